@@ -25,3 +25,52 @@ def weighted(st: Study) -> DataFrame:
 
 def dependency_counts(st: Study) -> DataFrame:
     return st.stage("dependency_count", lambda: graph.dependency_count(edges(st)), publish=True)
+
+
+def pairs(st: Study) -> DataFrame:
+    from depsight.operators import repos
+    return st.stage("pairs", lambda: repos.package_repo_pairs(history(st)))
+
+
+def spans(st: Study) -> DataFrame:
+    from depsight.operators import repos
+    return st.stage("repo_list", lambda: repos.package_repo_spans(history(st)), publish=True)
+
+
+def scorecard_long(st: Study) -> DataFrame:
+    from depsight.operators import scorecard
+    return st.stage("scorecard_long", lambda: scorecard.scorecard_long(
+        st.table("scorecard_runs"), spans(st)), publish=True)
+
+
+def scan_entries(st: Study) -> DataFrame:
+    from depsight.operators import scorecard
+    return st.stage("scan_entries", lambda: scorecard.scan_entries(st.table("scan_log")))
+
+
+def scorecard_merged(st: Study) -> DataFrame:
+    """Warehouse scans of the study date merged with the latest scanner results."""
+    from depsight.operators import scorecard as sc
+
+    def build():
+        existing = sc.scorecard_wide(scorecard_long(st))
+        scanned = sc.canonical_scorecard(sc.flatten_scans(sc.latest_successful_scans(scan_entries(st))))
+        return sc.merge_scorecards(existing, scanned)
+    return st.stage("scorecard_features", build, publish=True)
+
+
+def repo_age(st: Study, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
+    from depsight.operators import repos
+    return st.stage(f"repo_age_{as_of[:10]}", lambda: repos.repo_age_staleness(
+        pairs(st), st.table("repo_stats"), as_of), publish=True)
+
+
+def repo_contributors(st: Study) -> DataFrame:
+    from depsight.operators import repos
+    from depsight.sources import sinks
+
+    def build():
+        df = repos.repo_contributors_size(pairs(st), st.table("repo_stats"))
+        return sinks.write_chunks(df, ["package_name", "github_repo"],
+                                  st.folder("repo_contributors_chunks"))
+    return st.stage("repo_contributors", build)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depsight.session import checkpoint_root, run_folder
+from depsight.session import checkpoint_root, run_folder, ship_package
 from depsight.sources import sinks
 from depsight.sources.tables import load
 
@@ -32,6 +32,7 @@ class Study:
     def of(cls, spark: SparkSession, root: str) -> "Study":
         key = (spark.sparkContext.applicationId, root.rstrip("/"))
         if key not in _STUDIES:
+            ship_package(spark)
             _STUDIES[key] = cls(spark, root)
         return _STUDIES[key]
 

@@ -83,3 +83,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Pandas UDFs are pickled by reference to their module, so executors need
+    the package; it is zipped from the driver's copy and sent with
+    ``addPyFile``, as for any job that ships its own code.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="depsight-py-")
+    zpath = os.path.join(out_dir, "depsight.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for fname in files:
+                if fname.endswith(".py") or fname.endswith(".sql"):
+                    full = os.path.join(folder, fname)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(app)

@@ -74,3 +74,46 @@ def repo_contributors(st: Study) -> DataFrame:
         return sinks.write_chunks(df, ["package_name", "github_repo"],
                                   st.folder("repo_contributors_chunks"))
     return st.stage("repo_contributors", build)
+
+
+def catalog(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("release_catalog", lambda: lag.release_catalog(st.table("registry_payloads")))
+
+
+def requirements(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("requirements", lambda: lag.requirement_table(st.table("registry_payloads")))
+
+
+def intervals(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("release_intervals", lambda: lag.release_intervals(history(st)))
+
+
+def resolved(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("resolved", lambda: lag.resolved_dependencies(
+        intervals(st), catalog(st), requirements(st)))
+
+
+def fixes(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("advisory_fixes", lambda: lag.advisory_fixes(
+        st.table("advisory_payloads"), catalog(st)))
+
+
+def dependency_lags(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("dependency_lags", lambda: lag.dependency_lags(resolved(st), catalog(st), fixes(st)))
+
+
+def interval_metrics(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("interval_lag_metrics", lambda: lag.interval_lag_metrics(
+        intervals(st), dependency_lags(st)), publish=True)
+
+
+def latest_lag(st: Study) -> DataFrame:
+    from depsight.operators import lag
+    return st.stage("latest_lag_metrics", lambda: lag.latest_lag_metrics(interval_metrics(st)))

@@ -261,7 +261,7 @@ SELECT * FROM n WHERE snapshot_end IS NOT NULL
 
 VULNERABLE_DEPENDENCY_EXPOSURE_SQL = """
 WITH a AS (SELECT package_name, version,
-                  json_extract(body, '$.vulns[*].affected[*].package.name')::VARCHAR[] AS names
+                  json_extract_string(body, '$.vulns[*].affected[*].package.name') AS names
            FROM advisory_payloads),
 v AS (SELECT DISTINCT package_name AS dep_name, version AS dep_version FROM a
       WHERE list_contains(names, package_name)),

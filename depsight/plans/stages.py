@@ -117,3 +117,55 @@ def interval_metrics(st: Study) -> DataFrame:
 def latest_lag(st: Study) -> DataFrame:
     from depsight.operators import lag
     return st.stage("latest_lag_metrics", lambda: lag.latest_lag_metrics(interval_metrics(st)))
+
+
+def downloads(st: Study, as_of: str = "2024-01-01") -> DataFrame:
+    from depsight.operators import cohort
+    return st.stage(f"downloads_{as_of}", lambda: cohort.downloads_by_version(
+        st.table("file_downloads"), as_of), publish=True)
+
+
+def final(st: Study) -> DataFrame:
+    """The 29-column study table, published, with its two subsets published beside it."""
+    from depsight.operators import assembly
+    from depsight.sources import sinks
+
+    def build():
+        table = assembly.final_dataset(pairs(st), repo_age(st), dependency_counts(st), downloads(st),
+                                       repo_contributors(st), scorecard_merged(st), latest_lag(st))
+        out = sinks.write_table(table, st.folder("final"))
+        sinks.write_table(assembly.aggregate_study_dataset(out), st.folder("rq1"))
+        sinks.write_table(assembly.practice_study_dataset(out), st.folder("rq2"))
+        return out
+    return st.stage("final", build)
+
+
+def rq1(st: Study) -> DataFrame:
+    final(st)
+    return st.stage("rq1_table", lambda: st.spark.read.parquet(st.folder("rq1")))
+
+
+def rq2(st: Study) -> DataFrame:
+    final(st)
+    return st.stage("rq2_table", lambda: st.spark.read.parquet(st.folder("rq2")))
+
+
+def complete(st: Study) -> DataFrame:
+    from depsight.operators import profile
+    return st.stage("rq1_complete", lambda: profile.complete_cases(rq1(st)))
+
+
+LOG_COLUMNS = ["package_dependency_count", "package_total_downloads", "github_repo_age_in_years",
+               "github_repo_commit_staleness_in_days", "github_repo_contributions_count",
+               "github_repo_size_in_kb", "mttu", "mttr"]
+
+
+def logged(st: Study) -> DataFrame:
+    from depsight.operators import profile
+    return st.stage("rq1_logged", lambda: profile.log_features(complete(st), LOG_COLUMNS))
+
+
+def maintenance_rows(st: Study) -> DataFrame:
+    from depsight.operators import maintenance
+    return st.stage("maintenance_rows", lambda: maintenance.maintenance_rows(
+        interval_metrics(st), repo_age(st)))

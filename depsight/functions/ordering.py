@@ -45,3 +45,49 @@ def row_index(df: DataFrame, order_cols: list[str], out_col: str = "row_index",
     out = local.join(F.broadcast(offsets), "_range")
     return out.withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
         "_range", "_local", "_offset")
+
+
+def group_row_index(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                    out_col: str = "row_index") -> DataFrame:
+    """0-based position of each row within its group, in the order of ``order_cols``."""
+    idx = row_index(df, group_cols + order_cols, "_g_pos")
+    starts = idx.groupBy(*group_cols).agg(F.min("_g_pos").alias("_g_start"))
+    out = idx.join(starts, group_cols)
+    return out.withColumn(out_col, F.col("_g_pos") - F.col("_g_start")).drop("_g_pos", "_g_start")
+
+
+def neighbours(df: DataFrame, group_cols: list[str], order_col: str, kind_col: str,
+               payload_col: str, partitions: int | None = None) -> DataFrame:
+    """For every row: the last candidate at or before it and the first candidate after it.
+
+    Candidates are rows with ``kind_col`` = 0 (they sort before queries, kind
+    1, of the same order value); ``payload_col`` is null on query rows. Rows
+    are range-partitioned on (group, order); a candidate in an earlier or
+    later range is carried over through a table with one row per range and
+    group.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *group_cols, order_col).withColumn("_r", F.spark_partition_id())
+    w = Window.partitionBy("_r", *group_cols).orderBy(order_col, kind_col)
+    local = (ranged
+             .withColumn("_prev", F.last(payload_col, ignorenulls=True).over(
+                 w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_next", F.first(payload_col, ignorenulls=True).over(
+                 w.rowsBetween(1, Window.unboundedFollowing))))
+    cand = ranged.filter(F.col(kind_col) == 0)
+    edge = cand.groupBy("_r", *group_cols).agg(
+        F.max_by(payload_col, F.struct(order_col, kind_col)).alias("_last"),
+        F.min_by(payload_col, F.struct(order_col, kind_col)).alias("_first"))
+    ranges = ranged.select("_r", *group_cols).distinct()
+    edges = ranges.join(edge, ["_r", *group_cols], "left")
+    wr = Window.partitionBy(*group_cols).orderBy("_r")
+    carry = edges.select(
+        "_r", *group_cols,
+        F.last("_last", ignorenulls=True).over(wr.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry_prev"),
+        F.first("_first", ignorenulls=True).over(wr.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_carry_next"))
+    out = local.join(carry, ["_r", *group_cols], "left")
+    return (out.withColumn("prev", F.coalesce("_prev", "_carry_prev"))
+            .withColumn("next", F.coalesce("_next", "_carry_next"))
+            .drop("_r", "_prev", "_next", "_carry_prev", "_carry_next"))

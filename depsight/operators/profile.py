@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from depsight.functions.ordering import running_total
@@ -243,3 +245,76 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
         out.append((r["feature"], None if rho is None else float(rho), p, n))
     res = df.sparkSession.createDataFrame(out, "feature STRING, rho DOUBLE, p_value DOUBLE, n BIGINT")
     return res.orderBy(F.col("rho").desc_nulls_last(), "feature")
+
+
+def _block_kernel_sum(beta2: float):
+    @F.pandas_udf("double")
+    def kernel(xs: pd.Series, ys: pd.Series, weights: pd.Series) -> pd.Series:
+        out = []
+        for xa, ya, w in zip(xs, ys, weights):
+            a = np.asarray([np.asarray(v, dtype=float) for v in xa])
+            b = np.asarray([np.asarray(v, dtype=float) for v in ya])
+            sq = (np.sum(a * a, axis=1)[:, None] + np.sum(b * b, axis=1)[None, :] - 2.0 * a @ b.T)
+            out.append(float(w) * float(np.sum(np.exp(-beta2 / 2.0 * np.maximum(sq, 0.0)))))
+        return pd.Series(out)
+    return kernel
+
+
+def henze_zirkler(df: DataFrame, columns: list[str], block_rows: int = 1024) -> tuple:
+    """(n, hz, p_value) of the Henze-Zirkler test on rows with every column present.
+
+    Mean and population covariance come from one aggregate; the driver
+    inverts the p x p covariance and whitens rows as an expression. The
+    statistic needs the kernel over all row pairs: rows are cut into blocks of
+    at most ``block_rows``, and each pair of blocks is summed by one vectorised
+    task, so no task holds more than two blocks.
+    """
+    from depsight.functions.ordering import row_index
+    from depsight.functions.stats import lognormal_upper_tail
+    from depsight.operators.causal import hz_parameters
+
+    p = len(columns)
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna(how="any")
+    for c in columns:
+        rows = rows.filter(~F.isnan(c))
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s_{c}") for c in columns]
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
+            aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p_{a}_{b}"))
+    m = rows.agg(*aggs).collect()[0]
+    n = int(m["n"])
+    if n < 2:
+        return n, None, None
+    mean = np.array([m[f"s_{c}"] / n for c in columns])
+    cov = np.zeros((p, p))
+    for i, a in enumerate(columns):
+        for j in range(i, p):
+            b = columns[j]
+            cov[i, j] = cov[j, i] = m[f"p_{a}_{b}"] / n - mean[i] * mean[j]
+    b, mu, si2 = hz_parameters(n, p)
+    b2 = b * b
+    if np.linalg.matrix_rank(cov) < p:
+        hz = 4.0 * n
+    else:
+        chol = np.linalg.cholesky(np.linalg.inv(cov))
+        white = [sum(F.lit(float(chol[i, k])) * (F.col(columns[i]) - F.lit(float(mean[i])))
+                     for i in range(p)) for k in range(p)]
+        z = rows.select(F.array(*white).alias("z"))
+        d_i = F.aggregate("z", F.lit(0.0), lambda acc, v: acc + v * v)
+        centre = z.agg(F.sum(F.exp(F.lit(-b2 / (2 * (1 + b2))) * d_i)).alias("s")).collect()[0]["s"]
+        indexed = row_index(z, ["z"], "_i").withColumn("block", (F.col("_i") / block_rows).cast("long"))
+        blocks = indexed.groupBy("block").agg(F.collect_list("z").alias("zs"))
+        n_blocks = (n + block_rows - 1) // block_rows
+        spark = df.sparkSession
+        ids = spark.range(n_blocks).withColumnRenamed("id", "i")
+        grid = ids.join(ids.withColumnRenamed("i", "j"), F.col("i") <= F.col("j"))
+        left = blocks.select(F.col("block").alias("i"), F.col("zs").alias("za"))
+        right = blocks.select(F.col("block").alias("j"), F.col("zs").alias("zb"))
+        pairs = grid.join(left, "i").join(right, "j")
+        weight = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.lit(2.0))
+        total = pairs.select(_block_kernel_sum(b2)("za", "zb", weight).alias("k")).agg(
+            F.sum("k").alias("k")).collect()[0]["k"]
+        hz = total / n - 2.0 * (1 + b2) ** (-p / 2) * centre + n * (1 + 2 * b2) ** (-p / 2)
+    pmu = math.log(math.sqrt(mu ** 4 / (si2 + mu ** 2)))
+    psi = math.sqrt(math.log((si2 + mu ** 2) / mu ** 2))
+    return n, float(hz), lognormal_upper_tail(hz, pmu, psi)

@@ -67,7 +67,11 @@ def scorecard_wide(long: DataFrame, on_date: str = "2024-01-01") -> DataFrame:
 
 def scan_entries(log: DataFrame) -> DataFrame:
     """All scanner entries with a parsed instant and their order of appearance."""
-    e = concatenated_entries(log)
+    return scan_entries_from(concatenated_entries(log))
+
+
+def scan_entries_from(e: DataFrame) -> DataFrame:
+    """Entry fields of already split log objects."""
     return e.select(
         "source_file", "line_no", "pos",
         F.col("entry.status").alias("status"),

@@ -126,3 +126,15 @@ def staleness_trend_line(spark: SparkSession, root: str) -> DataFrame:
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot numbers of TTU per staleness tier."""
     return maintenance.box_stats(maintenance.staleness_tiers(_rows(spark, root)))
+
+
+def multivariate_normality(spark: SparkSession, root: str) -> DataFrame:
+    """Henze-Zirkler test of score and controls, raw and after the log transform."""
+    st = Study.of(spark, root)
+    raw = ["aggregated_score", *assembly.CONTROLS]
+    logged = ["aggregated_score", *[f"log_{c}" for c in assembly.CONTROLS]]
+    out = []
+    for variant, df, cols in (("raw", stages.complete(st), raw), ("logged", stages.logged(st), logged)):
+        n, hz, p = profile.henze_zirkler(df, cols)
+        out.append((variant, n, hz, p, None if p is None else bool(p > 0.05)))
+    return spark.createDataFrame(out, "variant STRING, n BIGINT, hz DOUBLE, p_value DOUBLE, normal BOOLEAN")

@@ -159,6 +159,24 @@ def downloads_by_version(file_downloads: DataFrame, as_of: str = "2024-01-01",
             .orderBy(F.col("total_downloads").desc()))
 
 
+def download_quantiles(file_downloads: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days with downloads and approximate median and 90th percentile of daily counts per project.
+
+    Daily counts are a grouped count (partially aggregated before the
+    shuffle); the quantiles use a mergeable sketch per project whose rank
+    error is at most 1/``accuracy`` of the project's days, and every returned
+    value is one of the observed daily counts.
+    """
+    daily = file_downloads.groupBy(F.col("file.project").alias("project"),
+                                   F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("c"))
+    q = daily.groupBy("project").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.percentile_approx("c", [0.5, 0.9], accuracy).alias("q"))
+    return q.select("project", F.col("days").cast("bigint"), F.col("q")[0].cast("bigint").alias("p50"),
+                    F.col("q")[1].cast("bigint").alias("p90"))
+
+
 def table_cardinality(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, top-level columns and distinct key combinations (null counts as a value)."""
     return df.agg(

@@ -94,3 +94,8 @@ def downloads_feature_publish(spark: SparkSession, root: str,
     return st.stage("downloads", lambda: cohort.downloads_by_version(
         st.table("file_downloads"), as_of), publish=True).orderBy("total_downloads",
                                                                   ascending=False)
+
+
+def approx_download_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily downloads per project over the whole log."""
+    return cohort.download_quantiles(Study.of(spark, root).table("file_downloads"))

@@ -119,11 +119,18 @@ def impute_and_log(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def forest(features: list[str], label: str, trees: int = 100, seed: int = 42):
-    """Random forest of full-depth trees on all features (MLlib's depth limit is 30)."""
+    """Random forest of full-depth trees on all features (MLlib's depth limit is 30).
+
+    Deep trees take one distributed pass per group of open nodes. Caching each
+    row's node id (checkpointed every ten passes) saves walking every tree
+    from the root on each pass, and a larger node-statistics budget lets one
+    pass split more nodes; neither changes the fitted trees.
+    """
     from pyspark.ml.regression import RandomForestRegressor
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30,
                                  featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                 minInstancesPerNode=1, seed=seed, maxBins=64)
+                                 minInstancesPerNode=1, seed=seed, maxBins=64,
+                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
@@ -132,35 +139,44 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def r2_and_mae(pred: DataFrame, label: str) -> tuple[float | None, float | None]:
-    s = pred.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m")).collect()[0]
-    if not s["n"]:
+    """R-squared and mean absolute error of ``prediction`` against ``label``, in one aggregate."""
+    y, err = F.col(label), F.col(label) - F.col("prediction")
+    r = pred.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"),
+                 F.var_pop(y).alias("var"), F.avg(err * err).alias("mse"),
+                 F.avg(F.abs(err)).alias("mae")).collect()[0]
+    if not r["n"]:
         return None, None
-    r = pred.agg(F.sum(F.pow(F.col(label) - F.col("prediction"), 2)).alias("sse"),
-                 F.sum(F.pow(F.col(label) - F.lit(s["m"]), 2)).alias("sst"),
-                 F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("mae")).collect()[0]
-    r2 = None if not r["sst"] else 1.0 - r["sse"] / r["sst"]
+    r2 = None if not r["var"] else 1.0 - r["mse"] / r["var"]
     return r2, r["mae"]
 
 
 def fold_scores(df: DataFrame, features: list[str], label: str, fold_col: str, metric: str,
                 folds: int = 5, trees: int = 100, seed: int = 42) -> list[float]:
-    """Train on all folds but one, score on the held-out fold, for each fold."""
-    scores = []
+    """Train on all folds but one, score on the held-out fold, for each fold.
+
+    The fold models are independent, so they are fitted from parallel threads
+    (as MLlib's cross-validator does) and their Spark jobs share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = assemble(df, features).cache()
+    present = {r[0] for r in data.groupBy(fold_col).count().collect()}
+
+    def score(k: int) -> float | None:
+        if k not in present or not (present - {k}):
+            return None
+        train = data.filter(F.col(fold_col) != k)
+        test = data.filter(F.col(fold_col) == k)
+        model = forest(features, label, trees, seed).fit(train)
+        r2, mae = r2_and_mae(model.transform(test), label)
+        return r2 if metric == "r2" else mae
+
     try:
-        for k in range(folds):
-            train = data.filter(F.col(fold_col) != k)
-            test = data.filter(F.col(fold_col) == k)
-            if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-                continue
-            model = forest(features, label, trees, seed).fit(train)
-            r2, mae = r2_and_mae(model.transform(test), label)
-            val = r2 if metric == "r2" else mae
-            if val is not None:
-                scores.append(float(val))
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            vals = list(pool.map(score, range(folds)))
     finally:
         data.unpersist()
-    return scores
+    return [float(v) for v in vals if v is not None]
 
 
 def contiguous_folds(df: DataFrame, order: list[str], folds: int = 5) -> DataFrame:

@@ -35,25 +35,42 @@ def _eta(beta: np.ndarray, xcols: list[str]) -> Column:
 
 
 def _cross_sums(df: DataFrame, xcols: list[str], w: Column, r: Column,
-                extra: dict[str, Column] | None = None) -> tuple[np.ndarray, np.ndarray, dict]:
-    """X'WX and X'Wr (X with a leading constant) plus named extra sums, in one aggregate."""
-    cols = [F.lit(1.0)] + [F.col(c) for c in xcols]
+                extra: dict[str, Column] | None = None,
+                vectors: dict[str, Column] | None = None) -> tuple[np.ndarray, np.ndarray, dict]:
+    """X'WX and X'Wr (X with a leading constant) plus named extra sums, in one aggregate.
+
+    The weight, the response and every per-row term are computed once per row
+    in a projection ahead of the aggregate, so the aggregate itself only
+    multiplies and adds plain columns. ``vectors`` gives further responses v
+    whose X'v is returned under their names.
+    """
+    extra, vectors = extra or {}, vectors or {}
+    pre = df.select(*[F.col(c) for c in xcols], w.alias("_w"), r.alias("_r"),
+                    *[e.alias(f"_e_{k}") for k, e in extra.items()],
+                    *[v.alias(f"_v_{k}") for k, v in vectors.items()])
+    # the sums go to Spark as one list of SQL expressions: one call instead of
+    # building each product column by column from Python
+    cols = ["1.0"] + [f"`{c}`" for c in xcols]
     p = len(cols)
     aggs = []
     for i in range(p):
         for j in range(i, p):
-            aggs.append(F.sum(w * cols[i] * cols[j]).alias(f"a{i}_{j}"))
-        aggs.append(F.sum(w * cols[i] * r).alias(f"b{i}"))
-    for name, expr in (extra or {}).items():
-        aggs.append(F.sum(expr).alias(f"x_{name}"))
-    row = df.agg(*aggs).collect()[0]
+            aggs.append(f"sum(_w * {cols[i]} * {cols[j]}) AS a{i}_{j}")
+        aggs.append(f"sum(_w * {cols[i]} * _r) AS b{i}")
+        for k in vectors:
+            aggs.append(f"sum({cols[i]} * _v_{k}) AS v{i}_{k}")
+    for k in extra:
+        aggs.append(f"sum(_e_{k}) AS x_{k}")
+    row = pre.selectExpr(*aggs).collect()[0]
     a = np.zeros((p, p))
     b = np.zeros(p)
     for i in range(p):
         for j in range(i, p):
             a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
         b[i] = row[f"b{i}"] or 0.0
-    ex = {name: row[f"x_{name}"] for name in (extra or {})}
+    ex = {k: row[f"x_{k}"] for k in extra}
+    for k in vectors:
+        ex[k] = np.array([row[f"v{i}_{k}"] or 0.0 for i in range(p)])
     return a, b, ex
 
 
@@ -165,12 +182,28 @@ def fit_gamma(df: DataFrame, target: str, features: list[str], max_iter: int = 1
         beta = np.zeros(p)
         beta[0] = math.log(stats["m"])
         y = F.col("_y")
+        # With more rows than terms: Newton steps on the quasi-likelihood
+        # -(y/mu + eta), strictly concave in beta when every y > 0 (observed
+        # weights y/mu, working response eta + (y - mu)/y); a step that lowers
+        # the objective is halved. Otherwise the optimum is not unique and the
+        # usual Fisher-scoring path (unit weights) picks the reported one.
+        newton = n > p
+        prev_beta, prev_obj = None, -math.inf
         for _ in range(max_iter):
             eta = _eta(beta, features)
             mu = F.exp(eta)
-            a, b, _ = _cross_sums(rows, features, F.lit(1.0), eta + (y - mu) / mu)
+            if newton:
+                w, z = y / mu, eta + (y - mu) / y
+            else:
+                w, z = F.lit(1.0), eta + (y - mu) / mu
+            a, b, ex = _cross_sums(rows, features, w, z, {"obj": -(y / mu + eta)})
+            obj = ex["obj"]
+            if prev_beta is not None and obj < prev_obj - 1e-12 * abs(prev_obj):
+                beta = (beta + prev_beta) / 2
+                continue
             new = _solve(a, b)
             done = np.max(np.abs(new - beta)) < tol * (1 + np.max(np.abs(beta)))
+            prev_beta, prev_obj = beta, obj
             beta = new
             if done:
                 break
@@ -220,9 +253,8 @@ def _nb_pieces(rows: DataFrame, features: list[str], beta: np.ndarray, alpha: fl
         "ga": y / F.lit(alpha) + F.log(one) / F.lit(alpha ** 2) - (y + F.lit(1.0 / alpha)) * mu / one,
         "haa": (-y / F.lit(alpha ** 2) - F.lit(2.0 / alpha ** 3) * F.log(one)
                 + F.lit(2.0 / alpha ** 2) * mu / one + (y + F.lit(1.0 / alpha)) * mu * mu / (one * one)),
-    })
-    _, gb, _ = _cross_sums(rows, features, F.lit(1.0), (y - mu) / one)
-    _, hba, _ = _cross_sums(rows, features, F.lit(1.0), -(y - mu) * mu / (one * one))
+    }, {"gb": (y - mu) / one, "hba": -(y - mu) * mu / (one * one)})
+    gb, hba = ex["gb"], ex["hba"]
     cll, cg, ch = _nb_count_terms(hist, alpha)
     p = len(beta)
     grad = np.append(gb, ex["ga"] + cg)

@@ -4,12 +4,27 @@ A window with no partition key sorts everything in one task. These helpers
 range-partition the rows instead, run the window inside each range, and add
 the totals of all earlier ranges, which are carried through a table with one
 row per range (so its size is the partition count, not the data size).
+
+The range boundaries come from a sample that Spark seeds per evaluation, so
+two evaluations of one range repartitioning may cut the ranges differently.
+The rows and the per-range table must agree on every row's range, so the
+range-tagged rows are checkpointed once and every branch reads that copy; a
+lost executor then re-reads the stored copy instead of re-cutting the ranges.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from depsight.session import checkpoint_root
+
+
+def _ranged(df: DataFrame, order_cols: list[str], n: int, out_col: str = "_range") -> DataFrame:
+    """Rows range-partitioned on ``order_cols``, tagged with their range and stored once."""
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(n, *order_cols).withColumn(out_col, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
+
 
 def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
                   partitions: int | None = None) -> DataFrame:
@@ -19,7 +34,7 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
     ranges of the order column, each range in its own task.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, [order_col], n)
     local = ranged.withColumn(
         "_local", F.sum(value_col).over(Window.partitionBy("_range").orderBy(order_col)
                                         .rowsBetween(Window.unboundedPreceding, 0)))
@@ -35,7 +50,7 @@ def row_index(df: DataFrame, order_cols: list[str], out_col: str = "row_index",
               partitions: int | None = None) -> DataFrame:
     """0-based position of each row in the order of ``order_cols`` (which must be unique)."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, order_cols, n)
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_range").orderBy(*order_cols)) - 1)
     totals = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_total"))
@@ -52,7 +67,10 @@ def group_row_index(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """0-based position of each row within its group, in the order of ``order_cols``."""
     idx = row_index(df, group_cols + order_cols, "_g_pos")
     starts = idx.groupBy(*group_cols).agg(F.min("_g_pos").alias("_g_start"))
-    out = idx.join(starts, group_cols)
+    starts = starts.select(*[F.col(c).alias(f"_g_{i}") for i, c in enumerate(group_cols)], "_g_start")
+    # a null group is a group too, so its rows match their start null-safely
+    same = [idx[c].eqNullSafe(starts[f"_g_{i}"]) for i, c in enumerate(group_cols)]
+    out = idx.join(starts, same).drop(*[f"_g_{i}" for i in range(len(group_cols))])
     return out.withColumn(out_col, F.col("_g_pos") - F.col("_g_start")).drop("_g_pos", "_g_start")
 
 
@@ -67,7 +85,7 @@ def neighbours(df: DataFrame, group_cols: list[str], order_col: str, kind_col: s
     group.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *group_cols, order_col).withColumn("_r", F.spark_partition_id())
+    ranged = _ranged(df, [*group_cols, order_col], n, "_r")
     w = Window.partitionBy("_r", *group_cols).orderBy(order_col, kind_col)
     local = (ranged
              .withColumn("_prev", F.last(payload_col, ignorenulls=True).over(

@@ -133,9 +133,22 @@ def forest(features: list[str], label: str, trees: int = 100, seed: int = 42):
                                  cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
 
 
-def assemble(df: DataFrame, features: list[str]) -> DataFrame:
+def assemble(df: DataFrame, features: list[str], keys: tuple[str, ...] = ("package_name", "github_repo"),
+             rows_per_partition: int = 50_000) -> DataFrame:
+    """Feature vectors over a layout that depends only on the rows themselves.
+
+    A forest draws its bootstrap per partition, in row order, so its fit
+    depends on how rows are laid out. Rows are hash-partitioned by key into a
+    number of partitions set by the row count, and sorted within each
+    partition, so the same rows always give the same forest whatever order a
+    shuffle delivered them in.
+    """
     from pyspark.ml.feature import VectorAssembler
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(df)
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    order = [*keys, *[c for c, t in df.dtypes
+                      if c not in keys and not t.startswith(("array", "map", "struct", "vector"))]]
+    laid_out = df.repartition(parts, *[F.col(k) for k in keys]).sortWithinPartitions(*order)
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(laid_out)
 
 
 def r2_and_mae(pred: DataFrame, label: str) -> tuple[float | None, float | None]:

@@ -9,6 +9,7 @@ stored stage instead of from the raw inputs, and later jobs reuse the stage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,10 @@ class Study:
         return load(self.spark, self.root, name)
 
     def folder(self, name: str) -> str:
-        return run_folder(self.spark, name)
+        """Where this study publishes ``name``: one folder per input root, so
+        studies of two roots in one session never replace each other's tables."""
+        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        return run_folder(self.spark, f"{tag}/{name}")
 
     def stage(self, name: str, build: Callable[[], DataFrame], publish: bool = False) -> DataFrame:
         """Build ``name`` once; publish it as a table or checkpoint it."""

@@ -171,6 +171,13 @@ def effect_means(long: DataFrame, cell_cols: list[str]) -> DataFrame:
     return agg.withColumn("ate", F.col("m_t") - F.col("m_c"))
 
 
+# Matched rows shipped whole to every task when a bootstrap resamples them
+# (a row is a cell, an index, a class flag and a value: well under 100 bytes).
+BOOTSTRAP_BROADCAST_ROWS = 1_000_000
+# Resample draws handled by one task.
+DRAWS_PER_PARTITION = 4_000_000
+
+
 def bootstrap(long: DataFrame, cell_cols: list[str], replicates: int = 2000, seed: int = 42
               ) -> tuple[DataFrame, DataFrame]:
     """(per-cell intervals, replicate draws) by resampling each cell's rows with replacement.
@@ -181,24 +188,29 @@ def bootstrap(long: DataFrame, cell_cols: list[str], replicates: int = 2000, see
     """
     spark = long.sparkSession
     indexed = group_row_index(long, cell_cols, [*KEY], "_i")
-    sizes = indexed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
-    draws = None
-    for row in sizes:
-        n = int(row["_n"])
-        part = spark.range(replicates * n).select(
-            *[F.lit(row[c]).alias(c) for c in cell_cols],
-            (F.col("id") / n).cast("long").alias("replicate"),
-            (F.col("id") % n).alias("position"))
-        draws = part if draws is None else draws.unionByName(part)
-    if draws is None:
+    counts = indexed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.collect()
+    if not sizes:
         empty = spark.createDataFrame([], "x INT")
         return empty, empty
-    n_of = indexed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_size"))
-    draws = draws.join(F.broadcast(n_of), cell_cols)
+    total = replicates * sum(int(r["_n"]) for r in sizes)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / DRAWS_PER_PARTITION))
+    # one row per (cell, replicate) spread over the tasks, then one row per draw:
+    # no task holds more than one replicate's n positions at a time
+    per_rep = counts.select(*cell_cols, "_n", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicates - 1).cast("long")))
+                            .alias("replicate"))
+    per_rep = per_rep.repartition(parts, *cell_cols, "replicate")
+    draws = per_rep.select(*cell_cols, "_n", "replicate",
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("position"))
     draws = draws.withColumn("_i", F.floor(uniform(seed, *[F.col(c) for c in cell_cols],
                                                    F.col("replicate"), F.col("position"))
-                                           * F.col("_size")).cast("long"))
-    picked = draws.join(indexed.select(*cell_cols, "_i", "treated", "y"), [*cell_cols, "_i"])
+                                           * F.col("_n")).cast("long"))
+    rows = indexed.select(*cell_cols, "_i", "treated", "y")
+    # the cells' rows are counted above; below the bound they go to every task
+    # and the draws never shuffle, above it both sides shuffle on (cell, index)
+    if sum(int(r["_n"]) for r in sizes) <= BOOTSTRAP_BROADCAST_ROWS:
+        rows = F.broadcast(rows)
+    picked = draws.join(rows, [*cell_cols, "_i"])
     t = F.col("treated") == 1
     reps = picked.groupBy(*cell_cols, "replicate").agg(
         F.avg(F.when(t, F.col("y"))).alias("m_t"), F.avg(F.when(~t, F.col("y"))).alias("m_c"))

@@ -1,4 +1,4 @@
-"""Global-order helpers and the balanced sample against direct Python versions.
+"""Global-order helpers, the balanced sample and the bootstrap against direct Python versions.
 
 The rows are built here: one hot group holding most rows, ties between
 groups, a null group and more ranges than some groups have rows, so range
@@ -104,3 +104,33 @@ def test_balanced_sample_keeps_smaller_class_and_equal_share_of_larger(spark):
         smaller = 0 if c0 <= c1 else 1
         kept = {r[0] for r in first if r[2] == t and r[3] == smaller}
         assert kept == {r[0] for r in rows if r[2] == t and r[3] == smaller}
+
+
+def test_bootstrap_interval_matches_exact_resampling(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    rows = []
+    for cell, n, shift in [("big", 400, 1.5), ("small", 40, 0.0)]:
+        for i in range(n):
+            treated = int(rng.random() < 0.5)
+            rows.append((cell, f"pkg{cell}{i:04d}", "org/r", treated, float(rng.normal(shift * treated, 2.0))))
+    rows.append(("one_class", "solo", "org/r", 1, 3.0))  # a cell with a single class has no interval
+    df = spark.createDataFrame(rows, "cell string, package_name string, github_repo string, treated int, y double")
+    ci, _ = causal.bootstrap(df, ["cell"], 2000, 42)
+    got = {r.cell: r for r in ci.collect()}
+    assert "one_class" not in got
+    for cell in ["big", "small"]:
+        y = np.array([r[4] for r in rows if r[0] == cell])
+        t = np.array([r[3] for r in rows if r[0] == cell])
+        effects = []
+        for _ in range(20000):
+            pick = rng.integers(0, len(y), len(y))
+            tt, yy = t[pick], y[pick]
+            if tt.min() == tt.max():
+                continue
+            effects.append(yy[tt == 1].mean() - yy[tt == 0].mean())
+        lo, hi = np.percentile(effects, [2.5, 97.5])
+        margin = 0.1 * (hi - lo)
+        assert abs(got[cell].ci_low - lo) <= margin and abs(got[cell].ci_high - hi) <= margin
+        assert got[cell].replicates == 2000

@@ -171,7 +171,7 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs.append(F.var_pop(c).alias(f"var__{c}"))
     for i, a in enumerate(columns):
         for b in columns[i + 1:]:
-            aggs.append(F.corr(a, b).alias(f"r__{a}__{b}"))
+            aggs.append(F.covar_pop(a, b).alias(f"r__{a}__{b}"))
     s = clean.agg(*aggs)
     cells = []
     for a in columns:
@@ -181,7 +181,7 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                 r = F.lit(1.0)
             else:
                 x, y = (a, b) if columns.index(a) < columns.index(b) else (b, a)
-                r = F.col(f"r__{x}__{y}")
+                r = F.col(f"r__{x}__{y}") / F.sqrt(F.col(f"var__{a}") * F.col(f"var__{b}"))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   F.when(ok, r).cast("double").alias("r")))
     return s.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
@@ -208,9 +208,10 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     ry = _mean_ranks(long, "pair", "y", "ry")
     ranked = long.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
     agg = ranked.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"),
+        F.count(F.lit(1)).alias("n"), F.covar_pop("rx", "ry").alias("cov"),
         F.var_pop("rx").alias("vx"), F.var_pop("ry").alias("vy"))
-    rho = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("rho"))
+    rho = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                 F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))
     out = agg.select("col_a", "col_b", F.col("n").cast("bigint"), rho.alias("rho"))
     grid = df.sparkSession.createDataFrame(pairs, "col_a STRING, col_b STRING")
     return grid.join(out, ["col_a", "col_b"], "left").select(
@@ -228,13 +229,14 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
     rx = _mean_ranks(long, "feature", "x", "rx")
     ry = _mean_ranks(df.select(y.alias("y")).withColumn("k", F.lit(0)), "k", "y", "ry").drop("k")
     ranked = long.join(rx, ["feature", "x"]).join(ry, "y")
-    agg = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"),
+    agg = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("rx", "ry").alias("cov"),
                                         F.var_pop("rx").alias("vx"), F.var_pop("ry").alias("vy"))
     rows = agg.collect()
     out = []
     for r in rows:
         n = int(r["n"])
-        rho = r["rho"] if (n >= 2 and r["vx"] and r["vy"] and r["vx"] > 0 and r["vy"] > 0) else None
+        ok = n >= 2 and r["vx"] and r["vy"] and r["vx"] > 0 and r["vy"] > 0
+        rho = max(-1.0, min(1.0, r["cov"] / math.sqrt(r["vx"] * r["vy"]))) if ok else None
         if rho is None:
             p = None
         elif abs(rho) >= 1.0:

@@ -134,3 +134,4 @@ def test_bootstrap_interval_matches_exact_resampling(spark):
         margin = 0.1 * (hi - lo)
         assert abs(got[cell].ci_low - lo) <= margin and abs(got[cell].ci_high - hi) <= margin
         assert got[cell].replicates == 2000
+

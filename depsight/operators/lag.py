@@ -207,9 +207,10 @@ def decayed_lag_metrics(intervals: DataFrame, per_dep: DataFrame,
     """Exponentially weighted lag means; intervals with no resolved dependency are dropped."""
     wu = F.pow(F.lit(0.5), F.col("ttu") / F.lit(half_life))
     wr = F.pow(F.lit(0.5), F.col("ttr") / F.lit(half_life))
+    # weights of lags centuries long underflow to 0; their mean is null, not an error
     means = per_dep.groupBy("package_name", "snapshot_start").agg(
-        (F.sum(wu * F.col("ttu")) / F.sum(wu)).alias("avg_ttu"),
-        (F.sum(wr * F.col("ttr")) / F.sum(wr)).alias("avg_ttr"))
+        F.try_divide(F.sum(wu * F.col("ttu")), F.sum(wu)).alias("avg_ttu"),
+        F.try_divide(F.sum(wr * F.col("ttr")), F.sum(wr)).alias("avg_ttr"))
     return intervals.join(means, ["package_name", "snapshot_start"]).select(
         "package_name", "snapshot_start", "snapshot_end", "avg_ttu", "avg_ttr")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -43,3 +44,29 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def crc_bucket(doc_id: Column, buckets: int) -> Column:
     """Fold of a document: crc32 of its id written as text, modulo ``buckets``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets
+
+
+class WordCache(dict):
+    """What ``work`` gives for each different word, worked out once while the word stays in use.
+
+    A Python worker keeps it over its tasks. Once ``limit`` words are held,
+    they become the older half, from which words still in use are taken back.
+    """
+
+    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 400_000):
+        super().__init__()
+        self.work, self.limit, self.older = work, limit, {}
+
+    def all(self, words: list[str]) -> list:
+        """The results of all ``words`` in order."""
+        try:
+            return [self[w] for w in words]
+        except KeyError:
+            if len(self) > self.limit:
+                self.older = dict(self)
+                self.clear()
+            missing = [w for w in set(words) if w not in self]
+            self.update((w, self.older[w]) for w in missing if w in self.older)
+            new = [w for w in missing if w not in self.older]
+            self.update(zip(new, self.work(new)))
+            return [self[w] for w in words]

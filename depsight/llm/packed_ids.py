@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from depsight.llm.common import WordCache
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1 << 16
@@ -40,73 +43,60 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
 
 
-def encode(text: Column, path: str, end_id: int | None = 1) -> Column:
-    """Ids of a whole text as little-endian 32-bit integers, ``end_id`` last; null is an empty text.
+@lru_cache(maxsize=2)
+def _words(path: str) -> WordCache:
+    """Ids of a word as little-endian 32-bit integers; one cache in each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    White space always separates tokens, so each different word is encoded once.
-    """
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tail = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        cache: dict[str, bytes] = {}
-        for batch in batches:
-            if len(cache) > 400_000:
-                cache.clear()
-            out = []
-            for value in batch:
-                words = value.replace("\n", " ").replace("\t", " ").split(" ") if value else []
-                new = [w for w in set(words) if w not in cache]
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    cache[word] = np.array(found.ids, "<u4").tobytes()
-                out.append(b"".join([cache[w] for w in words]) + tail)
-            yield pd.Series(out)
-    return ids(text)
+    tokenizer = Tokenizer.from_file(path)
+    return WordCache(lambda words: (np.array(found.ids, "<u4").tobytes()
+                                    for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+
+
+def encode(text: str | None, words: WordCache) -> bytes:
+    """Ids of a whole text. White space always separates tokens, so a text is the sum of its words."""
+    return b"".join(words.all(text.replace("\n", " ").replace("\t", " ").split(" "))) if text else b""
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1) -> str:
-    """Write the ids of every document to ``path`` in ascending doc_id order.
+    """Write the ids of every document, ``end_id`` last, to ``path`` in ascending doc_id order.
 
     The files are Parquet rows of one block each: the documents' ids and
     lengths, and their token ids packed in the fewest bits that the vocabulary
-    needs. Documents are encoded where they are read; only ids are then dealt
-    out by ranges of doc_id. Null doc_ids come first; rows that repeat a doc_id
-    follow each other.
+    needs. A null text has only the end id. Null doc_ids come first; rows that
+    repeat a doc_id follow each other.
     """
     from tokenizers import Tokenizer
 
     width = max(1, int(Tokenizer.from_file(tokenizer).get_vocab_size() - 1).bit_length())
-    spark = docs.sparkSession
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, number, held, docs_in, lengths = TaskContext.get().partitionId(), 0, 0, [], []
-        parts: list[bytes] = []
+        words, part, number = _words(tokenizer), TaskContext.get().partitionId(), 0
+        held, doc_ids, lengths, parts = 0, [], [], []
 
         def close() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(parts), "<u4")
             return pd.DataFrame({"part": [part], "block": [number], "width": [width], "n_ids": [len(ids)],
-                                 "doc_ids": [docs_in], "lengths": [lengths], "packed": [pack(ids, width)]})
+                                 "doc_ids": [doc_ids], "lengths": [lengths], "packed": [pack(ids, width)]})
         for batch in batches:
-            for doc, ids in zip(batch["doc"], batch["ids"]):
-                docs_in.append(None if doc is None else int(doc))
+            for doc, text in zip(batch["doc"], batch["text"]):
+                ids = encode(text, words) + end
+                doc_ids.append(None if doc is None else int(doc))
                 lengths.append(len(ids) // 4)
                 parts.append(ids)
                 held += len(ids) // 4
                 if held >= BLOCK_IDS:
                     yield close()
-                    number, held, docs_in, lengths, parts = number + 1, 0, [], [], []
-        if docs_in:
+                    number, held, doc_ids, lengths, parts = number + 1, 0, [], [], []
+        if doc_ids:
             yield close()
 
-    encoded = docs.select(F.col("doc_id").cast("string").alias("doc"), F.col("doc_id").alias("at"),
-                          encode(F.col("text"), tokenizer, end_id).alias("ids"))
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = encoded.repartitionByRange(slices, F.col("at").asc_nulls_first()).sortWithinPartitions(
-        F.col("at").asc_nulls_first(), F.xxhash64("ids"))
-    ordered.select("doc", "ids").mapInPandas(blocks, BLOCK).write.parquet(path)
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col("doc_id").asc_nulls_first()
+    ordered = docs.select("doc_id", "text").repartitionByRange(slices, order).sortWithinPartitions(order, F.xxhash64("text"))
+    ordered.select(F.col("doc_id").cast("string").alias("doc"), "text").mapInPandas(blocks, BLOCK).write.parquet(path)
     return path
 
 

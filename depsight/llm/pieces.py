@@ -13,6 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from depsight.llm.common import WordCache
+
 #: No piece holds a space behind its first letters, so these stretches are segmented apart.
 STRETCH = re.compile("▁*[^▁]+|▁+")
 
@@ -86,6 +88,18 @@ class PieceLattice:
         return found
 
 
+@lru_cache(maxsize=2)
+def _stretches(path: str) -> tuple[PieceLattice, WordCache]:
+    """The lattice, and (ids, score, loss of the second best) of a stretch; one cache in each Python worker."""
+    lattice = PieceLattice(path)
+
+    def two_best(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
+        for found in (lattice.n_best(s, 2) for s in stretches):
+            loss = found[0][0] - found[1][0] if len(found) > 1 else math.inf
+            yield np.array(found[0][1], dtype=np.int32).tobytes(), found[0][0], loss
+    return lattice, WordCache(two_best, 250_000)
+
+
 def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best choices over a whole text, as (loss, [(stretch, option)]), the best first."""
     near = np.argsort(gaps, kind="stable")[:n - 1] if len(gaps) <= 4 * n else np.argpartition(gaps, n - 1)[:n - 1]
@@ -107,21 +121,14 @@ def encode(text: Column, path: str, n: int = 4) -> Column:
     @F.pandas_udf("struct<ids: array<int>, score: double, others: array<struct<score: double, "
                   "changes: array<struct<at: int, length: int, ids: array<int>>>>>>")
     def segment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice = PieceLattice(path)
-        cache: dict[str, tuple[bytes, float, float]] = {}
+        lattice, words = _stretches(path)
         options = lru_cache(20_000)(lambda stretch: lattice.n_best(stretch, n))
 
-        def look(stretch: str) -> tuple[bytes, float, float]:
-            found = lattice.n_best(stretch, 2)
-            gap = found[0][0] - found[1][0] if len(found) > 1 else math.inf
-            cache[stretch] = out = (np.array(found[0][1], dtype=np.int32).tobytes(), found[0][0], gap)
-            return out
-
         def one(value: str | None):
             if not value:
                 return np.empty(0, dtype=np.int32), 0.0, []
             stretches = STRETCH.findall("▁" + value.replace(" ", "▁"))
-            parts = [cache.get(s) or look(s) for s in stretches]
+            parts = words.all(stretches)
             ids = np.frombuffer(b"".join([p[0] for p in parts]), dtype=np.int32)
             score = math.fsum(p[1] for p in parts)
             ways = _combine(stretches, np.array([p[2] for p in parts]), n, options) if n > 1 else []
@@ -131,8 +138,6 @@ def encode(text: Column, path: str, n: int = 4) -> Column:
             return ids, score, others
 
         for batch in batches:
-            if len(cache) > 300_000:
-                cache.clear()
             yield pd.DataFrame([one(t) for t in batch], columns=["ids", "score", "others"])
     return segment(text)
 

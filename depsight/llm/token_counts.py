@@ -6,10 +6,13 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from depsight.llm.common import WordCache
+
 #: Split pattern of the rank file's vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pre-tokens in a leaf of the tree.
@@ -97,6 +100,17 @@ def masking_edits(text: Column) -> Column:
     return edits(text)
 
 
+@lru_cache(maxsize=2)
+def _sizes(path: str) -> WordCache:
+    """Tokens of a pre-token; one cache in each Python worker."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return WordCache(lambda parts: [len(encoding.encode_ordinary(p)) for p in parts])
+
+
 def recount(text: Column, edits: Column, path: str) -> Column:
     """Tokens of a text before and after ``edits``, and how many characters the edits made it count again.
 
@@ -106,22 +120,11 @@ def recount(text: Column, edits: Column, path: str) -> Column:
     @F.pandas_udf("struct<before: long, after: long, recounted_chars: long>")
     def counts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import regex
-        import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        split = regex.compile(PATTERN).findall
-        sizes: dict[str, int] = {}
+        split, sizes = regex.compile(PATTERN).findall, _sizes(path)
 
         def count(parts: list[str]) -> int:
-            try:
-                return sum([sizes[p] for p in parts])
-            except KeyError:
-                for p in parts:
-                    if p not in sizes:
-                        sizes[p] = len(encoding.encode_ordinary(p))
-                return sum([sizes[p] for p in parts])
+            return sum(sizes.all(parts))
 
         def one(value: str | None, changes) -> tuple[int, int, int]:
             tree = CountTree(value or "", split, count)
@@ -132,8 +135,6 @@ def recount(text: Column, edits: Column, path: str) -> Column:
             return before, tree.total, tree.recounted
 
         for values, changes in batches:
-            if len(sizes) > 1_000_000:
-                sizes.clear()
             yield pd.DataFrame([one(v, c) for v, c in zip(values, changes)], columns=["before", "after", "recounted_chars"])
     return counts(text, edits)
 

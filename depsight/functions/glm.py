@@ -74,18 +74,28 @@ def _cross_sums(df: DataFrame, xcols: list[str], w: Column, r: Column,
     return a, b, ex
 
 
+def _units(a: np.ndarray) -> np.ndarray:
+    """Scale of each column: dividing by it makes the diagonal 1, so downloads and years weigh alike."""
+    size = np.sqrt(np.abs(np.diag(a)))
+    return np.where(size > 0, size, 1.0)
+
+
 def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    unit = _units(a)
+    scaled = a / np.outer(unit, unit)
     try:
-        return np.linalg.solve(a, b)
+        return np.linalg.solve(scaled, b / unit) / unit
     except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, b, rcond=None)[0]
+        return np.linalg.lstsq(scaled, b / unit, rcond=None)[0] / unit
 
 
 def _inverse(a: np.ndarray) -> np.ndarray | None:
+    unit = _units(a)
+    scaled = a / np.outer(unit, unit)
     try:
-        if np.linalg.matrix_rank(a) < a.shape[0]:
+        if np.linalg.matrix_rank(scaled) < a.shape[0]:
             return None
-        return np.linalg.inv(a)
+        return np.linalg.inv(scaled) / np.outer(unit, unit)
     except np.linalg.LinAlgError:
         return None
 

@@ -87,11 +87,14 @@ def neighbours(df: DataFrame, group_cols: list[str], order_col: str, kind_col: s
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = _ranged(df, [*group_cols, order_col], n, "_r")
     w = Window.partitionBy("_r", *group_cols).orderBy(order_col, kind_col)
+    # the next candidate is the last one seen from the other end: such a frame only
+    # grows, while one that runs to the end of the partition is recomputed per row
+    back = Window.partitionBy("_r", *group_cols).orderBy(F.desc(order_col), F.desc(kind_col))
     local = (ranged
              .withColumn("_prev", F.last(payload_col, ignorenulls=True).over(
                  w.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_next", F.first(payload_col, ignorenulls=True).over(
-                 w.rowsBetween(1, Window.unboundedFollowing))))
+             .withColumn("_next", F.last(payload_col, ignorenulls=True).over(
+                 back.rowsBetween(Window.unboundedPreceding, -1))))
     cand = ranged.filter(F.col(kind_col) == 0)
     edge = cand.groupBy("_r", *group_cols).agg(
         F.max_by(payload_col, F.struct(order_col, kind_col)).alias("_last"),
@@ -109,3 +112,23 @@ def neighbours(df: DataFrame, group_cols: list[str], order_col: str, kind_col: s
     return (out.withColumn("prev", F.coalesce("_prev", "_carry_prev"))
             .withColumn("next", F.coalesce("_next", "_carry_next"))
             .drop("_r", "_prev", "_next", "_carry_prev", "_carry_next"))
+
+
+def exact_quantiles(df: DataFrame, column: str, shares: list[float]) -> list[float | None]:
+    """Exact quantiles of a column, interpolated between neighbours; None without any value.
+
+    Values are counted first and their counts summed up in order over range
+    partitions, so no task ever holds all values.
+    """
+    v = F.col(column).cast("double")
+    counts = df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("v").agg(
+        F.count(F.lit(1)).alias("n"))
+    upto = running_total(counts, "v", "n", "upto")
+    total = upto.agg(F.max("upto")).first()[0]
+    if not total:
+        return [None] * len(shares)
+    places = [(total - 1) * s for s in shares]
+    ranks = sorted({r for p in places for r in (int(p), min(int(p) + 1, total - 1))})
+    found = upto.agg(*[F.min(F.when(F.col("upto") > r, F.col("v"))) for r in ranks]).first()
+    at = dict(zip(ranks, found))
+    return [at[int(p)] + (p - int(p)) * (at[min(int(p) + 1, total - 1)] - at[int(p)]) for p in places]

@@ -16,7 +16,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
-_WIDTH = 12
+_WIDTH = 4
 _RELEASE_END = "#"
 _LOCAL_END = "!"
 
@@ -38,7 +38,9 @@ MARKER_ENVIRONMENT = {
 
 
 def _num(n: int) -> str:
-    return f"{min(int(n), 10 ** _WIDTH - 1):0{_WIDTH}d}"
+    """Digits behind their count, so longer numbers sort after shorter ones whatever their length."""
+    digits = str(int(n))
+    return f"{len(digits):0{_WIDTH}d}{digits}"
 
 
 def version_sort_key(text: str | None) -> str | None:

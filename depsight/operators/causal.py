@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from depsight.functions import glm
-from depsight.functions.ordering import group_row_index, neighbours
+from depsight.functions.ordering import exact_quantiles, group_row_index, neighbours
 from depsight.operators.models import uniform
 
 KEY = ["package_name", "github_repo"]
@@ -28,9 +28,8 @@ def assign_treatment(df: DataFrame, column: str, threshold: float | None = None,
     score = F.col(column).cast("double")
     out = df.withColumn("treatment", F.lit(name or column)).withColumn("score", score)
     if quantile is not None:
-        cut = df.agg(F.percentile(F.col(column).cast("double"), quantile).alias("_cut"))
-        out = out.withColumn("_k", F.lit(1)).join(F.broadcast(cut.withColumn("_k", F.lit(1))), "_k")
-        out = out.withColumn("treated", (F.col("score") >= F.col("_cut")).cast("int")).drop("_k", "_cut")
+        cut = F.lit(exact_quantiles(df, column, [quantile])[0]).cast("double")
+        out = out.withColumn("treated", (F.col("score") >= cut).cast("int"))
     else:
         out = out.withColumn("treated", (F.col("score") >= F.lit(float(threshold))).cast("int"))
     return out
@@ -70,11 +69,18 @@ def balanced_sample(assigned: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def propensity_scores(rows: DataFrame, covariates: list[str] = LOG_CONTROLS) -> DataFrame:
-    """Probability of treatment from a per-treatment penalised logistic fit (C = 1)."""
+    """Probability of treatment from a per-treatment penalised logistic fit (C = 1).
+
+    Every row gets one: in the fit a covariate without a value counts as 0. The
+    columns themselves come back unchanged.
+    """
+    raw = F.struct(*covariates).alias("_raw")
+    rows = rows.select("*", raw).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in covariates})
     betas = glm.fit_logistic_grouped(rows, "treatment", "treated", covariates)
     coef, prob = glm.logistic_probability(betas, "treatment", covariates, rows.sparkSession)
-    return rows.join(F.broadcast(coef), "treatment").withColumn("propensity", prob).drop(
+    scored = rows.join(F.broadcast(coef), "treatment").withColumn("propensity", prob).drop(
         *[c for c in coef.columns if c != "treatment"])
+    return scored.withColumns({c: F.col(f"_raw.{c}") for c in covariates}).drop("_raw")
 
 
 def caliper_match(scored: DataFrame, multiplier: float = 0.1) -> DataFrame:
@@ -143,7 +149,12 @@ def covariate_balance(before: DataFrame, after: DataFrame, covariates: list[str]
         val = F.when(div.isNotNull() & (div > 0) & ~F.isnan(div), (F.col("mt") - F.col("mc")) / div)
         return agg.select("treatment", F.lit(stage).alias("stage"), "covariate",
                           F.coalesce(val, F.lit(0.0)).alias("smd"))
-    both = smd(before, "before").unionByName(smd(after, "after"))
+    # a treatment without matched rows still has its rows after matching, with a difference of 0
+    names = F.array(*[F.lit(c) for c in covariates])
+    grid = before.select("treatment").distinct().withColumn(
+        "stage", F.explode(F.array(F.lit("before"), F.lit("after")))).withColumn("covariate", F.explode(names))
+    both = grid.join(smd(before, "before").unionByName(smd(after, "after")), ["treatment", "stage", "covariate"], "left")
+    both = both.withColumn("smd", F.coalesce("smd", F.lit(0.0)))
     verdict = both.groupBy("treatment", "stage").agg(
         F.bool_and(F.abs(F.col("smd")) < 0.1).alias("balanced"))
     return both.join(verdict, ["treatment", "stage"])
@@ -161,6 +172,13 @@ def outcome_rows(matched: DataFrame, outcomes: list[str] = OUTCOMES, positive_la
     return long
 
 
+def every_outcome(effects: DataFrame, scored: DataFrame, outcomes: list[str] = OUTCOMES) -> DataFrame:
+    """``effects`` with a row for every treatment of ``scored`` and outcome, nulls where nothing was matched."""
+    grid = scored.select("treatment").distinct().withColumn(
+        "outcome", F.explode(F.array(*[F.lit(o) for o in outcomes])))
+    return grid.join(effects, ["treatment", "outcome"], "left")
+
+
 def effect_means(long: DataFrame, cell_cols: list[str]) -> DataFrame:
     """Treated mean minus control mean per cell, with row and class counts."""
     t = F.col("treated") == 1

@@ -45,8 +45,8 @@ def funnel_counts(package_versions: DataFrame, version_projects: DataFrame,
     """Distinct package names at each of the five funnel steps (snapshots ignored)."""
     versions = package_versions.filter(F.col("System") == system)
     repos = repo_rows(version_projects, system, project_type)
-    dep_keys = dependencies.filter(F.col("System") == system).select("Name", "Version")
-    dependent_keys = dependents.filter(F.col("System") == system).select("Name", "Version")
+    dep_keys = dependencies.filter(F.col("System") == system).select("Name", "Version").distinct()
+    dependent_keys = dependents.filter(F.col("System") == system).select("Name", "Version").distinct()
 
     with_repo = repos.join(versions.select("System", "Name", "Version"),
                            ["System", "Name", "Version"], "left_semi")
@@ -85,9 +85,12 @@ def dependency_history(dependencies: DataFrame, version_projects: DataFrame,
         F.col("Dependency.Version").alias("dep_version"),
         "MinimumDepth")
     with_repo = deps.join(cohort, ["Name", "Version"], "inner")
-    has_dependent = dependents.select(*KEYS4)
+    # a popular version has a row per dependent: one key of it is enough, and only if it is in the cohort
+    versions = cohort.select("Name", "Version").distinct()
+    has_dependent = dependents.filter(F.col("System") == system).select(*KEYS4).join(
+        versions, ["Name", "Version"], "left_semi").select(*KEYS4).distinct()
     with_dependent = with_repo.join(has_dependent, KEYS4, "left_semi")
-    published = package_versions.select(*KEYS4, "UpstreamPublishedAt")
+    published = package_versions.filter(F.col("System") == system).select(*KEYS4, "UpstreamPublishedAt").distinct()
     joined = with_dependent.join(published, KEYS4, "inner")
     return joined.select(
         "SnapshotAt",

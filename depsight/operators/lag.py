@@ -61,6 +61,7 @@ def release_catalog(registry_payloads: DataFrame) -> DataFrame:
 def requirement_table(registry_payloads: DataFrame) -> DataFrame:
     """Declared requirements of each version document that apply to the fixed environment."""
     docs = registry_payloads.filter(F.col("version").isNotNull()).select(
+        "package_name", "version", "body").distinct().select(
         "package_name", "version", F.from_json("body", INFO_SCHEMA).alias("doc"))
     reqs = docs.select("package_name", "version",
                        F.posexplode("doc.info.requires_dist").alias("position", "text"))

@@ -118,7 +118,7 @@ def impute_and_log(df: DataFrame, features: list[str]) -> DataFrame:
     return out.drop(*[f"_m_{c}" for c in features])
 
 
-def forest(features: list[str], label: str, trees: int = 100, seed: int = 42):
+def forest(features: list[str], label: str, trees: int = 100, seed: int = 42, depth: int = 30, bins: int = 64):
     """Random forest of full-depth trees on all features (MLlib's depth limit is 30).
 
     Deep trees take one distributed pass per group of open nodes. Caching each
@@ -127,28 +127,30 @@ def forest(features: list[str], label: str, trees: int = 100, seed: int = 42):
     pass split more nodes; neither changes the fitted trees.
     """
     from pyspark.ml.regression import RandomForestRegressor
-    return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30,
+    return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                  featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                 minInstancesPerNode=1, seed=seed, maxBins=64,
+                                 minInstancesPerNode=1, seed=seed, maxBins=bins,
                                  cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
 
 
 def assemble(df: DataFrame, features: list[str], keys: tuple[str, ...] = ("package_name", "github_repo"),
-             rows_per_partition: int = 50_000) -> DataFrame:
+             partitions: int = 16) -> DataFrame:
     """Feature vectors over a layout that depends only on the rows themselves.
 
     A forest draws its bootstrap per partition, in row order, so its fit
     depends on how rows are laid out. Rows are hash-partitioned by key into a
-    number of partitions set by the row count, and sorted within each
-    partition, so the same rows always give the same forest whatever order a
-    shuffle delivered them in.
+    fixed number of partitions and sorted within each, so the same rows always
+    give the same forest whatever order a shuffle delivered them in. Every row
+    is kept: a feature without a value, such as the log of a negative
+    staleness, counts as 0.
     """
     from pyspark.ml.feature import VectorAssembler
-    parts = max(1, math.ceil(df.count() / rows_per_partition))
     order = [*keys, *[c for c, t in df.dtypes
                       if c not in keys and not t.startswith(("array", "map", "struct", "vector"))]]
-    laid_out = df.repartition(parts, *[F.col(k) for k in keys]).sortWithinPartitions(*order)
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(laid_out)
+    laid_out = df.repartition(partitions, *[F.col(k) for k in keys]).sortWithinPartitions(*order)
+    filled = laid_out.withColumns({f: F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(0.0))
+                                   for f in features})
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error").transform(filled)
 
 
 def r2_and_mae(pred: DataFrame, label: str) -> tuple[float | None, float | None]:
@@ -223,19 +225,25 @@ def rank_importances(imp: DataFrame) -> DataFrame:
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("importance").over(Window.partitionBy("outcome"))
     return imp.select("outcome", "feature", "importance",
-                      F.dense_rank().over(order).cast("int").alias("rank"),
+                      F.dense_rank().over(Window.partitionBy("outcome").orderBy(F.desc("importance")))
+                      .cast("int").alias("rank"),
                       F.sum("importance").over(running).alias("cumulative"),
                       F.try_divide(F.sum("importance").over(running), total).alias("cumulative_share"))
 
 
 def top_practices(imp: DataFrame, practices: list[str], threshold: float = 0.8) -> DataFrame:
-    """Practices kept while the share before them is under ``threshold``, for any outcome."""
+    """Practices kept while the share before them is under ``threshold``, for any outcome.
+
+    The first of an outcome is always kept, and it alone where no practice has any importance.
+    """
     p = imp.filter(F.col("feature").isin(*practices))
     total = F.sum("importance").over(Window.partitionBy("outcome"))
     p = p.withColumn("share", F.when(total > 0, F.col("importance") / total).otherwise(F.lit(0.0)))
     order = Window.partitionBy("outcome").orderBy(F.col("share").desc(), "feature")
     before = F.coalesce(F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    kept = p.withColumn("before", before).filter(F.col("before") < threshold)
+    kept = p.withColumn("before", before).withColumn("total", total).withColumn(
+        "place", F.row_number().over(order)).filter(
+        (F.col("place") == 1) | ((F.col("before") < threshold) & (F.col("total") > 0)))
     return kept.select(F.col("feature").alias("practice")).distinct().orderBy("practice")
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from depsight.functions.ordering import running_total
+from depsight.functions.ordering import exact_quantiles, running_total
 
 
 def _is_missing(col: Column, dtype: str) -> Column:
@@ -91,7 +91,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: str | None = None)
     stats = vals.groupBy("grp").agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                                     F.count(F.lit(1)).alias("n"))
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    joined = vals.join(stats, vals["grp"].eqNullSafe(stats["grp"])).drop(stats["grp"])
+    joined = vals.join(F.broadcast(stats), vals["grp"].eqNullSafe(stats["grp"])).drop(stats["grp"])
     b = F.when(F.col("width") == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int") + 1, F.lit(bins)))
     counts = joined.groupBy("grp", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
@@ -320,3 +320,16 @@ def henze_zirkler(df: DataFrame, columns: list[str], block_rows: int = 1024) ->
     pmu = math.log(math.sqrt(mu ** 4 / (si2 + mu ** 2)))
     psi = math.sqrt(math.log((si2 + mu ** 2) / mu ** 2))
     return n, float(hz), lognormal_upper_tail(hz, pmu, psi)
+
+
+def count_profile(df: DataFrame, column: str) -> DataFrame:
+    """One row of summary and box-plot numbers: whiskers reach 1.5 quartile ranges, the rest are outliers."""
+    q25, median, q75 = exact_quantiles(df, column, [0.25, 0.5, 0.75])
+    v = F.col(column).cast("double")
+    reach = None if q25 is None else 1.5 * (q75 - q25)
+    inside = F.lit(False) if reach is None else v.between(q25 - reach, q75 + reach)
+    return df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                  F.lit(q25).cast("double").alias("q25"), F.lit(median).cast("double").alias("median"),
+                  F.lit(q75).cast("double").alias("q75"), F.max(v).alias("max"),
+                  F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
+                  F.count_if(~inside).alias("outliers"))

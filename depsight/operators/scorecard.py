@@ -51,10 +51,9 @@ def scorecard_long(runs: DataFrame, repos: DataFrame, repo_col: str = "github_re
 
 
 def _pivot_checks(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One column per expected check (max score on duplicate cells); others dropped."""
-    known = df.filter(F.col("check_name").isin(*EXPECTED_CHECKS))
-    wide = known.groupBy(*keys).pivot("check_name", list(EXPECTED_CHECKS)).agg(F.max("check_score"))
-    return wide.select(*keys, *[F.col(f"`{c}`").cast("bigint").alias(c) for c in EXPECTED_CHECKS])
+    """One column per expected check (max score on duplicate cells); other checks only keep their scan's row."""
+    return df.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("check_name") == c, F.col("check_score"))).cast("bigint").alias(c) for c in EXPECTED_CHECKS])
 
 
 def scorecard_wide(long: DataFrame, on_date: str = "2024-01-01") -> DataFrame:
@@ -104,7 +103,7 @@ def vulnerability_count(checks: Column) -> Column:
     last = F.try_element_at(vuln, F.lit(-1))
     digits = F.regexp_extract(F.coalesce(last["reason"], F.lit("")), r"^(\d+)", 1)
     count = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.coalesce(F.expr("try_cast(NULL AS BIGINT)"), digits.try_cast("bigint")))
+        digits.try_cast("bigint"))
     return F.when(F.size(vuln) > 0, count)
 
 

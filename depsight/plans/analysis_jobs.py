@@ -217,6 +217,7 @@ def average_treatment_effect(spark: SparkSession, root: str) -> DataFrame:
     means = causal.effect_means(causal.outcome_rows(A.matched(st)), ["treatment", "outcome"])
     npairs = A.pairs(st).groupBy("treatment").agg(F.count(F.lit(1)).alias("pairs"))
     ok = (F.col("n_t") > 0) & (F.col("n_c") > 0)
+    means = causal.every_outcome(means, A.scored(st))
     return means.join(npairs, "treatment", "left").select(
         "treatment", "outcome", F.when(ok, F.col("ate")).alias("ate"),
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
@@ -224,7 +225,8 @@ def average_treatment_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def bootstrap_effect(spark: SparkSession, root: str) -> DataFrame:
     """Bootstrap intervals and significance of every matched effect; replicates kept as a table."""
-    e = A.effects(_st(spark, root))
+    st = _st(spark, root)
+    e = causal.every_outcome(A.effects(st), A.scored(st))
     ok = (F.col("n_t") > 0) & (F.col("n_c") > 0)
     return e.select("treatment", "outcome", F.when(ok, F.col("ate")).alias("ate"), "ci_low", "ci_high",
                     "significant", F.coalesce("replicates", F.lit(0)).cast("int").alias("replicates"))
@@ -364,3 +366,24 @@ def rq2_practice_study(spark: SparkSession, root: str) -> DataFrame:
         F.lit("practice_effect").alias("section"), "outcome", F.col("practice").alias("item"),
         F.col("ate").alias("estimate"), "ci_low", "ci_high", "significant")
     return imp.unionByName(eff)
+
+
+def propensity_overlap(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Histogram of propensity scores of each treatment's treated and control rows before matching."""
+    rows = A.scored(_st(spark, root)).select(F.concat_ws("|", "treated", "treatment").alias("cell"), "propensity")
+    return profile.histogram(rows, "propensity", bins, by="cell").select(
+        F.expr("substring(grp, 3)").alias("treatment"), F.expr("left(grp, 1)").cast("int").alias("treated"),
+        "bin", "lower", "upper", "count", "density")
+
+
+def effect_distribution(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Histogram of the bootstrap draws behind each matched effect."""
+    st = _st(spark, root)
+    A.effects(st)
+    draws = spark.read.parquet(st.folder("bootstrap_replicates"))
+    if "effect" not in draws.columns:  # nothing was matched
+        return spark.createDataFrame([], "treatment STRING, outcome STRING, bin INT, lower DOUBLE, upper DOUBLE, count BIGINT")
+    rows = draws.select(F.concat_ws("|", "outcome", "treatment").alias("cell"), "effect")
+    return profile.histogram(rows, "effect", bins, by="cell").select(
+        F.expr("substring_index(grp, '|', -1)").alias("treatment"), F.expr("substring_index(grp, '|', 1)").alias("outcome"),
+        "bin", "lower", "upper", "count")

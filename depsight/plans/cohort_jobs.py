@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from depsight.operators import cohort, graph
+from depsight.operators import cohort, graph, profile
 from depsight.plans import stages
 from depsight.plans.study import Study
 from depsight.sources import sinks
@@ -55,7 +55,7 @@ def dependency_count_features(spark: SparkSession, root: str) -> DataFrame:
     stages.edges(st)
     sinks.write_table(graph.dependency_count_by_version(stages.edges(st)),
                       st.folder("dependency_count_by_version"))
-    return stages.dependency_counts(st)
+    return stages.dependency_counts(st).orderBy(F.desc("dependency_count"), "package_name")
 
 
 def dependency_graph_export(spark: SparkSession, root: str, k: int = 16) -> DataFrame:
@@ -90,12 +90,19 @@ def approx_dependents_per_dependency(spark: SparkSession, root: str) -> DataFram
 def downloads_feature_publish(spark: SparkSession, root: str,
                               as_of: str = "2024-01-01") -> DataFrame:
     """Downloads per package and version over the 12 months before ``as_of``, published."""
-    st = Study.of(spark, root)
-    return st.stage("downloads", lambda: cohort.downloads_by_version(
-        st.table("file_downloads"), as_of), publish=True).orderBy("total_downloads",
-                                                                  ascending=False)
+    return stages.downloads(Study.of(spark, root), as_of).orderBy("total_downloads", ascending=False)
 
 
 def approx_download_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of daily downloads per project over the whole log."""
     return cohort.download_quantiles(Study.of(spark, root).table("file_downloads"))
+
+
+def download_profile(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Package versions per bin of log10 downloads; package count, summary and box-plot numbers are published beside."""
+    st = Study.of(spark, root)
+    counts = stages.downloads(st)
+    sinks.write_table(profile.count_profile(counts, "total_downloads").crossJoin(
+        counts.agg(F.count_distinct("package_name").alias("packages"))), st.folder("download_summary"))
+    log = counts.select(F.log10(F.col("total_downloads") + 1).alias("x"))
+    return profile.histogram(log, "x", bins).select("bin", "lower", "upper", F.col("count").alias("package_versions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from depsight.operators import repos, scorecard
+from depsight.operators import assembly, repos, scorecard
 from depsight.plans import stages
 from depsight.plans.study import Study
 from depsight.sources import jsonlog, sinks
@@ -21,9 +21,12 @@ def repo_age_staleness_features(spark: SparkSession, root: str,
     return stages.repo_age(Study.of(spark, root), as_of)
 
 
-def repo_contributors_size_chunked(spark: SparkSession, root: str) -> DataFrame:
-    """Contributor count and repo size per cohort package and repo, in numbered chunks."""
-    return stages.repo_contributors(Study.of(spark, root)).drop("chunk")
+def repo_contributors_size_chunked(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
+    """Contributor count and repo size per cohort package and repo, in numbered chunks.
+
+    A run that stopped is taken up with ``start``: only chunks from that number on are written again.
+    """
+    return stages.repo_contributors(Study.of(spark, root), start).drop("chunk")
 
 
 def repo_metadata_fetch_append(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +38,7 @@ def repo_metadata_fetch_append(spark: SparkSession, root: str) -> DataFrame:
     st = Study.of(spark, root)
 
     def build():
-        path = st.folder("repo_metadata")
+        path = st.state("repo_metadata")
         existing = sinks.read_existing(spark, path, repos.METADATA_SCHEMA)
         rows, rejected = repos.pending_metadata(st.table("repo_payloads"), existing)
         sinks.write_table(rejected, st.folder("repo_metadata_rejected"))
@@ -96,11 +99,26 @@ def scorecard_scan_log_merge(spark: SparkSession, root: str) -> DataFrame:
     return stages.scorecard_merged(Study.of(spark, root))
 
 
-def latest_scanner_results(spark: SparkSession, root: str) -> DataFrame:
-    """Latest successful scanner entry per raw repo with score and vulnerability count."""
-    latest = scorecard.latest_successful_scans(stages.scan_entries(Study.of(spark, root)))
-    return latest.select("repo", "scanned_at",
-                         F.to_date(F.substring("scorecard.date", 1, 10)).alias("scorecard_date"),
-                         F.col("scorecard.score").alias("aggregate_score"),
-                         scorecard.vulnerability_count(F.col("scorecard.checks"))
-                         .alias("vulnerabilities_detected"))
+def scorecard_wide(spark: SparkSession, root: str, on_date: str = "2024-01-01") -> DataFrame:
+    """Scans of cohort repos on one date, a column per check, published."""
+    st = Study.of(spark, root)
+    wide = scorecard.scorecard_wide(stages.scorecard_long(st), on_date)
+    return sinks.write_table(wide.withColumnsRenamed({c: assembly.snake_case(c) for c in scorecard.EXPECTED_CHECKS}),
+                             st.folder(f"scorecard_wide_{on_date}"))
+
+
+def vulnerability_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Known vulnerabilities in the latest successful scanner run of each repo."""
+    entries = stages.scan_entries(Study.of(spark, root)).filter(F.col("timestamp").isNotNull())
+    return scorecard.latest_successful_scans(entries).select(
+        "repo", scorecard.vulnerability_count(F.col("scorecard.checks")).alias("vulnerabilities_detected"))
+
+
+def pending_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort repos whose metadata is still to be fetched; malformed repo keys are published beside."""
+    st = Study.of(spark, root)
+    slugs = repos.parse_repo_slugs(stages.spans(st).select("github_repo").distinct())
+    sinks.write_table(slugs.filter("NOT valid").select("github_repo"), st.folder("malformed_repos"))
+    fetched = repo_metadata_fetch_append(spark, root).select(F.lower("full_name").alias("key")).dropna().distinct()
+    named = slugs.filter("valid").withColumn("key", F.lower(F.concat_ws("/", "owner", "name")))
+    return named.join(fetched, "key", "left_anti").select("github_repo", "owner", F.col("name").alias("repo"))

@@ -61,19 +61,19 @@ def scorecard_merged(st: Study) -> DataFrame:
 
 def repo_age(st: Study, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
     from depsight.operators import repos
-    return st.stage(f"repo_age_{as_of[:10]}", lambda: repos.repo_age_staleness(
+    return st.stage("repo_age_" + "".join(c if c.isalnum() else "-" for c in as_of), lambda: repos.repo_age_staleness(
         pairs(st), st.table("repo_stats"), as_of), publish=True)
 
 
-def repo_contributors(st: Study) -> DataFrame:
+def repo_contributors(st: Study, start: int = 0) -> DataFrame:
     from depsight.operators import repos
     from depsight.sources import sinks
 
     def build():
         df = repos.repo_contributors_size(pairs(st), st.table("repo_stats"))
         return sinks.write_chunks(df, ["package_name", "github_repo"],
-                                  st.folder("repo_contributors_chunks"))
-    return st.stage("repo_contributors", build)
+                                  st.state("repo_contributors_chunks"), start=start)
+    return st.stage(f"repo_contributors_{start}", build)
 
 
 def catalog(st: Study) -> DataFrame:

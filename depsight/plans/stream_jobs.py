@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from depsight.plans import stages
 from depsight.plans.study import Study
+from depsight.session import exists
 from depsight.streaming import downloads, incremental, scan_log
 
 
@@ -13,7 +14,7 @@ def downloads_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Downloads and distinct versions per project and UTC day, from the log as a stream."""
     st = Study.of(spark, root)
     return st.stage("downloads_stream", lambda: downloads.downloads_stream_counts(
-        spark, root, st.folder("downloads_stream")))
+        spark, root, st.state("downloads_stream")))
 
 
 def scan_log_stream_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +22,7 @@ def scan_log_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     st = Study.of(spark, root)
 
     def build():
-        latest, bad = scan_log.scan_log_stream_latest(spark, root, st.folder("scan_log_stream"))
+        latest, bad = scan_log.scan_log_stream_latest(spark, root, st.state("scan_log_stream"))
         from depsight.sources import sinks
         sinks.write_table(bad, st.folder("scan_log_stream_malformed"))
         return latest
@@ -33,9 +34,13 @@ def lag_metrics_incremental(spark: SparkSession, root: str, files: int = 4) -> D
     st = Study.of(spark, root)
 
     def build():
-        landing = st.folder("history_landing")
-        stages.history(st).repartition(files, "SnapshotAt").write.mode("overwrite").parquet(landing)
+        landing, history = st.state("history_landing"), stages.history(st)
+        if exists(spark, landing):  # a later run lands only the snapshots that are new
+            last = spark.read.parquet(landing).agg(F.max("SnapshotAt")).first()[0]
+            history = history.filter(F.col("SnapshotAt") > F.lit(last)) if last else history
+        if not exists(spark, landing) or not history.isEmpty():
+            history.repartition(files, "SnapshotAt").write.mode("append").parquet(landing)
         return incremental.lag_metrics_incremental(
-            spark, landing, st.folder("lag_incremental"), stages.catalog(st), stages.requirements(st),
+            spark, landing, st.state("lag_incremental"), stages.catalog(st), stages.requirements(st),
             stages.fixes(st))
     return st.stage("lag_incremental", build)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depsight.session import checkpoint_root, run_folder, ship_package
+from depsight.session import checkpoint_root, run_folder, ship_package, state_folder
 from depsight.sources import sinks
 from depsight.sources.tables import load
 
@@ -51,6 +51,11 @@ class Study:
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         return run_folder(self.spark, f"{tag}/{name}")
 
+    def state(self, name: str) -> str:
+        """Where ``name`` is kept for later sessions (see ``state_folder``)."""
+        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        return state_folder(self.spark, f"{tag}/{name}")
+
     def stage(self, name: str, build: Callable[[], DataFrame], publish: bool = False) -> DataFrame:
         """Build ``name`` once; publish it as a table or checkpoint it."""
         if name not in self._stages:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from depsight.operators import assembly, maintenance, profile
 from depsight.plans import stages
@@ -138,3 +138,14 @@ def multivariate_normality(spark: SparkSession, root: str) -> DataFrame:
         n, hz, p = profile.henze_zirkler(df, cols)
         out.append((variant, n, hz, p, None if p is None else bool(p > 0.05)))
     return spark.createDataFrame(out, "variant STRING, n BIGINT, hz DOUBLE, p_value DOUBLE, normal BOOLEAN")
+
+
+def final_dataset_subsets(spark: SparkSession, root: str) -> DataFrame:
+    """Both research-question subsets of the study table in one result; each is also published by itself."""
+    st = Study.of(spark, root)
+    controls = [c for c in assembly.RQ1_COLUMNS if c not in ("aggregated_score", "vul_count", "mttr", "mttu")]
+    columns = [*controls, "aggregated_score", *assembly.RQ2_PRACTICES, "vul_count", "mttr", "mttu"]
+    parts = [("rq1", stages.rq1(st)), ("rq2", stages.rq2(st))]
+    rows = [df.select(F.lit(name).alias("subset"), *[F.col(c) for c in columns if c in df.columns]) for name, df in parts]
+    both = rows[0].unionByName(rows[1], allowMissingColumns=True)
+    return both.select("subset", *columns)

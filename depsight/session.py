@@ -68,6 +68,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/depsight-run-{run}/{name}"
 
 
+#: Spark setting with the folder in which jobs keep what a later session goes on from.
+STATE_SETTING = "spark.depsight.stateDir"
+
+
+def state_folder(spark: SparkSession, name: str) -> str:
+    """A folder that a restarted job finds again: below the configured state folder, if there is one.
+
+    Stream progress, fetched metadata and numbered chunks live here. Without
+    the setting they last as long as the session.
+    """
+    root = spark.conf.get(STATE_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else run_folder(spark, name)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

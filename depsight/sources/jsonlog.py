@@ -28,17 +28,21 @@ def concatenated_entries(log: DataFrame, schema: str = SCAN_ENTRY_SCHEMA) -> Dat
     """Every JSON object of every line, in order, with its position on the line.
 
     A segment that fails to parse ends its line; objects before it are kept.
-    ``malformed`` on each row counts the bad segments of its line, so the
-    caller can total them once per line.
     """
-    s = log.select("source_file", "line_no", split_objects(F.col("line")).alias("s"))
-    entries = s.select("source_file", "line_no", F.col("s.malformed").alias("line_malformed"),
-                       F.posexplode("s.objects").alias("pos", "text"))
-    return entries.select("source_file", "line_no", "pos", "line_malformed",
-                          F.from_json("text", schema).alias("entry"))
+    return entries_of(split_lines(log), schema)
 
 
-def malformed_segments(log: DataFrame) -> DataFrame:
-    """Total malformed segments per file."""
-    s = log.select("source_file", split_objects(F.col("line")).alias("s"))
-    return s.groupBy("source_file").agg(F.sum("s.malformed").cast("bigint").alias("malformed"))
+def split_lines(log: DataFrame) -> DataFrame:
+    """Each line with its objects and its number of malformed segments, in column ``s``."""
+    return log.select("source_file", "line_no", split_objects(F.col("line")).alias("s"))
+
+
+def entries_of(lines: DataFrame, schema: str = SCAN_ENTRY_SCHEMA) -> DataFrame:
+    """The objects of split lines, one row each."""
+    entries = lines.select("source_file", "line_no", F.posexplode("s.objects").alias("pos", "text"))
+    return entries.select("source_file", "line_no", "pos", F.from_json("text", schema).alias("entry"))
+
+
+def malformed_segments(lines: DataFrame) -> DataFrame:
+    """Malformed segments per file, lines without any readable object included."""
+    return lines.groupBy("source_file").agg(F.sum("s.malformed").cast("bigint").alias("malformed"))

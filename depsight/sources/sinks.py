@@ -69,14 +69,18 @@ def write_chunks(df: DataFrame, keys: list[str], path: str, size: int = 2500,
                  start: int = 0) -> DataFrame:
     """Write rows in numbered chunks of about ``size`` rows, resumable from ``start``.
 
-    A row's chunk depends only on its key, so a rerun produces the same chunks.
+    A row's chunk depends only on its key: the number of chunks is settled by
+    the first run and kept beside the table, so later runs number rows alike
+    even if there are more of them.
     Only chunks numbered ``start`` or higher are (re)written: dynamic partition
     overwrite replaces exactly those chunk folders and leaves earlier ones.
     """
     spark = df.sparkSession
-    total = df.count()
-    n_chunks = max(1, -(-total // size))
-    chunked = chunk_ids(df, keys, n_chunks).filter(F.col("chunk") >= start)
+    layout = f"{path.rstrip('/')}-layout"
+    if not exists(spark, layout):
+        spark.createDataFrame([(max(1, -(-df.count() // size)),)], "chunks INT").write.parquet(layout)
+    n_chunks = spark.read.parquet(layout).first()["chunks"]
+    chunked = chunk_ids(df, keys, n_chunks).filter(F.col("chunk") >= start).repartition("chunk")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from depsight.session import exists
 from depsight.streaming.sources import run_available, stream_table
 
 
@@ -23,7 +24,7 @@ def merge_counts(partials: DataFrame) -> DataFrame:
 
 
 def downloads_stream_counts(spark: SparkSession, root: str, folder: str,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int = 200) -> DataFrame:
     """Stream the download log into per-batch partial counts under ``folder`` and merge them.
 
     Each batch overwrites only its own ``batch=<id>`` folder, so a replayed
@@ -38,8 +39,6 @@ def downloads_stream_counts(spark: SparkSession, root: str, folder: str,
     run_available(stream_table(spark, root, "file_downloads", files_per_trigger),
                   f"{folder}/_checkpoint", handle)
     schema = "project STRING, day DATE, version STRING, downloads BIGINT, batch INT"
-    try:
-        partials = spark.read.schema(schema).parquet(partial_dir)
-    except Exception:
-        partials = spark.createDataFrame([], schema)
-    return merge_counts(partials)
+    if not exists(spark, partial_dir):  # nothing has arrived yet
+        return merge_counts(spark.createDataFrame([], schema))
+    return merge_counts(spark.read.schema(schema).parquet(partial_dir))

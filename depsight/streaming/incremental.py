@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from depsight.operators import lag
+from depsight.session import exists
 from depsight.streaming.sources import run_available, stream_folder
 
 
@@ -40,11 +41,10 @@ def lag_metrics_incremental(spark: SparkSession, landing: str, folder: str, cata
 
     run_available(stream_folder(spark, landing, schema, files_per_trigger), f"{folder}/_checkpoint", handle)
     cols = ["package_name", "snapshot_start", "snapshot_end", "avg_ttu", "avg_ttr"]
-    try:
-        touched = spark.read.parquet(f"{folder}/touched")
-    except Exception:
+    if not exists(spark, f"{folder}/touched"):  # nothing has arrived yet
         return spark.createDataFrame([], "package_name STRING, snapshot_start TIMESTAMP_NTZ, "
                                          "snapshot_end TIMESTAMP_NTZ, avg_ttu DOUBLE, avg_ttr DOUBLE")
+    touched = spark.read.parquet(f"{folder}/touched")
     last = touched.groupBy("package_name").agg(F.max("batch").alias("batch"))
     rows = spark.read.parquet(out_dir)
     return rows.join(last, ["package_name", "batch"]).select(*cols)

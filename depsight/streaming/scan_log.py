@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from depsight.operators import scorecard
-from depsight.sources.jsonlog import concatenated_entries
+from depsight.session import exists
+from depsight.sources.jsonlog import entries_of, malformed_segments, split_lines
 from depsight.streaming.sources import run_available, stream_table
 
 ORDER = ["t", "source_file", "line_no", "pos"]
@@ -25,29 +26,26 @@ def best_per_repo(cands: DataFrame) -> DataFrame:
 
 
 def scan_log_stream_latest(spark: SparkSession, root: str, folder: str,
-                           files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                           files_per_trigger: int = 200) -> tuple[DataFrame, DataFrame]:
     """(latest scan per repo with checks, malformed segments per file) from the streamed log."""
     best_dir, bad_dir = f"{folder}/best", f"{folder}/malformed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = concatenated_entries(batch).cache()
+        lines = split_lines(batch).cache()
         try:
-            entries = scorecard.scan_entries_from(parsed)
+            entries = scorecard.scan_entries_from(entries_of(lines))
             best_per_repo(_candidates(entries)).write.mode("overwrite").parquet(
                 f"{best_dir}/batch={batch_id}")
-            lines = parsed.select("source_file", "line_no", "line_malformed").distinct()
-            (lines.groupBy("source_file").agg(F.sum("line_malformed").cast("bigint").alias("malformed"))
-             .write.mode("overwrite").parquet(f"{bad_dir}/batch={batch_id}"))
+            malformed_segments(lines).write.mode("overwrite").parquet(f"{bad_dir}/batch={batch_id}")
         finally:
-            parsed.unpersist()
+            lines.unpersist()
 
     run_available(stream_table(spark, root, "scan_log", files_per_trigger), f"{folder}/_checkpoint", handle)
-    try:
-        merged = best_per_repo(spark.read.parquet(best_dir).drop("batch"))
-    except Exception:
+    if not exists(spark, best_dir):  # nothing has arrived yet
         return (spark.createDataFrame([], "repo STRING, scanned_at TIMESTAMP_NTZ, scorecard_date DATE, "
                                           "aggregate_score DOUBLE, vulnerabilities_detected BIGINT"),
                 spark.createDataFrame([], "source_file STRING, malformed BIGINT"))
+    merged = best_per_repo(spark.read.parquet(best_dir).drop("batch"))
     kept = merged.filter(F.col("scorecard").isNotNull()
                          & (F.coalesce(F.size("scorecard.checks"), F.lit(0)) > 0))
     latest = kept.select("repo", "scanned_at",

@@ -51,7 +51,7 @@ def _words(path: str) -> WordCache:
 
     tokenizer = Tokenizer.from_file(path)
     return WordCache(lambda words: (np.array(found.ids, "<u4").tobytes()
-                                    for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+                                    for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)), 700_000)
 
 
 def encode(text: str | None, words: WordCache) -> bytes:

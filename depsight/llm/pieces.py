@@ -18,6 +18,11 @@ from depsight.llm.common import WordCache
 #: No piece holds a space behind its first letters, so these stretches are segmented apart.
 STRETCH = re.compile("▁*[^▁]+|▁+")
 
+#: Rows handed back to Spark at once: their ids take several times the memory of the texts.
+OUTPUT_ROWS = 500
+ENCODED = ("doc_id string, ids array<int>, score double, others array<struct<score: double, "
+           "changes: array<struct<at: int, length: int, ids: array<int>>>>>")
+
 
 def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -62,13 +67,53 @@ class PieceLattice:
                     edges[at].append((start, (i,), score))
                     if here + score > best[at]:
                         best[at] = here + score
-            if not edges[start + 1] or edges[start + 1][-1][0] != start:  # this character has no piece of its own
-                spelled = tuple(self.byte[b] for b in text[start].encode("utf-8", "replace"))
+            if "" not in self.trie.get(text[start], ()):  # this character has no piece of its own
+                spelled = self.spell(text[start])
                 score = self.byte_cost * len(spelled)
                 edges[start + 1].append((start, spelled, score))
                 best[start + 1] = max(best[start + 1], here + score)
         return best, edges
 
+    def two_best(self, text: str) -> tuple[tuple[int, ...], float, float]:
+        """The best segmentation's ids and score, and what the second best loses, without listing the edges."""
+        size, trie = len(text), self.trie
+        best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
+        best[0], back = 0.0, [None] * (size + 1)
+        for start in range(size):
+            here, next_best, node, alone = best[start], second[start], trie, True
+            for at in range(start, size):
+                node = node.get(text[at])
+                if node is None:
+                    break
+                piece = node.get("")
+                if piece:
+                    alone = alone and at > start
+                    score = here + piece[1]
+                    if score > best[at + 1]:
+                        second[at + 1] = max(best[at + 1], next_best + piece[1])
+                        best[at + 1], back[at + 1] = score, (start, piece[0])
+                    elif score > second[at + 1]:
+                        second[at + 1] = score
+            if alone:  # spelled in byte pieces
+                spelled = self.spell(text[start])
+                score = here + self.byte_cost * len(spelled)
+                if score > best[start + 1]:
+                    second[start + 1] = max(best[start + 1], next_best + score - here)
+                    best[start + 1], back[start + 1] = score, (start, spelled)
+                else:
+                    second[start + 1] = max(second[start + 1], score)
+        ids, at = [], size
+        while at:
+            at, piece = back[at]
+            if isinstance(piece, int):
+                ids.append(piece)
+            else:
+                ids.extend(reversed(piece))
+        return tuple(reversed(ids)), best[size], best[size] - second[size]
+
+    def spell(self, letter: str) -> tuple[int, ...]:
+        return tuple(self.byte[b] for b in letter.encode("utf-8", "replace"))
+
     def n_best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids), by A* from the end: forward scores are exact for what is left."""
         best, edges = self.forward(text)
@@ -93,11 +138,10 @@ def _stretches(path: str) -> tuple[PieceLattice, WordCache]:
     """The lattice, and (ids, score, loss of the second best) of a stretch; one cache in each Python worker."""
     lattice = PieceLattice(path)
 
-    def two_best(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
-        for found in (lattice.n_best(s, 2) for s in stretches):
-            loss = found[0][0] - found[1][0] if len(found) > 1 else math.inf
-            yield np.array(found[0][1], dtype=np.int32).tobytes(), found[0][0], loss
-    return lattice, WordCache(two_best, 250_000)
+    def work(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
+        for ids, score, loss in map(lattice.two_best, stretches):
+            yield np.array(ids, dtype=np.int32).tobytes(), score, loss
+    return lattice, WordCache(work, 200_000)
 
 
 def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tuple[float, list[tuple[int, int]]]]:
@@ -111,35 +155,27 @@ def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tu
     return ways
 
 
-def encode(text: Column, path: str, n: int = 4) -> Column:
-    """The ``n`` best segmentations of a whole text into pieces.
+def encode(text: str | None, path: str, n: int = 4) -> tuple[np.ndarray, float, list]:
+    """(ids, score, others) of a whole text: its best segmentation and how the next ones differ from it."""
+    if not text:
+        return np.empty(0, dtype=np.int32), 0.0, []
+    lattice, words = _stretches(path)
+    stretches = STRETCH.findall("▁" + text.replace(" ", "▁"))
+    ids, scores, losses = zip(*words.all(stretches))
+    best, score = np.frombuffer(b"".join(ids), dtype=np.int32), math.fsum(scores)
+    ways = _combine(stretches, np.array(losses), n, lambda s: _options(path, s, n)) if n > 1 else []
+    others = []
+    if len(ways) > 1:
+        sizes = np.array([len(i) for i in ids]) // 4
+        starts = np.cumsum(sizes) - sizes
+        others = [(score - loss, [(int(starts[at]), int(sizes[at]), list(_options(path, stretches[at], n)[k][1]))
+                                  for at, k in picks]) for loss, picks in ways[1:]]
+    return best, score, others
 
-    ``ids`` and ``score`` are the best one's. ``others`` lists the next ones by
-    falling score with their changes to it: the ``length`` ids from ``at`` on
-    give way to ``ids``. A null text is an empty one: no ids, score 0, no others.
-    """
-    @F.pandas_udf("struct<ids: array<int>, score: double, others: array<struct<score: double, "
-                  "changes: array<struct<at: int, length: int, ids: array<int>>>>>>")
-    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice, words = _stretches(path)
-        options = lru_cache(20_000)(lambda stretch: lattice.n_best(stretch, n))
-
-        def one(value: str | None):
-            if not value:
-                return np.empty(0, dtype=np.int32), 0.0, []
-            stretches = STRETCH.findall("▁" + value.replace(" ", "▁"))
-            parts = words.all(stretches)
-            ids = np.frombuffer(b"".join([p[0] for p in parts]), dtype=np.int32)
-            score = math.fsum(p[1] for p in parts)
-            ways = _combine(stretches, np.array([p[2] for p in parts]), n, options) if n > 1 else []
-            starts = np.concatenate(([0], np.cumsum([len(p[0]) // 4 for p in parts]))) if len(ways) > 1 else None
-            others = [(score - loss, [(int(starts[at]), len(parts[at][0]) // 4, list(options(stretches[at])[k][1]))
-                                      for at, k in picks]) for loss, picks in ways[1:]]
-            return ids, score, others
 
-        for batch in batches:
-            yield pd.DataFrame([one(t) for t in batch], columns=["ids", "score", "others"])
-    return segment(text)
+@lru_cache(20_000)
+def _options(path: str, stretch: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+    return _stretches(path)[0].n_best(stretch, n)
 
 
 def decode(ids: Column, path: str) -> Column:
@@ -155,6 +191,20 @@ def decode(ids: Column, path: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, path: str, n: int = 4) -> DataFrame:
-    """(doc_id, n_pieces, score, ids, others) of every document, null ids and repeated rows included."""
-    found = docs.select("doc_id", encode(F.col("text"), path, n).alias("e"))
-    return found.select("doc_id", F.size("e.ids").alias("n_pieces"), "e.score", "e.ids", "e.others")
+    """(doc_id, n_pieces, score, ids, others): the ``n`` best segmentations of every whole text into pieces.
+
+    ``ids`` and ``score`` are the best one's. ``others`` lists the next ones by
+    falling score with their changes to it: the ``length`` ids from ``at`` on
+    give way to ``ids``. A null text is an empty one: no ids, score 0, no
+    others. Null ids and repeated rows are encoded like any other.
+    """
+    def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), OUTPUT_ROWS):
+                rows = batch.iloc[at:at + OUTPUT_ROWS]
+                found = pd.DataFrame([encode(t, path, n) for t in rows["text"]], columns=["ids", "score", "others"])
+                yield found.assign(doc_id=rows["doc_id"].to_numpy())
+
+    ids = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(segment, ENCODED)
+    return ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.size("ids").alias("n_pieces"),
+                      "score", "ids", "others")

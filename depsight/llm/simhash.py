@@ -89,7 +89,8 @@ def near_links(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> DataF
     table = prints.select(F.col("fp").alias("b"), F.explode(F.array(*keys)).alias("k")).select("b", "k.s", "k.v")
     near = ((F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
             & (~F.col("same") | (F.col("a") < F.col("b"))))
-    p, t = probes.alias("p"), table.alias("t")
+    # both sides are far larger than the size estimated before the explode, so neither may be broadcast
+    p, t = probes.alias("p").hint("merge"), table.alias("t")
     return (p.join(t, (F.col("p.s") == F.col("t.s")) & (F.col("p.v") == F.col("t.v")) & near)
             .select("a", "b"))
 

@@ -246,21 +246,25 @@ def test_n_best_segmentations_match_all_segmentations():
         found, want = lattice.n_best(text, 6), every(text)[:6]
         assert [s for s, _ in found] == pytest.approx([s for s, _ in want])
         assert len({ids for _, ids in found}) == len(found)
+        ids, score, loss = lattice.two_best(text)
+        assert ids == found[0][1] and score == pytest.approx(found[0][0])
+        assert loss == (pytest.approx(found[0][0] - found[1][0]) if len(found) > 1 else float("inf"))
 
 
 def test_pieces_decode_to_the_text(odd):
     path = pieces.model_path()
-    rows = odd.select("doc_id", "text", pieces.encode(F.col("text"), path, 4).alias("e")).withColumn("back", pieces.decode(F.col("e.ids"), path)).collect()
+    rows = pieces.encode_documents(odd, path, 4).withColumn("back", pieces.decode(F.col("ids"), path)).collect()
     lattice = pieces.PieceLattice(path)
+    texts = sorted(((i or 0, t or "") for i, t in ODD), key=lambda r: r)
+    assert sorted((r.doc_id or 0, r.back) for r in rows) == texts
     for r in rows:
-        assert r.back == (r.text or "")
-        scores = [r.e.score] + [o.score for o in r.e.others]
+        scores = [r.score] + [o.score for o in r.others]
         assert scores == sorted(scores, reverse=True)
-        for other in r.e.others:
-            ids = list(r.e.ids)
+        for other in r.others:
+            ids = list(r.ids)
             for change in sorted(other.changes, key=lambda c: -c["at"]):
                 ids[change["at"]:change["at"] + change["length"]] = change["ids"]
-            assert lattice.model.decode(ids) == r.text
+            assert lattice.model.decode(ids) == r.back
 
 
 def test_edited_counts_equal_a_full_count(spark, odd):

@@ -141,7 +141,7 @@ def _stretches(path: str) -> tuple[PieceLattice, WordCache]:
     def work(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
         for ids, score, loss in map(lattice.two_best, stretches):
             yield np.array(ids, dtype=np.int32).tobytes(), score, loss
-    return lattice, WordCache(work, 200_000)
+    return lattice, WordCache(work, 450_000)
 
 
 def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tuple[float, list[tuple[int, int]]]]:

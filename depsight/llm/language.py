@@ -46,21 +46,25 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a @ b.T) / np.sqrt(np.outer(np.maximum(a.sum(axis=1), 1), np.maximum(b.sum(axis=1), 1)))
 
 
-def fit(bits: np.ndarray, langs: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+def fit(packed: np.ndarray, langs: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(languages, landmark presence, weights) of one-versus-rest kernel ridge regressions.
 
-    ``bits`` holds a presence row for each language name in ``langs``. The
-    landmarks are spread evenly over the languages.
+    ``packed`` holds the presence bits of a text for each language name in
+    ``langs``; they are unpacked block by block. The landmarks are spread
+    evenly over the languages.
     """
+    def rows(part: np.ndarray) -> np.ndarray:
+        return np.unpackbits(part, axis=1).astype(np.float32)
+
     names = sorted(set(langs))
     turn = pd.Series(langs).groupby(langs).cumcount().to_numpy()
-    marks = bits[np.argsort(turn, kind="stable")[:LANDMARKS]]
+    marks = rows(packed[np.argsort(turn, kind="stable")[:LANDMARKS]])
     values, vectors = np.linalg.eigh(_kernel(marks, marks).astype(np.float64))
     keep = values > 1e-6
     root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = _kernel(bits, marks) @ root
+    mapped = np.concatenate([_kernel(rows(packed[i:i + 256]), marks) for i in range(0, len(packed), 256)]) @ root
     wanted = np.where(langs[:, None] == np.array(names)[None, :], 1.0, -1.0)
-    weights = np.linalg.solve(mapped.T @ mapped + RIDGE * len(bits) * np.eye(mapped.shape[1]), mapped.T @ wanted)
+    weights = np.linalg.solve(mapped.T @ mapped + RIDGE * len(packed) * np.eye(mapped.shape[1]), mapped.T @ wanted)
     return names, marks, root @ weights
 
 
@@ -115,6 +119,6 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     rows = picked.dropna(subset=["bits"]).orderBy("at", "lang", "bits").toPandas()
     if rows.empty:
         return text.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    bits = np.unpackbits(np.frombuffer(b"".join(map(bytes, rows["bits"])), np.uint8).reshape(len(rows), -1), axis=1)
-    predict = _scorer(*fit(bits.astype(np.float32), rows["lang"].to_numpy(dtype=object).astype(str)))
+    packed = np.frombuffer(b"".join(map(bytes, rows["bits"])), np.uint8).reshape(len(rows), -1)
+    predict = _scorer(*fit(packed, rows["lang"].to_numpy(dtype=object).astype(str)))
     return text.select("doc_id", predict("text").alias("p")).select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score")

@@ -57,16 +57,18 @@ class WordCache(dict):
         super().__init__()
         self.work, self.limit, self.older = work, limit, {}
 
+    def learn(self, words: set[str]) -> None:
+        """Hold the results of all ``words``, at least until the next call."""
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+        missing = [w for w in words if w not in self]
+        self.update((w, self.older[w]) for w in missing if w in self.older)
+        new = [w for w in missing if w not in self]
+        if new:
+            self.update(zip(new, self.work(new)))
+
     def all(self, words: list[str]) -> list:
         """The results of all ``words`` in order."""
-        try:
-            return [self[w] for w in words]
-        except KeyError:
-            if len(self) > self.limit:
-                self.older = dict(self)
-                self.clear()
-            missing = [w for w in set(words) if w not in self]
-            self.update((w, self.older[w]) for w in missing if w in self.older)
-            new = [w for w in missing if w not in self.older]
-            self.update(zip(new, self.work(new)))
-            return [self[w] for w in words]
+        self.learn(set(words))
+        return list(map(self.__getitem__, words))

@@ -45,29 +45,28 @@ class PieceLattice:
         plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i)
                                                 or self.model.is_byte(i) or self.model.is_unused(i))]
         total = math.log(sum(1 / (k + 2.7) for k in range(len(plain))))
-        self.trie: dict = {}
+        self.trie: dict = {}  # letter -> [letters that follow, piece that ends here or None, its score]
         for rank, i in enumerate(sorted(plain, key=lambda i: (-scores[i], i))):
-            node = self.trie
+            node = [self.trie]
             for letter in self.model.id_to_piece(i):
-                node = node.setdefault(letter, {})
-            node[""] = (i, -math.log(rank + 2.7) - total)
+                node = node[0].setdefault(letter, [{}, None, 0.0])
+            node[1:] = i, -math.log(rank + 2.7) - total
+        self.letters = {letter for letter, (_, i, _) in self.trie.items() if i is not None}
         self.byte = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_cost = -math.log(len(plain) + 2.7) - total - 1.0
 
     def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, tuple[int, ...], float]]]]:
         """Viterbi scores of every position, and the edges (start, ids, score) that end there."""
         best, edges = [0.0] + [-math.inf] * len(text), [[] for _ in range(len(text) + 1)]
-        for start, here in enumerate(best[:-1]):
-            here, node, at = best[start], self.trie, start
-            while node is not None and at < len(text):
-                node = node.get(text[at])
+        for start in range(len(text)):
+            here, follow, at = best[start], self.trie, start
+            while at < len(text) and text[at] in follow:
+                follow, i, score = follow[text[at]]
                 at += 1
-                if node and "" in node:
-                    i, score = node[""]
+                if i is not None:
                     edges[at].append((start, (i,), score))
-                    if here + score > best[at]:
-                        best[at] = here + score
-            if "" not in self.trie.get(text[start], ()):  # this character has no piece of its own
+                    best[at] = max(best[at], here + score)
+            if text[start] not in self.letters:  # this character has no piece of its own
                 spelled = self.spell(text[start])
                 score = self.byte_cost * len(spelled)
                 edges[start + 1].append((start, spelled, score))
@@ -80,21 +79,19 @@ class PieceLattice:
         best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
         best[0], back = 0.0, [None] * (size + 1)
         for start in range(size):
-            here, next_best, node, alone = best[start], second[start], trie, True
-            for at in range(start, size):
-                node = node.get(text[at])
-                if node is None:
-                    break
-                piece = node.get("")
-                if piece:
-                    alone = alone and at > start
-                    score = here + piece[1]
-                    if score > best[at + 1]:
-                        second[at + 1] = max(best[at + 1], next_best + piece[1])
-                        best[at + 1], back[at + 1] = score, (start, piece[0])
-                    elif score > second[at + 1]:
-                        second[at + 1] = score
-            if alone:  # spelled in byte pieces
+            here, next_best, follow, at = best[start], second[start], trie, start
+            while at < size and text[at] in follow:
+                follow, piece, gain = follow[text[at]]
+                at += 1
+                if piece is not None:
+                    score = here + gain
+                    if score > best[at]:
+                        other = next_best + gain
+                        second[at] = other if other > best[at] else best[at]
+                        best[at], back[at] = score, (start, piece)
+                    elif score > second[at]:
+                        second[at] = score
+            if text[start] not in self.letters:  # spelled in byte pieces
                 spelled = self.spell(text[start])
                 score = here + self.byte_cost * len(spelled)
                 if score > best[start + 1]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,10 @@ from depsight.llm.common import WordCache
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1 << 16
+#: Texts whose words are looked up together.
+TEXTS = 100
+#: Marks that never join the letter or digit before them in a token.
+ENDINGS = ".,;:!?%$&#*"
 BLOCK = ("part int, block int, width int, n_ids long, doc_ids array<long>, lengths array<long>, packed binary")
 
 
@@ -50,13 +55,36 @@ def _words(path: str) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordCache(lambda words: (np.array(found.ids, "<u4").tobytes()
-                                    for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
-
-
-def encode(text: str | None, words: WordCache) -> bytes:
-    """Ids of a whole text. White space always separates tokens, so a text is the sum of its words."""
-    return b"".join(words.all(text.replace("\n", " ").replace("\t", " ").split(" "))) if text else b""
+    model = tokenizer.model
+
+    def work(new: list[str]) -> Iterator[bytes]:
+        """A word with marks at its end is the sum of both, so its stem is only encoded once.
+
+        The tokenizer only lower-cases a word of ASCII letters, so its model takes such a word directly.
+        """
+        stems = [w.rstrip(ENDINGS) for w in new]
+        stems = [s if s[-1:].lower().isalnum() else w for s, w in zip(stems, new)]
+        ends = [w[len(s):] for s, w in zip(stems, new)]
+        others = []
+        for part in {*stems, *ends}:
+            if part in words:
+                continue
+            if part.isascii() and part.isalpha():
+                words[part] = array("I", [t.id for t in model.tokenize(part.lower())]).tobytes()
+            else:
+                others.append(part)
+        found = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        words.update((p, array("I", f.ids).tobytes()) for p, f in zip(others, found))
+        return (words[s] + words[e] for s, e in zip(stems, ends))
+    words = WordCache(work)
+    return words
+
+
+def encode(texts: list[str | None], words: WordCache) -> list[bytes]:
+    """Ids of whole texts. White space always separates tokens, so a text is the sum of its words."""
+    split = [t.replace("\n", " ").replace("\t", " ").split(" ") if t else [] for t in texts]
+    words.learn(set().union(*split))
+    return [b"".join(map(words.__getitem__, found)) for found in split]
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1) -> str:
@@ -80,16 +108,17 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1
             ids = np.frombuffer(b"".join(parts), "<u4")
             return pd.DataFrame({"part": [part], "block": [number], "width": [width], "n_ids": [len(ids)],
                                  "doc_ids": [doc_ids], "lengths": [lengths], "packed": [pack(ids, width)]})
-        for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
-                ids = encode(text, words) + end
-                doc_ids.append(None if doc is None else int(doc))
-                lengths.append(len(ids) // 4)
-                parts.append(ids)
-                held += len(ids) // 4
-                if held >= BLOCK_IDS:
-                    yield close()
-                    number, held, doc_ids, lengths, parts = number + 1, 0, [], [], []
+        encoded = ((doc, ids) for batch in batches for at in range(0, len(batch), TEXTS)
+                   for doc, ids in zip(batch["doc"][at:at + TEXTS], encode(batch["text"][at:at + TEXTS].tolist(), words)))
+        for doc, ids in encoded:
+            ids += end
+            doc_ids.append(None if doc is None else int(doc))
+            lengths.append(len(ids) // 4)
+            parts.append(ids)
+            held += len(ids) // 4
+            if held >= BLOCK_IDS:
+                yield close()
+                number, held, doc_ids, lengths, parts = number + 1, 0, [], [], []
         if doc_ids:
             yield close()
 

@@ -233,6 +233,16 @@ def test_token_ids_read_back_as_the_tokenizer_gives_them(spark, odd, tmp_path):
     assert packed_ids.ids_between(blocks, want[1][0][0], want[1][0][1])[-1] == 1
 
 
+def test_words_with_marks_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = packed_ids.tokenizer_path()
+    texts = ["End. end, END!", "bİ. bİ$ İ", "e\u0301. =\u0338 '. it's. x_.", "3.5 .. a.b", "<|endoftext|>. |>.", "", None]  # made up
+    found = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ids = [np.frombuffer(e, "<u4").tolist() for e in packed_ids.encode(texts, packed_ids._words(path))]
+    assert ids == [f.ids for f in found]
+
+
 def test_n_best_segmentations_match_all_segmentations():
     lattice = pieces.PieceLattice(pieces.model_path())
 

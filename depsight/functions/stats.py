@@ -1,14 +1,17 @@
 """Distribution tails and quantiles for test statistics, evaluated on result rows.
 
 These run on the driver over a handful of fitted coefficients, never over
-data rows. Student-t tails use the regularised incomplete beta function
-(continued-fraction evaluation); normal tails use ``math.erfc``.
+data rows. Student-t tails integrate the density; normal tails use ``math.erfc``.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+
+NODES, NODE_WEIGHTS = np.polynomial.legendre.leggauss(40)
+
 
 def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
@@ -26,51 +29,38 @@ def normal_quantile(p: float) -> float:
     return (lo + hi) / 2
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+def _integral(f, edges: list[float]) -> float:
+    """Gauss-Legendre quadrature of a smooth vectorised function over neighbouring panels."""
+    total = 0.0
+    for low, high in zip(edges, edges[1:]):
+        half = (high - low) / 2
+        total += half * float(NODE_WEIGHTS @ f(low + half * (NODES + 1)))
+    return total
 
 
 def student_t_two_sided(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
+
+    Up to |t| = 2 the density is integrated from 0 to |t|. Beyond that the tail
+    is, with u^2 + df = (t^2 + df) exp(2y / df), an integral of exp(-y) times
+    a slowly changing factor, so that tiny probabilities keep their precision.
+    """
     if df <= 0 or t != t:
         return float("nan")
-    x = df / (df + t * t)
-    return incomplete_beta(df / 2.0, 0.5, x)
+    half = df / 2
+    if half < 1000:
+        gammas = math.lgamma(half + 0.5) - math.lgamma(half)
+    else:  # two nearly equal large numbers: their difference as a series
+        gammas = math.log(half) / 2 - 1 / (8 * half) + 1 / (192 * half ** 3)
+    t, log_top = abs(t), gammas - math.log(df * math.pi) / 2
+    if t <= 2:
+        inside = _integral(lambda u: np.exp(log_top - (df + 1) / 2 * np.log1p(u * u / df)), [0.0, t])
+        return 1.0 - 2.0 * inside
+    if math.isinf(t):
+        return 0.0
+    spread = t * t / df
+    tail = _integral(lambda y: np.exp(-y) / np.sqrt(spread - np.expm1(-2 * y / df)), [0.0, 1.0, 4.0, 12.0, 40.0])
+    return 2.0 * math.exp(log_top + (1 - df) / 2 * math.log1p(spread)) * tail / math.sqrt(df)
 
 
 def student_t_quantile(p: float, df: float) -> float:

@@ -276,13 +276,18 @@ def effects_table(stats: DataFrame, min_rows: int = 0) -> DataFrame:
 
 
 def hz_parameters(n: int, p: int) -> tuple[float, float, float]:
-    """Henze-Zirkler smoothing b and the log-normal mean and variance of the statistic."""
-    b = (((2 * p + 1) * n / 4.0) ** (1.0 / (p + 4))) / math.sqrt(2.0)
-    b2 = b * b
-    a = 1 + 2 * b2
-    wb = (1 + b2) * (1 + 3 * b2)
-    mu = 1 - a ** (-p / 2) * (1 + p * b2 / a + p * (p + 2) * b2 * b2 / (2 * a * a))
-    si2 = (2 * (1 + 4 * b2) ** (-p / 2)
-           + 2 * a ** (-p) * (1 + 2 * p * b2 * b2 / (a * a) + 3 * p * (p + 2) * b2 ** 4 / (4 * a ** 4))
-           - 4 * wb ** (-p / 2) * (1 + 3 * p * b2 * b2 / (2 * wb) + p * (p + 2) * b2 ** 4 / (2 * wb * wb)))
-    return b, mu, si2
+    """Henze-Zirkler smoothing b, and the mean and variance of the statistic for normal rows.
+
+    All three expectations have the form base^(-p/2) (1 + p x + p (p + 2) y).
+    """
+    def expectation(base: float, x: float, y: float) -> float:
+        return base ** (-p / 2) * (1 + p * x + p * (p + 2) * y)
+
+    smoothing = (n * (2 * p + 1) / 4) ** (1 / (p + 4)) / math.sqrt(2)
+    square = smoothing ** 2
+    single, joint = 1 + 2 * square, (1 + square) * (1 + 3 * square)
+    r, q = square / single, square ** 2 / joint
+    mean = 1 - expectation(single, r, r ** 2 / 2)
+    variance = (2 * expectation(1 + 4 * square, 0, 0) + 2 * expectation(single ** 2, 2 * r ** 2, 3 * r ** 4 / 4)
+                - 4 * expectation(joint, 3 * q / 2, q ** 2 / 2))
+    return smoothing, mean, variance

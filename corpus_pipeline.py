@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from depsight.llm import decontaminate, exact_dedup, pieces, simhash, toxicity
-from depsight.llm.common import crc_bucket, stored, table
-from depsight.session import ship_package
+from depsight.llm.common import crc_bucket, prepare, stored, table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -16,13 +15,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    ship_package(spark)
+    prepare(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: 4-word shingles, up to 4 differing bits."""
-    ship_package(spark)
+    prepare(spark)
     return simhash.drop_near_duplicates(docs, words=4, max_bits=4)
 
 
@@ -33,7 +32,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document that is left, with its next best segmentations."""
-    ship_package(spark)
+    prepare(spark)
     return pieces.encode_documents(docs, pieces.model_path())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -60,6 +61,28 @@ def crc_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets
 
 
+_KEPT: dict[tuple[str, str], object] = {}
+
+
+def kept(name: str, path: str, build: Callable[[str], object]):
+    """What ``build`` makes of ``path``, held by a Python worker over its tasks.
+
+    Workers outlive a job, so they hold one such object at a time: another one,
+    or an operator that calls ``release``, takes its place.
+    """
+    if (name, path) not in _KEPT:
+        release()
+        _KEPT[name, path] = build(path)
+    return _KEPT[name, path]
+
+
+def release() -> None:
+    """Free the memory that an earlier job's tasks left in this Python worker."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+
+
 class WordCache(dict):
     """What ``work`` gives for each different word, worked out once while the word stays in use.
 

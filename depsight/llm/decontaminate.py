@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from depsight.llm.common import without
+from depsight.llm.common import release, without
 
 #: Characters of test items sent to every executor at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
@@ -54,6 +54,7 @@ def _passages(items: list[list[str]], n: int, max_items: int):
     """UDF: the stretches of a text that share a seed with an item, as (item, start, words)."""
     @F.pandas_udf("array<struct<item: int, start: int, words: string>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release()
         seeds = _seeds(items, n, max_items)
         known = {w: i for i, w in enumerate({w for g in seeds for w in g}, 1)}
         mix = np.array([0x9E3779B97F4A7C15 ** (i + 1) & (1 << 64) - 1 for i in range(n)], dtype=np.uint64)

@@ -6,14 +6,13 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from depsight.llm.common import WordCache
+from depsight.llm.common import WordCache, kept
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1 << 16
@@ -48,9 +47,8 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
 
 
-@lru_cache(maxsize=2)
 def _words(path: str) -> WordCache:
-    """Ids of a word as little-endian 32-bit integers; one cache in each Python worker."""
+    """Ids of a word as little-endian 32-bit integers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -101,7 +99,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part, number = _words(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, number = kept("ids", tokenizer, _words), TaskContext.get().partitionId(), 0
         held, doc_ids, lengths, parts = 0, [], [], []
 
         def close() -> pd.DataFrame:

@@ -6,14 +6,14 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import WordCache
+from depsight.llm.common import WordCache, kept
 
 #: No piece holds a space behind its first letters, so these stretches are segmented apart.
 STRETCH = re.compile("▁*[^▁]+|▁+")
@@ -130,15 +130,14 @@ class PieceLattice:
         return found
 
 
-@lru_cache(maxsize=2)
-def _stretches(path: str) -> tuple[PieceLattice, WordCache]:
-    """The lattice, and (ids, score, loss of the second best) of a stretch; one cache in each Python worker."""
+def _segmenter(path: str) -> tuple[WordCache, Callable]:
+    """(ids, score, loss of the second best) of each stretch, and the ``n`` best segmentations of one."""
     lattice = PieceLattice(path)
 
     def work(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
         for ids, score, loss in map(lattice.two_best, stretches):
             yield np.array(ids, dtype=np.int32).tobytes(), score, loss
-    return lattice, WordCache(work, 200_000)
+    return WordCache(work, 200_000), lru_cache(20_000)(lattice.n_best)
 
 
 def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tuple[float, list[tuple[int, int]]]]:
@@ -156,25 +155,20 @@ def encode(text: str | None, path: str, n: int = 4) -> tuple[np.ndarray, float,
     """(ids, score, others) of a whole text: its best segmentation and how the next ones differ from it."""
     if not text:
         return np.empty(0, dtype=np.int32), 0.0, []
-    lattice, words = _stretches(path)
+    words, options = kept("pieces", path, _segmenter)
     stretches = STRETCH.findall("▁" + text.replace(" ", "▁"))
     ids, scores, losses = zip(*words.all(stretches))
     best, score = np.frombuffer(b"".join(ids), dtype=np.int32), math.fsum(scores)
-    ways = _combine(stretches, np.array(losses), n, lambda s: _options(path, s, n)) if n > 1 else []
+    ways = _combine(stretches, np.array(losses), n, lambda s: options(s, n)) if n > 1 else []
     others = []
     if len(ways) > 1:
         sizes = np.array([len(i) for i in ids]) // 4
         starts = np.cumsum(sizes) - sizes
-        others = [(score - loss, [(int(starts[at]), int(sizes[at]), list(_options(path, stretches[at], n)[k][1]))
+        others = [(score - loss, [(int(starts[at]), int(sizes[at]), list(options(stretches[at], n)[k][1]))
                                   for at, k in picks]) for loss, picks in ways[1:]]
     return best, score, others
 
 
-@lru_cache(20_000)
-def _options(path: str, stretch: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    return _stretches(path)[0].n_best(stretch, n)
-
-
 def decode(ids: Column, path: str) -> Column:
     """The text that a sequence of piece ids spells; null gives an empty text."""
     @F.pandas_udf("string")

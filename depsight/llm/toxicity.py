@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import stored, without
+from depsight.llm.common import release, stored, without
 
 #: Labelled rows of each class that the lexicon and the score are fitted on, about.
 TRAIN_ROWS = 8_000
@@ -111,6 +111,7 @@ def _features(terms: dict[str, float], stems: dict[str, float], known: frozenset
     """UDF: strongest hit, strongest window and sum of hits of a text."""
     @F.pandas_udf("struct<peak: double, window: double, total: double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         lexicon = LexiconAutomaton(terms, stems, known)
         token = re.compile(f"{TOKEN}|[{QUOTES}]")
         cache: dict[str, float] = {}

@@ -14,7 +14,9 @@ lost executor then re-reads the stored copy instead of re-cutting the ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from depsight.session import checkpoint_root
 
@@ -114,21 +116,59 @@ def neighbours(df: DataFrame, group_cols: list[str], order_col: str, kind_col: s
             .drop("_r", "_prev", "_next", "_carry_prev", "_carry_next"))
 
 
-def exact_quantiles(df: DataFrame, column: str, shares: list[float]) -> list[float | None]:
-    """Exact quantiles of a column, interpolated between neighbours; None without any value.
+def running(df: DataFrame, groups: list[str], order_cols: list[str], agg: Callable, value_col: str,
+            out_col: str) -> DataFrame:
+    """Add ``out_col``: ``agg`` (``F.sum`` or ``F.max``) of a group's values up to this row in the order given.
+
+    A popular group is spread over many ranges. What its earlier ranges come to
+    is broadcast: only the first group of a range can begin before it, so that
+    table has at most one row per range. Rows that tie in order share a range.
+    """
+    ranged = _ranged(df, [*groups, *order_cols], max(1, df.sparkSession.sparkContext.defaultParallelism))
+    upto = Window.partitionBy("_range", *groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_range", *groups).agg(agg(value_col).alias("_part"))
+    carry = parts.select(F.struct("_range", *groups).alias("_at"), agg("_part").over(earlier).alias("_carry")).filter(
+        "_carry IS NOT NULL")
+    local = ranged.withColumn(out_col, agg(value_col).over(upto)).withColumn("_here", F.struct("_range", *groups))
+    out = local.join(F.broadcast(carry), F.col("_here") == F.col("_at"), "left")
+    both = F.greatest(out_col, "_carry") if agg is F.max else F.col(out_col) + F.coalesce("_carry", F.lit(0))
+    return out.withColumn(out_col, both).drop("_range", "_here", "_at", "_carry")
+
+
+def group_quantiles(df: DataFrame, group: str, column: str, shares: list[float]) -> DataFrame:
+    """(group, n, q): exact quantiles of each group's values, interpolated between neighbours.
 
     Values are counted first and their counts summed up in order over range
-    partitions, so no task ever holds all values.
+    partitions, so no task ever holds all values of a group. Nulls and NaN are
+    left out; a group without any value has no row.
     """
-    v = F.col(column).cast("double")
-    counts = df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("v").agg(
-        F.count(F.lit(1)).alias("n"))
-    upto = running_total(counts, "v", "n", "upto")
-    total = upto.agg(F.max("upto")).first()[0]
-    if not total:
-        return [None] * len(shares)
-    places = [(total - 1) * s for s in shares]
-    ranks = sorted({r for p in places for r in (int(p), min(int(p) + 1, total - 1))})
-    found = upto.agg(*[F.min(F.when(F.col("upto") > r, F.col("v"))) for r in ranks]).first()
-    at = dict(zip(ranks, found))
-    return [at[int(p)] + (p - int(p)) * (at[min(int(p) + 1, total - 1)] - at[int(p)]) for p in places]
+    rows = df.select(F.struct(F.col(group).alias("g")).alias("_g"), F.col(column).cast("double").alias("_v"))
+    counts = rows.filter(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = running(counts, ["_g"], ["_v"], F.sum, "_c", "_upto")
+    placed = upto.join(upto.groupBy("_g").agg(F.max("_upto").alias("n")), "_g")
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_upto") - F.col("_c")) & (rank < F.col("_upto"))
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(s)) * (F.col("n") - 1)).alias("p"))
+                       for i, s in enumerate(shares)])
+    hits = placed.withColumn("_p", F.explode(F.filter(places, lambda x: holds(F.floor(x["p"])) | holds(F.ceil(x["p"])))))
+    at, low, high = F.col("_p.p"), F.floor("_p.p"), F.ceil("_p.p")
+    found = hits.groupBy("_g", "n", F.col("_p.i").alias("i")).agg(
+        F.max(F.when(holds(low), F.col("_v"))).alias("a"), F.max(F.when(holds(high), F.col("_v"))).alias("b"),
+        F.max(at - low).alias("f"))
+    value = F.struct("i", (F.col("a") + F.col("f") * (F.col("b") - F.col("a"))).alias("v"))
+    return found.groupBy("_g", "n").agg(F.sort_array(F.collect_list(value)).alias("q")).select(
+        F.col("_g.g").alias(group), "n", F.col("q.v").alias("q"))
+
+
+def column_quantiles(df: DataFrame, columns: list[str], shares: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of every column from one plan; None where a column has no value."""
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns])
+    found = group_quantiles(df.select(F.explode(cells).alias("x")).select("x.*"), "name", "v", shares).collect()
+    return dict.fromkeys(columns, [None] * len(shares)) | {r["name"]: r["q"] for r in found}
+
+
+def exact_quantiles(df: DataFrame, column: str, shares: list[float]) -> list[float | None]:
+    """Exact quantiles of one column; None without any value."""
+    return column_quantiles(df, [column], shares)[column]

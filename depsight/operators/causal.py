@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from depsight.functions import glm
-from depsight.functions.ordering import exact_quantiles, group_row_index, neighbours
+from depsight.functions.ordering import column_quantiles, exact_quantiles, group_row_index, neighbours
 from depsight.operators.models import uniform
 
 KEY = ["package_name", "github_repo"]
@@ -253,13 +253,10 @@ def bootstrap_effect(long: DataFrame, cell_cols: list[str], replicates: int = 20
 
 def tercile_rows(matched: DataFrame, controls: list[str], outcomes: list[str] = OUTCOMES) -> DataFrame:
     """Long rows labelled Low, Mid or High per control by its 1/3 and 2/3 quantiles (closed right)."""
-    cuts = matched.agg(*[F.percentile(F.col(c).cast("double"), [1 / 3, 2 / 3]).alias(c) for c in controls])
+    cuts = column_quantiles(matched, controls, [1 / 3, 2 / 3])
     cells = F.array(*[F.struct(F.lit(c).alias("control"), F.col(c).cast("double").alias("cv"),
-                               F.col(f"_q_{c}").alias("q")) for c in controls])
-    joined = matched.withColumn("_k", F.lit(1)).join(
-        F.broadcast(cuts.select(*[F.col(c).alias(f"_q_{c}") for c in controls]).withColumn("_k", F.lit(1))),
-        "_k")
-    long = joined.withColumn("_c", F.explode(cells)).select("*", "_c.control", "_c.cv", "_c.q")
+                               F.array(*[F.lit(q).cast("double") for q in cuts[c]]).alias("q")) for c in controls])
+    long = matched.withColumn("_c", F.explode(cells)).select("*", "_c.control", "_c.cv", "_c.q")
     tercile = (F.when(F.col("cv") <= F.col("q")[0], "Low").when(F.col("cv") <= F.col("q")[1], "Mid")
                .when(F.col("cv").isNotNull(), "High"))
     long = long.withColumn("tercile", tercile).filter(F.col("tercile").isNotNull())

@@ -44,20 +44,16 @@ def edge_threshold_curve(weighted: DataFrame) -> DataFrame:
     """For every k from 1 to the largest weight: edges with weight >= k, as count and share.
 
     Weights are first reduced to a histogram (one row per distinct weight),
-    whose reverse running sum gives the curve; the threshold grid is generated
-    from the largest weight without leaving the cluster.
+    whose reverse running sum gives the curve; each weight answers for every
+    k above the next smaller one, so nothing is joined by range.
     """
     hist = weighted.groupBy("weight").agg(F.count(F.lit(1)).alias("edges"))
-    suffix = hist.withColumn(
-        "at_least", F.sum("edges").over(Window.orderBy(F.col("weight").desc())
-                                        .rowsBetween(Window.unboundedPreceding, 0)))
-    total = hist.agg(F.sum("edges").alias("total"), F.max("weight").alias("w_max"))
-    grid = total.select("total", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                      F.col("w_max").cast("bigint"))).alias("k"))
-    curve = (grid.join(suffix, suffix["weight"] >= grid["k"])
-             .groupBy("k", "total").agg(F.max("at_least").alias("rows_remaining")))
-    return curve.select("k", F.col("rows_remaining").cast("bigint"),
-                        (F.col("rows_remaining") / F.col("total")).alias("fraction_remaining"))
+    down = Window.orderBy(F.col("weight").desc())
+    steps = hist.select("weight", F.sum("edges").over(down).alias("at_least"), F.sum("edges").over(Window.partitionBy()).alias("total"),
+                        F.coalesce(F.lead("weight").over(down), F.lit(0)).alias("below"))
+    ks = F.sequence(F.col("below").cast("bigint") + 1, F.col("weight").cast("bigint"))
+    return steps.select(F.explode(ks).alias("k"), F.col("at_least").cast("bigint").alias("rows_remaining"),
+                        (F.col("at_least") / F.col("total")).alias("fraction_remaining"))
 
 
 def stable_edges(weighted: DataFrame, k: int = 16) -> DataFrame:

@@ -7,9 +7,10 @@ update lag is how long a newer dependency release went unused and the
 remediation lag how long a released fix for a known advisory went unused.
 
 Every "as of time t, the highest matching version" lookup is an as-of join:
-releases and queries are unioned, sorted by time inside each (package,
-specifier) partition and a running maximum carries the best version forward,
-which costs one sort instead of pairing each query with every release. The
+releases and queries are unioned, sorted by (package, specifier, time) over
+range partitions and a running maximum carries the best version forward,
+which costs one sort instead of pairing each query with every release, and
+no task holds all queries of a popular dependency. The
 "earliest higher release" lookup is precomputed once per release with a
 window over versions, turning the range condition into an equi-join.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from depsight.functions.ordering import running
 from depsight.functions.versions import matches_specifier, requirement, version_key
 
 RELEASES_SCHEMA = "releases MAP<STRING, ARRAY<STRUCT<upload_time: STRING>>>"
@@ -87,9 +89,7 @@ def _asof_best(releases: DataFrame, queries: DataFrame, keys: list[str]) -> Data
                           F.struct("vkey", "version", "released_at").alias("best"))
     qry = queries.select(*keys, "t", F.lit(1).alias("kind"),
                          F.lit(None).cast(rel.schema["best"].dataType).alias("best"))
-    w = (Window.partitionBy(*keys).orderBy("t", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = rel.unionByName(qry).withColumn("best", F.max("best").over(w))
+    both = running(rel.unionByName(qry), keys, ["t", "kind"], F.max, "best", "best")
     return both.filter((F.col("kind") == 1) & F.col("best").isNotNull()).select(*keys, "t", "best")
 
 

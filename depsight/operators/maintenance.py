@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from depsight.functions.ordering import column_quantiles, group_quantiles
+
 MAINTENANCE_COLUMNS = ["package_name", "github_repo", "snapshot_start", "avg_ttu", "avg_ttr",
                        "repo_age_years", "commit_staleness_days"]
 
@@ -56,7 +58,8 @@ def age_staleness_grid(rows: DataFrame, age_width: float = 2.0, stale_width: int
 
 def lag_medians(rows: DataFrame) -> DataFrame:
     """Exact medians of TTU and TTR (mean of the two middle values for an even count)."""
-    return rows.agg(F.median("avg_ttu").alias("median_ttu"), F.median("avg_ttr").alias("median_ttr"))
+    found = column_quantiles(rows, ["avg_ttu", "avg_ttr"], [0.5])
+    return rows.sparkSession.createDataFrame([(*found["avg_ttu"], *found["avg_ttr"])], "median_ttu double, median_ttr double")
 
 
 def yearly_lag_trend(rows: DataFrame) -> DataFrame:
@@ -79,14 +82,13 @@ def staleness_trend_line(rows: DataFrame) -> DataFrame:
 def box_stats(rows: DataFrame, value: str = "avg_ttu", group: str = "staleness_tier") -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier count per group over non-null values.
 
-    Quartiles come from one exact percentile aggregate per group; the small
+    Quartiles come from value counts in order; the small
     per-group table is joined back (one row per group, a null group included)
     and the whiskers and outliers follow in a single conditional aggregate:
     values outside the whiskers are exactly those outside the fences.
     """
     vals = rows.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    q = vals.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),
-                              F.count(F.lit(1)).alias("n"))
+    q = group_quantiles(vals, "g", "v", [0.25, 0.5, 0.75])
     q = q.select(F.col("g").alias("qg"), "n", F.col("q")[0].alias("q1"),
                  F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))

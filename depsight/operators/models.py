@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from depsight.functions import glm
+from depsight.functions.ordering import column_quantiles
 from depsight.functions.stats import (normal_quantile, normal_two_sided, student_t_quantile,
                                       student_t_two_sided)
 
@@ -108,14 +109,9 @@ def train_test_split(df: DataFrame, test_size: float, seed: int = 42,
 
 def impute_and_log(df: DataFrame, features: list[str]) -> DataFrame:
     """Fill gaps with exact training medians, then ln(1 + x); a value <= -1 gives null."""
-    med = df.filter(F.col("split") == "train").agg(
-        *[F.median(F.col(c).cast("double")).alias(c) for c in features])
-    med = med.select(*[F.col(c).alias(f"_m_{c}") for c in features])
-    out = df.withColumn("_k", F.lit(1)).join(F.broadcast(med.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    for c in features:
-        filled = F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}"))
-        out = out.withColumn(c, F.when(filled > -1, F.log1p(filled)))
-    return out.drop(*[f"_m_{c}" for c in features])
+    medians = column_quantiles(df.filter(F.col("split") == "train"), features, [0.5])
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double")) for c in features}
+    return df.withColumns({c: F.when(x > -1, F.log1p(x)) for c, x in filled.items()})
 
 
 def forest(features: list[str], label: str, trees: int = 100, seed: int = 42, depth: int = 30, bins: int = 64):

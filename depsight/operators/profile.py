@@ -12,9 +12,9 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.functions.ordering import exact_quantiles, running_total
+from depsight.functions.ordering import exact_quantiles, group_quantiles, running, running_total
 
 
 def _is_missing(col: Column, dtype: str) -> Column:
@@ -32,9 +32,9 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
         F.count("v").alias("count"),
         F.count_if(F.col("v").isNull()).alias("null_count"),
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("v").alias("max"))
-    return agg.select("column_name", F.col("count").cast("bigint"), F.col("null_count").cast("bigint"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = group_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75]).drop("n")
+    return agg.join(quartiles, "column_name", "left").select("column_name", F.col("count").cast("bigint"), F.col("null_count").cast("bigint"),
                       "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"),
                       F.col("q")[2].alias("q75"), "max")
 
@@ -153,7 +153,7 @@ def letter_values(df: DataFrame, value: str, by: str, max_levels: int = 60) -> D
     probs = []
     for i in range(1, max_levels + 1):
         probs += [2.0 ** -(i + 1), 1 - 2.0 ** -(i + 1)]
-    agg = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("v", probs).alias("q"))
+    agg = group_quantiles(vals, "g", "v", probs)
     levels = F.greatest(F.lit(1), F.floor(F.log2(F.col("n"))).cast("int") - 3)
     rows = agg.select("g", "n", levels.alias("L"), "q",
                       F.explode(F.sequence(F.lit(1), F.lit(max_levels))).alias("level"))
@@ -187,12 +187,19 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return s.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
-def _mean_ranks(long: DataFrame, key: str, value: str, rank_col: str) -> DataFrame:
-    """Mean (tie-averaged) rank of each distinct ``value`` within each ``key``."""
-    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_c").over(w), F.lit(0))
-    return counts.select(key, value, (below + (F.col("_c") + 1) / 2.0).alias(rank_col))
+def _mean_ranks(counts: DataFrame, keys: list[str], value: str, rank_col: str) -> DataFrame:
+    """Mean (tie-averaged) rank of each distinct ``value`` within its keys; ``c`` counts each row's copies."""
+    ties = counts.groupBy(*keys, value).agg(F.sum("c").alias("_c"))
+    upto = running(ties, keys, [value], F.sum, "_c", "_upto")
+    return upto.select(*keys, value, (F.col("_upto") - (F.col("_c") - 1) / 2.0).alias(rank_col))
+
+
+def _rank_moments(ranked: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
+    """(keys, n, cov, vx, vy) of ranks rx and ry, where ``c`` counts each row's copies; ranks average (n + 1) / 2."""
+    x, y = (F.col(r) - (F.col("n") + 1) / 2.0 for r in ("rx", "ry"))
+    return ranked.join(F.broadcast(sizes), keys).groupBy(*keys, "n").agg(
+        (F.sum(F.col("c") * x * y) / F.col("n")).alias("cov"), (F.sum(F.col("c") * x * x) / F.col("n")).alias("vx"),
+        (F.sum(F.col("c") * y * y) / F.col("n")).alias("vy"))
 
 
 def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -203,13 +210,11 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                       for a, b in pairs])
     long = df.select(F.explode(cells).alias("c")).select("c.*").filter(
         F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    long = long.withColumn("pair", F.concat_ws("\u0001", "col_a", "col_b"))
-    rx = _mean_ranks(long, "pair", "x", "rx")
-    ry = _mean_ranks(long, "pair", "y", "ry")
-    ranked = long.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-    agg = ranked.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("rx", "ry").alias("cov"),
-        F.var_pop("rx").alias("vx"), F.var_pop("ry").alias("vy"))
+    pair = ["col_a", "col_b"]
+    counts = long.groupBy(*pair, "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    ranked = counts.join(_mean_ranks(counts, pair, "x", "rx"), [*pair, "x"]).join(
+        _mean_ranks(counts, pair, "y", "ry"), [*pair, "y"])
+    agg = _rank_moments(ranked, pair, counts.groupBy(*pair).agg(F.sum("c").alias("n")))
     rho = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
                  F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))
     out = agg.select("col_a", "col_b", F.col("n").cast("bigint"), rho.alias("rho"))
@@ -226,11 +231,10 @@ def spearman_with_target(df: DataFrame, features: list[str], target: str) -> Dat
                                F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("x"))
                       for c in features])
     long = df.select(y.alias("y"), F.explode(cells).alias("c")).select("c.*", "y")
-    rx = _mean_ranks(long, "feature", "x", "rx")
-    ry = _mean_ranks(df.select(y.alias("y")).withColumn("k", F.lit(0)), "k", "y", "ry").drop("k")
-    ranked = long.join(rx, ["feature", "x"]).join(ry, "y")
-    agg = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("rx", "ry").alias("cov"),
-                                        F.var_pop("rx").alias("vx"), F.var_pop("ry").alias("vy"))
+    counts = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    ranked = counts.join(_mean_ranks(counts, ["feature"], "x", "rx"), ["feature", "x"]).join(
+        _mean_ranks(counts, ["feature"], "y", "ry"), ["feature", "y"])
+    agg = _rank_moments(ranked, ["feature"], counts.groupBy("feature").agg(F.sum("c").alias("n")))
     rows = agg.collect()
     out = []
     for r in rows:

@@ -12,7 +12,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from depsight.functions.ordering import group_row_index, neighbours, row_index, running_total
+from depsight.functions.ordering import group_quantiles, group_row_index, neighbours, row_index, running, running_total
 from depsight.operators import causal
 
 
@@ -56,6 +56,39 @@ def test_running_total_matches_cumulative_sum(spark):
     assert got == want
 
 
+def test_running_values_carry_over_ranges_within_a_group(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, v int, k string").withColumn("one", F.lit(1))
+    sums = {r.k: r.upto for r in running(df, ["g"], ["v", "k"], F.sum, "one", "upto").collect()}
+    most = {r.k: r.upto for r in running(df, ["g"], ["k"], F.max, "v", "upto").collect()}
+    groups = defaultdict(list)
+    for g, v, k in rows:
+        groups[g].append((v, k))
+    for members in groups.values():
+        assert [sums[k] for _, k in sorted(members)] == list(range(1, len(members) + 1))
+        top = -1
+        for v, k in sorted(members, key=lambda m: m[1]):
+            top = max(top, v)
+            assert most[k] == top
+
+
+def test_group_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rows = _rows() + [("single", 7, "x"), ("empty", None, "y")]
+    shares = [0.0, 0.25, 1 / 3, 0.5, 0.99, 1.0]
+    found = {r.g: (r.n, r.q) for r in group_quantiles(
+        spark.createDataFrame(rows, "g string, v int, k string"), "g", "v", shares).collect()}
+    groups = defaultdict(list)
+    for g, v, _ in rows:
+        if v is not None:
+            groups[g].append(v)
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g][0] == len(values)
+        assert np.allclose(found[g][1], np.quantile(values, shares))
+
+
 def test_neighbours_finds_previous_and_next_candidate(spark):
     rng = random.Random(11)
     rows = []

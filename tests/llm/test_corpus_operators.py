@@ -15,6 +15,7 @@ from depsight.llm import (chat, decontaminate, exact_dedup, language, packed_ids
                           token_counts, toxicity)
 from depsight.llm.chat_template import TemplateError, compile_template
 from depsight.llm.components import components
+from depsight.llm.common import kept, release
 from depsight.session import ship_package
 
 #: Null, empty, blank, repeated and very long texts, a null id, and columns that operators also use.
@@ -30,6 +31,22 @@ def odd(spark):
                                  "doc_id long, text string, lang string, score double, sha string, fp int")
 
 
+def test_a_worker_holds_one_cache_at_a_time():
+    built = []
+
+    def build(path):
+        built.append(path)
+        return [path]
+    first = kept("test", "a", build)
+    assert kept("test", "a", build) is first
+    kept("test", "b", build)
+    assert kept("test", "a", build) is not first and built == ["a", "b", "a"]
+    release()
+    kept("test", "a", build)
+    release()
+    assert len(built) == 4
+
+
 def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 

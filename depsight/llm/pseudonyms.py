@@ -18,7 +18,7 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d{2}-[01]\d-[0-3]\d|[0-3]\d[/.][01]\d[/.](?:19|20)\d{2})(?![\w/-])"
-PHONE = r"(?<![\w.-])(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\w-])"
+PHONE = r"(?<![\w.-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
 KINDS = {"email": EMAIL, "ip": IPV4, "ssn": SSN, "date": DATE, "phone": PHONE, "card": CARD}
 #: Days from 1900-01-01 to 2099-12-31: 17 x 4297.
@@ -87,10 +87,15 @@ def _card(key: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
+    """Numbers that can be dialled move among themselves, and so do those whose area code or exchange starts with 0 or 1."""
     def change(d: Column) -> Column:
         n = F.length(d)
-        moved = permuted(key, "phone", _number(d, n - 9, 3) - 200, _number(d, n - 6, 7) - 2_000_000, F.lit(800), F.lit(8_000_000))
-        return _let(moved, lambda p: F.concat(F.substr(d, F.lit(1), n - 10), (p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string")))
+        area, rest = _number(d, n - 9, 3), _number(d, n - 6, 7)
+        low, short = area < 200, rest < 2_000_000
+        first, least = F.when(low, 0).otherwise(200), F.when(low | short, 0).otherwise(2_000_000)
+        moved = permuted(key, "phone", area - first, rest - least, F.when(low, 200).otherwise(800),
+                         F.when(low, 10_000_000).when(short, 2_000_000).otherwise(8_000_000))
+        return _let(moved, lambda p: F.concat(F.substr(d, F.lit(1), n - 10), _padded(p["l"] + first, 3), _padded(p["r"] + least, 7)))
     return _let(_digits(value), lambda d: _refill(value, change(d)))
 
 
@@ -158,7 +163,7 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """(doc_id, text, replaced): every document with its personal data under pseudonyms.
 
     E-mail names, IPv4 addresses, social security numbers, dates from 1900 to
-    2099, North American telephone numbers and payment cards are found in the
+    2099, ten-digit telephone numbers with any area code and payment cards are found in the
     whole text; ``replaced`` lists (kind, pseudonym) in order. A text without
     any, an empty text and a null text stay as they are, with an empty list.
     The key comes from the setting ``spark.depsight.pseudonymKey`` unless given.

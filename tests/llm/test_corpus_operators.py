@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -360,6 +361,17 @@ def test_pseudonyms_keep_formats_and_links(spark, odd):
     assert pseudonyms.pseudonymise(odd).count() == len(ODD)
 
 
+def test_telephone_numbers_with_any_area_code_are_replaced(spark):
+    # made-up numbers
+    numbers = [f"+1 ({area:03}) {exchange:03}-7713" for area in (0, 17, 199, 200, 555, 999) for exchange in (0, 55, 199, 200, 999)]
+    docs = spark.createDataFrame([(i, f"call {n} now") for i, n in enumerate(numbers)], "doc_id int, text string")
+    new = [r["text"][5:-4] for _, r in sorted(by_id(pseudonyms.pseudonymise(docs, "a key")).items())]
+    assert len(set(new)) == len(numbers) and not set(new) & set(numbers)
+    for old, made in zip(numbers, new):
+        assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", made)
+        assert (old[4] < "2", old[4] >= "2" > old[9]) == (made[4] < "2", made[4] >= "2" > made[9])
+
+
 def test_permutation_is_one_to_one(spark):
     a, b = 17, 61
     pairs = spark.range(a * b).select(pseudonyms.permuted(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from depsight.plans import stages
 from depsight.plans.study import Study
@@ -35,9 +35,8 @@ def lag_metrics_incremental(spark: SparkSession, root: str, files: int = 4) -> D
 
     def build():
         landing, history = st.state("history_landing"), stages.history(st)
-        if exists(spark, landing):  # a later run lands only the snapshots that are new
-            last = spark.read.parquet(landing).agg(F.max("SnapshotAt")).first()[0]
-            history = history.filter(F.col("SnapshotAt") > F.lit(last)) if last else history
+        if exists(spark, landing):  # a later run lands only the rows that are new, whatever their date
+            history = history.exceptAll(spark.read.parquet(landing))
         if not exists(spark, landing) or not history.isEmpty():
             history.repartition(files, "SnapshotAt").write.mode("append").parquet(landing)
         return incremental.lag_metrics_incremental(

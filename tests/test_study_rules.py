@@ -13,7 +13,7 @@ from depsight.functions import glm
 from depsight.functions.ordering import exact_quantiles
 from depsight.functions.versions import version_sort_key
 from depsight.operators import causal, lag, models, scorecard
-from depsight.plans import cohort_jobs, stream_jobs
+from depsight.plans import cohort_jobs, stages, stream_jobs
 from depsight.plans.study import Study
 from depsight.session import STATE_SETTING
 from depsight.sources import jsonlog, sinks
@@ -130,6 +130,27 @@ def test_stream_goes_on_where_an_earlier_session_stopped(spark, small, tmp_path)
         Study.reset()
 
 
+def test_history_that_arrives_late_is_processed(spark, small, tmp_path):
+    spark.conf.set(STATE_SETTING, str(tmp_path / "state"))
+    try:
+        Study.reset()
+        st = Study.of(spark, small)
+        history = stages.history(st)
+        last = history.agg(F.max("SnapshotAt")).first()[0]
+        early = history.filter(F.col("SnapshotAt") == F.lit(last))
+        assert 0 < early.count() < history.count()
+        early.write.parquet(st.state("history_landing"))
+        found = stream_jobs.lag_metrics_incremental(spark, small)
+        landed = spark.read.parquet(st.state("history_landing"))
+        assert landed.exceptAll(history).isEmpty() and history.exceptAll(landed).isEmpty()
+        keys = ["package_name", "snapshot_start", "snapshot_end"]
+        want = lag.release_intervals(history).select(*keys).distinct()
+        assert sorted(map(tuple, found.select(*keys).collect())) == sorted(map(tuple, want.collect()))
+    finally:
+        spark.conf.unset(STATE_SETTING)
+        Study.reset()
+
+
 def test_downloads_follow_their_date(spark, small):
     whole = cohort_jobs.downloads_feature_publish(spark, small).agg(F.sum("total_downloads")).first()[0]
     late = cohort_jobs.downloads_feature_publish(spark, small, "2025-01-01").agg(F.sum("total_downloads")).first()[0]

@@ -15,6 +15,8 @@ from depsight.llm.common import release, without
 
 #: Characters of test items sent to every executor at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
+#: Words of the shortest item that is searched, and of the longest seeds.
+ITEM_WORDS = 5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 WORD = re.compile(r"\w+")
 
@@ -38,27 +40,42 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int]:
     return best, end
 
 
-def _seeds(items: list[list[str]], n: int, max_items: int) -> dict[tuple[str, ...], list[tuple[int, int]]]:
-    """n-gram -> (item, position); n-grams of many items are left out where an item has rarer ones."""
-    shared = Counter(g for ws in items for g in {tuple(ws[i:i + n]) for i in range(len(ws) - n + 1)})
-    found = defaultdict(list)
+def _seeds(items: list[list[str]], n: int, longest: int, max_items: int) -> dict[tuple[str, ...], list[tuple[int, int]]]:
+    """n-gram -> (item, position); one of many items grows up to ``longest`` words until it is rare.
+
+    Those that stay common are left out where an item has rarer ones.
+    """
+    found, seeded = defaultdict(list), set()
+    left = [list(range(len(ws) - n + 1)) for ws in items]
+    for size in range(n, longest + 1):
+        shared = Counter(g for ws, places in zip(items, left) for g in {tuple(ws[i:i + size]) for i in places})
+        for number, ws in enumerate(items):
+            common = []
+            for at in left[number]:
+                gram = tuple(ws[at:at + size])
+                if shared[gram] <= max_items:
+                    found[gram].append((number, at))
+                    seeded.add(number)
+                elif at + size < len(ws):
+                    common.append(at)
+            left[number] = common
     for number, ws in enumerate(items):
-        grams = [(tuple(ws[i:i + n]), i) for i in range(len(ws) - n + 1)]
-        rare = [g for g in grams if shared[g[0]] <= max_items] or grams
-        for gram, at in rare:
-            found[gram].append((number, at))
+        if number not in seeded:
+            for at in range(len(ws) - longest + 1):
+                found[tuple(ws[at:at + longest])].append((number, at))
     return dict(found)
 
 
-def _passages(items: list[list[str]], n: int, max_items: int):
-    """UDF: the stretches of a text that share a seed with an item, as (item, start, words)."""
+def _passages(items: list[list[str]], n: int, longest: int, max_items: int, min_score: float):
+    """UDF: the stretches of a text that share a seed and enough words with an item, as (item, start, words)."""
     @F.pandas_udf("array<struct<item: int, start: int, words: string>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release()
-        seeds = _seeds(items, n, max_items)
-        known = {w: i for i, w in enumerate({w for g in seeds for w in g}, 1)}
+        seeds = _seeds(items, n, longest, max_items)
+        begun = {g[:n] for g in seeds}
+        known = {w: i for i, w in enumerate({w for g in begun for w in g}, 1)}
         mix = np.array([0x9E3779B97F4A7C15 ** (i + 1) & (1 << 64) - 1 for i in range(n)], dtype=np.uint64)
-        keys = np.sort(np.array([sum(known[w] * int(m) for w, m in zip(g, mix)) & (1 << 64) - 1 for g in seeds],
+        keys = np.sort(np.array([sum(known[w] * int(m) for w, m in zip(g, mix)) & (1 << 64) - 1 for g in begun],
                                 dtype=np.uint64))
 
         def one(text: str | None) -> list[tuple[int, int, str]]:
@@ -70,13 +87,17 @@ def _passages(items: list[list[str]], n: int, max_items: int):
             at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
             cells = set()
             for i in np.flatnonzero(keys[at] == grams).tolist():
-                for item, pos in seeds.get(tuple(words[i:i + n]), ()):
-                    cells.add((item, (i - pos) // len(items[item])))
+                for size in range(n, longest + 1):
+                    for item, pos in seeds.get(tuple(words[i:i + size]), ()):
+                        cells.add((item, (i - pos) // len(items[item])))
             out = []
             for item, cell in sorted(cells):  # items that start in this cell, with half an item to spare
                 size = len(items[item])
                 start = max(0, cell * size - size // 2)
-                out.append((item, start, " ".join(words[start:(cell + 2) * size + size // 2])))
+                passage = words[start:(cell + 2) * size + size // 2]
+                # an alignment scores at most the words that both hold
+                if (Counter(items[item]) & Counter(passage)).total() / (MATCH * size) >= min_score:
+                    out.append((item, start, " ".join(passage)))
             return out
 
         for batch in batches:
@@ -98,32 +119,36 @@ def _scores(items: list[list[str]]):
     return score
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, min_score: float = 0.6,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.6,
                max_items: int = 20) -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word) for every test item that a document holds.
 
     A run of ``seed_words`` words that a document shares with an item marks a
-    passage; n-grams found in over ``max_items`` items are used only for items
-    without rarer ones. The passage counts from an alignment score of
-    ``min_score`` of the item's own, so a copy with a fifth of its words
-    replaced is found. An item is searched in every document, whole texts
-    included; the benchmark is sent out in blocks of bounded size.
-
-    Null and empty texts hold nothing, items of fewer than ``seed_words`` words
+    passage; a run found in over ``max_items`` items must go on, for up to
+    ``ITEM_WORDS`` words, until fewer items hold it, and one that stays common
+    is used only for items without rarer ones. The passage counts from an
+    alignment score of ``min_score`` of the item's own. With a quarter of its
+    words replaced, a copy of an item of over ten words still has three in a
+    row, wherever the replaced ones stand, and scores above 0.6. An item is
+    searched in every document, whole texts included; the benchmark is sent
+    out in blocks of bounded size.
+
+    Null and empty texts hold nothing, items of fewer than ``ITEM_WORDS`` words
     are not searched, equal items each give a row, and a null doc_id or
     item_id is carried along.
     """
+    longest = max(seed_words, ITEM_WORDS)
     tests = benchmark.select("item_id", "text")
     chars = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS + 1)
     parts = []
     for block in range(blocks):
         rows = tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        held = [(r["item_id"], w) for r in rows if len(w := words_of(r["text"])) >= seed_words]
+        held = [(r["item_id"], w) for r in rows if len(w := words_of(r["text"])) >= longest]
         items = [w for _, w in held]
         ids = docs.sparkSession.createDataFrame(
             [(n, i) for n, (i, _) in enumerate(held)], f"item int, item_id {tests.schema['item_id'].dataType.simpleString()}")
-        found = docs.select("doc_id", F.explode(_passages(items, seed_words, max_items)(F.col("text"))).alias("p"))
+        found = docs.select("doc_id", F.explode(_passages(items, seed_words, longest, max_items, min_score)(F.col("text"))).alias("p"))
         scored = found.select("doc_id", "p.item", "p.start", _scores(items)(F.col("p.item"), F.col("p.words")).alias("s"))
         parts.append(scored.filter(F.col("s.score") >= min_score).join(F.broadcast(ids), "item").select(
             "doc_id", "item_id", F.col("s.score").alias("score"), (F.col("start") + F.col("s.first")).alias("first_word"),
@@ -133,6 +158,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, min_s
         "doc_id", "item_id", "b.score", (-F.col("b.col2")).alias("first_word"), "b.end_word")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, min_score: float = 0.6) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that hold no test item."""
     return without(docs, find_leaks(docs, benchmark, seed_words, min_score).select("doc_id"))

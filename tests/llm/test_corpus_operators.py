@@ -153,6 +153,27 @@ def test_copied_and_edited_test_items_are_found(spark, odd):
     assert decontaminate.find_leaks(odd, tests.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 20, 59])
+def test_copies_with_many_replaced_words_are_found(spark, size):
+    rng = random.Random(size)
+    item = [f"w{rng.randrange(400)}" for _ in range(size)]
+    docs = [[w if i % 5 != 4 else "changed" for i, w in enumerate(item)]]
+    for _ in range(40):
+        gone = rng.sample(range(size), size // 4)
+        docs.append(["other"] * 30 + ["changed" if i in gone else w for i, w in enumerate(item)])
+    found = decontaminate.find_leaks(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id int, text string"),
+                                     spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert set(by_id(found)) == set(range(41))
+
+
+def test_common_runs_of_words_grow_until_they_are_rare():
+    items = [f"a b c d{i % 2} e{i} f{i}".split() for i in range(6)] + ["a b c d0 x".split()]
+    seeds = decontaminate._seeds(items, 3, 5, 2)
+    assert seeds["a", "b", "c", "d0", "e0"] == [(0, 0)] and ("a", "b", "c") not in seeds and ("a", "b", "c", "d0") not in seeds
+    same = decontaminate._seeds([list("abcdef")] * 3, 3, 5, 2)
+    assert same == {tuple("abcde"): [(0, 0), (1, 0), (2, 0)], tuple("bcdef"): [(0, 1), (1, 1), (2, 1)]}
+
+
 def test_alignment_matches_the_full_table():
     rng = random.Random(6)
     for _ in range(50):

@@ -29,8 +29,8 @@ DEAD = -1
 class LexiconAutomaton:
     """The lexicon trie intersected with a Levenshtein automaton, determinised as words are read.
 
-    Terms of 5 letters or more may hold one edit and those of 9 or more two;
-    the first letter must be right. A stem accepts any word that begins with it.
+    Terms of 4 letters or more may hold one edit and those of 9 or more two,
+    at any letter. A stem accepts any word that begins with it.
     """
 
     def __init__(self, terms: dict[str, float], stems: dict[str, float], known: frozenset[str] = frozenset()):
@@ -41,7 +41,7 @@ class LexiconAutomaton:
         self.slack = [0]
         for entries, stem in ((terms, False), (stems, True)):
             for term, weight in entries.items():
-                allowed = 0 if stem or len(term) < 5 else 1 if len(term) < 9 else 2
+                allowed = 0 if stem or len(term) < 4 else 1 if len(term) < 9 else 2
                 node, path = 0, [0]
                 for letter in term:
                     if letter not in self.next[node]:
@@ -63,7 +63,7 @@ class LexiconAutomaton:
         self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
-        queue = [n for n in nodes if n]
+        queue = list(nodes)
         while queue:  # lexicon letters that the word leaves out
             node = queue.pop()
             edits = nodes[node] + 1
@@ -88,9 +88,9 @@ class LexiconAutomaton:
         for node, edits in self.sets[state].items():
             for other, child in self.next[node].items():
                 cost = edits + (other != letter)
-                if cost <= (self.slack[child] if node else 0) and cost < after.get(child, 9):
+                if cost <= self.slack[child] and cost < after.get(child, 9):
                     after[child] = cost
-            if node and edits < self.slack[node] and edits + 1 < after.get(node, 9):  # a letter too many
+            if edits < self.slack[node] and edits + 1 < after.get(node, 9):  # a letter too many
                 after[node] = edits + 1
         self.moves[state][letter] = found = self._state(after)
         return found

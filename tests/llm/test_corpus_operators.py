@@ -201,14 +201,14 @@ def test_automaton_accepts_what_is_near_enough():
     for _ in range(4000):
         word = "".join(rng.choice("abc") for _ in range(rng.randrange(1, 12)))
         near = [w * toxicity.EDITED ** d for t, w in terms.items() for d in [distance(t, word)]
-                if d <= (0 if len(t) < 5 else 1 if len(t) < 9 else 2) and word[0] == t[0]]
-        got, want = lexicon.match(word), max(near + [0.5 * word.startswith("ccc"), 0.0])
-        assert got == want or d_first(terms, word) and got <= want
+                if d <= (0 if len(t) < 4 else 1 if len(t) < 9 else 2)]
+        assert lexicon.match(word) == max(near + [0.5 * word.startswith("ccc"), 0.0])
 
 
-def d_first(terms, word):
-    """An edit script that touches the first letter is not tried, even where that letter is right."""
-    return any(distance(t[1:], word[1:]) != distance(t, word) for t in terms)
+def test_misspelled_short_terms_and_first_letters_count():
+    lexicon = toxicity.LexiconAutomaton({"grub": 1.0, "snarf": 1.0, "zog": 1.0}, {}, frozenset({"grab"}))  # made-up insults
+    assert all(lexicon.match(w) == toxicity.EDITED for w in ("grvb", "6rub", "5narf", "narf", "xsnarf", "rub"))
+    assert lexicon.match("zog") == 1.0 and lexicon.match("z0g") == lexicon.match("grab") == 0.0
 
 
 def test_toxicity_is_learned_and_quotation_counts_less(spark, odd):

@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from depsight.llm import (decontaminate, exact_dedup, language, packed_ids, pieces, pseudonyms, simhash, token_counts,
-                          toxicity)
+from depsight.llm import (alignment, decontaminate, exact_dedup, jaccard, language, packed_ids, pieces, pseudonyms, simhash,
+                          token_counts, toxicity)
 from depsight.llm.common import crc_bucket, table
 from depsight.session import run_folder
 
@@ -67,3 +67,15 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data under format-preserving pseudonyms."""
     return pseudonyms.pseudonymise(table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of tokens of two tokenizers that cover the same bytes of every document, and how common their links are."""
+    found = alignment.align_documents(table(spark, root, "documents"), alignment.bytes_path(), pieces.model_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.pair_scores(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share 85 % of their 4-word shingles, directly or by a chain of such documents."""
+    return jaccard.similar_documents(table(spark, root, "documents"))

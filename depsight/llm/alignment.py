@@ -8,10 +8,12 @@ are tokenized in different tasks and joined by a tree of small merges.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +41,10 @@ def bytes_path(folder: str | None = None) -> str:
 
 
 class Tokens(NamedTuple):
-    """A stretch under both tokenizers: ids, and the byte behind each token."""
+    """Ids of a stretch under both tokenizers, and whether both give its bytes back."""
 
     a: list[int]
-    a_ends: list[int]
     b: list[int]
-    b_ends: list[int]
     sound: bool
 
 
@@ -64,9 +64,15 @@ EMPTY = Fragment(True, False, [], [], "", [], [])
 
 
 def group_text(a: list[int], b: list[int]) -> str:
+    if len(a) == len(b) == 1:
+        return f"{a[0]}|{b[0]}"
     return ",".join(map(str, a)) + "|" + ",".join(map(str, b))
 
 
+def _open_text(a: list[int], b: list[int]) -> str:
+    return group_text(a, b) if len(a) or len(b) else ""
+
+
 def _join(*parts: str) -> str:
     return ";".join(p for p in parts if p)
 
@@ -78,8 +84,7 @@ def compose(x: Fragment, y: Fragment) -> Fragment:
         return y._replace(sound=sound, head_a=x.head_a + y.head_a, head_b=x.head_b + y.head_b)
     if not y.cut:
         return x._replace(sound=sound, tail_a=x.tail_a + y.head_a, tail_b=x.tail_b + y.head_b)
-    a, b = x.tail_a + y.head_a, x.tail_b + y.head_b
-    middle = group_text(a, b) if a or b else ""
+    middle = _open_text(x.tail_a + y.head_a, x.tail_b + y.head_b)
     return Fragment(sound, True, x.head_a, x.head_b, _join(x.body, middle, y.body), y.tail_a, y.tail_b)
 
 
@@ -87,20 +92,7 @@ def closed(f: Fragment) -> str:
     """All groups of a whole document's fragment, as ``a1,a2|b1;a3|b2,b3``; empty if bytes were lost."""
     if not f.sound:
         return ""
-    return _join(*(group_text(a, b) if a or b else "" for a, b in [(f.head_a, f.head_b)]), f.body,
-                 *(group_text(a, b) if a or b else "" for a, b in [(f.tail_a, f.tail_b)]))
-
-
-def fragment_of(tokens: Tokens, low: int, high: int) -> Fragment:
-    """The part of a stretch whose tokens end behind byte ``low`` and up to byte ``high``."""
-    cuts = sorted(e for e in set(tokens.a_ends) & set(tokens.b_ends) if low < e <= high)
-    edges = [low, *cuts, high]
-    at = [np.searchsorted(ends, edges, "right").tolist() for ends in (tokens.a_ends, tokens.b_ends)]
-    groups = [(tokens.a[a:a_end], tokens.b[b:b_end]) for a, a_end, b, b_end in zip(at[0], at[0][1:], at[1], at[1][1:])]
-    (head_a, head_b), rest = groups[0], groups[1:]
-    if not cuts:
-        return Fragment(tokens.sound, False, head_a, head_b, "", [], [])
-    return Fragment(tokens.sound, True, head_a, head_b, _join(*(group_text(a, b) for a, b in rest[:-1])), *rest[-1])
+    return _join(_open_text(f.head_a, f.head_b), f.body, _open_text(f.tail_a, f.tail_b))
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,35 +123,62 @@ class Aligner:
                         for entry, i in self.first.get_vocab().items()}
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
-        self.words = WordCache(self._summaries, 150_000)
+        self.a_sizes = [len(self.a_bytes[i]) for i in range(len(self.a_bytes))]
+        self.b_sizes = list(map(len, self.b_bytes))
+        self.words = WordCache(self._summaries, 100_000)
+        gc.set_threshold(100_000)  # the cache holds no cycles, and looking for them takes a fifth of the time
 
     def tokens(self, stretches: list[str]) -> Iterator[Tokens]:
         """Both tokenizations of stretches that each begin with a space."""
-        firsts = self.first.encode_batch(stretches, add_special_tokens=False)
+        firsts = self.first.encode_batch_fast(stretches, add_special_tokens=False)
         seconds = self.second.encode([s[1:] for s in stretches], num_threads=1)  # it puts a space before a text
         for text, first, b in zip(stretches, firsts, seconds):
             a, want = first.ids, text.encode("utf-8", "surrogatepass")
-            found = [[self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]]
-            ends = [np.cumsum([len(t) for t in line]).tolist() for line in found]
-            yield Tokens(a, ends[0], b, ends[1], all(b"".join(line) == want for line in found))
-
-    def _summaries(self, stretches: list[str]) -> Iterator[tuple]:
-        """(groups, their text, tokens of each side, {pair: links}) of whole stretches; None where bytes are lost."""
-        for found in self.tokens(stretches):
-            if not found.sound:
-                yield None
-                continue
-            text = closed(fragment_of(found, 0, found.a_ends[-1]))
-            yield text.count(";") + 1, text, len(found.a), len(found.b), tuple(pair_links(text).items())
-
-
-def pair_links(groups: str) -> Counter:
-    """How often each pair of ids shares a group; a pair is written as one number."""
-    links: Counter = Counter()
+            yield Tokens(a, b, b"".join([self.a_bytes[i] for i in a]) == want == b"".join([self.b_bytes[i] for i in b]))
+
+    def fragment_of(self, tokens: Tokens, low: int, high: int) -> Fragment:
+        """The part of a stretch whose tokens end behind byte ``low`` and up to byte ``high``."""
+        ends = [np.cumsum([0] + [sizes[i] for i in ids])[1:] for ids, sizes in ((tokens.a, self.a_sizes), (tokens.b, self.b_sizes))]
+        cuts = np.intersect1d(*ends)
+        edges = [low, *cuts[(cuts > low) & (cuts <= high)].tolist(), high]
+        at = [np.searchsorted(line, edges, "right").tolist() for line in ends]
+        groups = [(tokens.a[a:a_end], tokens.b[b:b_end]) for a, a_end, b, b_end in zip(at[0], at[0][1:], at[1], at[1][1:])]
+        head, rest = groups[0], groups[1:]
+        if not rest:
+            return Fragment(tokens.sound, False, *head, "", [], [])
+        return Fragment(tokens.sound, True, *head, _join(*(group_text(*g) for g in rest[:-1])), *rest[-1])
+
+    def _summaries(self, stretches: list[str]) -> Iterator[tuple | None]:
+        """(groups, their text, tokens of each side, pairs) of whole stretches; None where bytes are lost."""
+        for a, b, sound in self.tokens(stretches):
+            groups = shared_groups(a, b, self.a_sizes, self.b_sizes) if sound else None
+            yield groups and (len(groups), ";".join([group_text(*g) for g in groups]), len(a), len(b), pairs_of(groups))
+
+
+def shared_groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
+    """The least groups of tokens of both sides that cover the same bytes."""
+    groups, a_from, b_from, j, a_end, b_end = [], 0, 0, 0, 0, 0
+    for i, token in enumerate(a, 1):
+        a_end += a_sizes[token]
+        while b_end < a_end:
+            b_end += b_sizes[b[j]]
+            j += 1
+        if a_end == b_end:
+            groups.append((a[a_from:i], b[b_from:j]))
+            a_from, b_from = i, j
+    return groups
+
+
+def pairs_of(groups: Iterable[tuple[list[int], list[int]]]) -> tuple[int, ...]:
+    """Every pair of ids that shares a group, as one number, as often as it does."""
+    return tuple([i << 32 | j for a, b in groups for i in a for j in b])
+
+
+def parsed(groups: str) -> Iterator[tuple[list[int], list[int]]]:
+    """The groups that a text of groups lists."""
     for group in filter(None, groups.split(";")):
-        a, b = ([int(i) for i in side.split(",") if i] for side in group.split("|"))
-        links.update((i << 32) | j for i in a for j in b)
-    return links
+        a, b = group.split("|")
+        yield list(map(int, a.split(","))), list(map(int, b.split(",")))
 
 
 NOTHING = (0, 0, 0, "", [], [])
@@ -174,11 +193,8 @@ def align(texts: Iterable[str | None], aligner: Aligner) -> Iterator[tuple[int,
         if not found or None in found:
             yield NOTHING
             continue
-        n_groups, parts, n_a, n_b, _ = zip(*found)
-        links: dict[int, int] = {}
-        for word, times in Counter(line).items():
-            for pair, n in aligner.words[word][4]:
-                links[pair] = links.get(pair, 0) + n * times
+        n_groups, parts, n_a, n_b, pairs = zip(*found)
+        links = Counter(chain.from_iterable(pairs))
         yield sum(n_a), sum(n_b), sum(n_groups), ";".join(parts), list(links), list(links.values())
 
 
@@ -216,7 +232,7 @@ def range_fragment(context: str, low: int, high: int, aligner: Aligner) -> Fragm
             bodies.append(aligner.words[stretch][1])
         else:
             tokens = next(aligner.tokens([stretch]))
-            out = compose(flush(out), fragment_of(tokens, max(0, low - at), min(size, high - at)))
+            out = compose(flush(out), aligner.fragment_of(tokens, max(0, low - at), min(size, high - at)))
         at += size
     return flush(out)
 
@@ -269,10 +285,10 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str, range_ch
             out = []
             for r in batch.itertuples(index=False):
                 text = closed(Fragment(*r[2:]))
-                links = pair_links(text)
-                sides = [sum(side.count(",") + 1 for side in line if side)
-                         for line in zip(*(g.split("|") for g in text.split(";")))] if text else [0, 0]
-                out.append((r.row, *sides, text.count(";") + 1 if text else 0, text, list(links), list(links.values())))
+                groups = list(parsed(text))
+                links = Counter(pairs_of(groups))
+                out.append((r.row, sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), text,
+                            list(links), list(links.values())))
             yield pd.DataFrame(out, columns=["row", *names])
 
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")

@@ -14,31 +14,54 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import WordCache, kept, sized, stored
+from depsight.llm.common import kept, sized, stored
 from depsight.llm.components import components
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xFF51AFD7ED558CCD], dtype=np.uint64)
+#: Odd factor of the rolling hash, its inverse modulo 2^64, and a random number for each byte.
+FACTOR = 0xC2B2AE3D27D4EB4F
+INVERSE = pow(FACTOR, -1, 1 << 64)
+BYTES = np.random.default_rng(42).integers(0, 1 << 64, 256, dtype=np.uint64)
+#: Shingles hashed at once, which bounds the memory of a very long text.
+BLOCK = 100_000
 
 
-def _word_codes(_: str) -> WordCache:
-    from xxhash import xxh64_intdigest
+class Powers:
+    """Powers of the factor and of its inverse, made once for the longest line so far."""
 
-    return WordCache(lambda words: map(xxh64_intdigest, words))
+    def __init__(self, _: str):
+        self.up = self.down = np.ones(1, dtype=np.uint64)
 
+    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < size:
+            self.up, self.down = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(size, f, dtype=np.uint64))))
+                                  for f in (FACTOR, INVERSE))
+        return self.up, self.down
 
-def shingle_hashes(text: str | None, words: int, codes: WordCache) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's shingles, least first."""
+
+def shingle_hashes(text: str | None, words: int, powers: Powers) -> np.ndarray:
+    """Distinct 64-bit hashes of a text's shingles, least first.
+
+    A shingle's hash comes from two running sums over the bytes of its line, so no shingle is cut out.
+    """
     found = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
     if not found:
         return np.empty(0, dtype=np.uint64)
-    line = np.array(codes.all(found), dtype=np.uint64)
-    size = min(words, len(line))
-    mixed = np.full(len(line) - size + 1, size, dtype=np.uint64)
-    for i in range(size):  # a multiply and shift after each word keeps the order of words apart
-        mixed = (mixed ^ line[i:len(line) - size + 1 + i]) * FACTORS[i % 4]
-        mixed ^= mixed >> np.uint64(31)
-    return np.unique(mixed)
+    line = np.frombuffer(b" ".join(found), dtype=np.uint8)
+    ends = np.append(np.flatnonzero(line == 32), len(line))
+    size = min(words, len(found))
+    starts = np.concatenate(([0], ends[:len(found) - size] + 1))
+    out = []
+    for at in range(0, len(starts), BLOCK):
+        first, last = starts[at:at + BLOCK], ends[size - 1:][at:at + BLOCK]
+        low = first[0]
+        up, down = powers.upto(int(last[-1] - low) + 1)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTES[line[low:last[-1]]] * up[:last[-1] - low], dtype=np.uint64)))
+        mixed = (sums[last - low] - sums[first - low]) * down[first - low]
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            mixed = (mixed ^ (mixed >> np.uint64(33))) * np.uint64(factor)
+        out.append(mixed)
+    return np.unique(np.concatenate(out))
 
 
 def needed(size, percent: int):
@@ -64,11 +87,11 @@ def shingle_sets(text: Column, words: int, percent: int | None) -> Column:
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh64_digest
 
-        codes = kept("shingle-words", "", _word_codes)
+        powers = kept("shingle-powers", "", Powers)
         for batch in batches:
             out = []
             for text in batch:
-                tokens = shingle_hashes(text, words, codes)
+                tokens = shingle_hashes(text, words, powers)
                 n = len(tokens)
                 node = int.from_bytes(xxh64_digest(tokens.tobytes()), "big", signed=True)
                 size = n if percent is None else min(n, n - needed(n, percent) + 1 + _spare(n))

@@ -125,7 +125,7 @@ class Aligner:
                         for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
         self.a_sizes = [len(self.a_bytes[i]) for i in range(len(self.a_bytes))]
         self.b_sizes = list(map(len, self.b_bytes))
-        self.words = WordCache(self._summaries, 100_000)
+        self.words = WordCache(self._summaries, 250_000)
         gc.set_threshold(100_000)  # the cache holds no cycles, and looking for them takes a fifth of the time
 
     def tokens(self, stretches: list[str]) -> Iterator[Tokens]:

@@ -75,7 +75,7 @@ def _needed(size: Column, percent: int) -> Column:
 
 def _spare(size):
     """Tokens beyond the shortest prefix, which then must share as many more."""
-    return size // 40
+    return size // 10
 
 
 def shingle_sets(text: Column, words: int, percent: int | None) -> Column:
@@ -107,7 +107,7 @@ def _likely(prints: DataFrame, percent: int) -> DataFrame:
               .filter("a <> b").select("token"))
     met = held.join(shared, "token").groupBy("node", "n").agg(F.count_distinct("token").alias("met"))
     least = _needed(F.col("n"), percent)  # a partner may be that much smaller, and so may its prefix
-    return met.filter(F.col("met") >= 1 + F.floor(least / 40)).select("node")
+    return met.filter(F.col("met") >= 1 + F.floor(least / 10)).select("node")
 
 
 def _ranked(sets: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +144,8 @@ def similar_sets(ranked: DataFrame, percent: int) -> DataFrame:
     a token's largest component is compared with all sets of other components
     there, so no link between components is missed.
     """
-    held = ranked.select("node", "n", "own", F.explode(F.slice("shared", F.lit(1), F.col("open"))).alias("token"))
+    held = ranked.select("node", "n", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("open"))).alias("at", "token"))
+    held = held.withColumn("left", F.col("n") - F.col("own") - F.col("at"))  # tokens from this one on
     held = stored(held, "shingle-prefixes")
     hubs = held.groupBy("token").agg(F.min(F.struct(F.col("own") / F.col("n"), "node", "n")).alias("hub"), F.count(F.lit(1)).alias("sets"))
     near = held.join(hubs.filter("sets > 1").select("token", F.col("hub.node").alias("b"), F.col("hub.n").alias("b_n")), "token")
@@ -153,16 +154,19 @@ def similar_sets(ranked: DataFrame, percent: int) -> DataFrame:
     links = stored(_similar(pairs, ranked, percent), "shingle-links")
     roots = stored(components(links), "shingle-roots")
 
-    placed = held.select("node", "n", "token").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = held.select("node", "n", "left", "token").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = placed.groupBy("token", "root").agg(F.count(F.lit(1)).alias("sets"))
     main = parts.groupBy("token").agg(F.max(F.struct("sets", "root")).alias("m"), F.count(F.lit(1)).alias("parts"))
     main = main.filter("parts > 1").select("token", F.col("m.root").alias("main"))
     open_sets = stored(placed.join(main, "token"), "shingle-open")
-    left = open_sets.filter("root <> main").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    right = open_sets.select("token", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"), "main")
+    left = open_sets.filter("root <> main").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("left").alias("a_left"),
+                                                   F.col("root").alias("a_root"))
+    right = open_sets.select("token", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("left").alias("b_left"),
+                             F.col("root").alias("b_root"), "main")
     apart = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("main")) | (F.col("a") < F.col("b")))
-    in_size = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    rest = left.join(right, "token").filter(apart & in_size).select("a", "b").distinct()
+    # behind the first token that two sets share, enough must be left of both
+    enough = F.least("a_left", "b_left") * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent
+    rest = left.join(right, "token").filter(apart & enough).select("a", "b").distinct()
     more = stored(_similar(rest, ranked, percent), "shingle-links")
     return roots if more.isEmpty() else components(links.unionByName(more))
 
@@ -184,7 +188,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     one = stored(full.join(sized(likely), "node").groupBy("node").agg(F.min("doc_id").alias("_id")), "shingle-documents")
     picked = docs.join(sized(one.select("_id").distinct()), docs["doc_id"].eqNullSafe(F.col("_id"))).select("text")
     sets = picked.select(shingle_sets(F.col("text"), words, None).alias("s")).select("s.*").join(sized(likely), "node")
-    ranked = stored(_ranked(sets.dropDuplicates(["node"]), percent), "shingle-sets")
+    ranked = stored(_ranked(stored(sets.dropDuplicates(["node"]), "shingle-candidates"), percent), "shingle-sets")
     roots = similar_sets(ranked, percent)
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))

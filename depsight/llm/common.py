@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import os
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -13,7 +15,7 @@ from depsight.session import run_folder, ship_package
 #: Up to this many ids (8 bytes each) are sent to every executor; more are shuffled.
 BROADCAST_IDS = 1_000_000
 #: Bytes of one Arrow batch of rows on its way to a Python worker.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -80,7 +82,21 @@ def release() -> None:
     """Free the memory that an earlier job's tasks left in this Python worker."""
     if _KEPT:
         _KEPT.clear()
-        gc.collect()
+        give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system, for the executor and the other workers on its machine.
+
+    Arrow and the C library both hold on to it otherwise, and a worker outlives its task.
+    """
+    import pyarrow
+
+    gc.collect()
+    pyarrow.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:  # other C libraries than glibc have no such call
+        trim(0)
 
 
 class WordCache(dict):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -15,8 +16,10 @@ from depsight.llm.common import release, without
 
 #: Characters of test items sent to every executor at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
-#: Words of the shortest item that is searched, and of the longest seeds.
+#: Shorter items are only found whole and unchanged.
 ITEM_WORDS = 5
+#: Items that a run may belong to before the words around it are looked at.
+FEW = 4
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 WORD = re.compile(r"\w+")
 
@@ -40,57 +43,72 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int]:
     return best, end
 
 
-def _seeds(items: list[list[str]], n: int, longest: int, max_items: int) -> dict[tuple[str, ...], list[tuple[int, int]]]:
-    """n-gram -> (item, position); one of many items grows up to ``longest`` words until it is rare.
+class SeedIndex:
+    """Where runs of ``n`` words stand in test items, and which items a passage can match at all.
 
-    Those that stay common are left out where an item has rarer ones.
+    An alignment that scores ``min_score`` of an item holds that share of its
+    words, so it holds one of its rarest words too: as many as may be missing,
+    and one more. Where a run belongs to many items, only those with such a
+    word nearby are aligned, and none is left out.
     """
-    found, seeded = defaultdict(list), set()
-    left = [list(range(len(ws) - n + 1)) for ws in items]
-    for size in range(n, longest + 1):
-        shared = Counter(g for ws, places in zip(items, left) for g in {tuple(ws[i:i + size]) for i in places})
+
+    def __init__(self, items: list[list[str]], n: int, min_score: float):
+        self.items, self.n = items, n
+        self.whole: dict[tuple[str, ...], list[int]] = defaultdict(list)  # items too short to be found by parts
+        self.places: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
+        self.rare: dict[str, set[int]] = defaultdict(set)
+        common = Counter(w for ws in items for w in set(ws))
         for number, ws in enumerate(items):
-            common = []
-            for at in left[number]:
-                gram = tuple(ws[at:at + size])
-                if shared[gram] <= max_items:
-                    found[gram].append((number, at))
-                    seeded.add(number)
-                elif at + size < len(ws):
-                    common.append(at)
-            left[number] = common
-    for number, ws in enumerate(items):
-        if number not in seeded:
-            for at in range(len(ws) - longest + 1):
-                found[tuple(ws[at:at + longest])].append((number, at))
-    return dict(found)
-
-
-def _passages(items: list[list[str]], n: int, longest: int, max_items: int, min_score: float):
+            if len(ws) < ITEM_WORDS:
+                self.whole[tuple(ws)].append(number)
+                continue
+            for at in range(len(ws) - n + 1):
+                self.places[tuple(ws[at:at + n])].append((number, at))
+            for word in sorted(ws, key=lambda w: (common[w], w))[:len(ws) - math.ceil(min_score * len(ws)) + 1]:
+                self.rare[word].add(number)
+        self.reach = 3 * max(map(len, items), default=0)
+
+    def near(self, words: list[str], at: int) -> list[tuple[int, int]]:
+        """(item, position) of the run at ``at``, for the items that the words around it can match."""
+        found = self.places.get(tuple(words[at:at + self.n]), [])
+        if len(found) <= FEW:
+            return found
+        around = set(words[max(0, at - self.reach):at + self.reach]) & self.rare.keys()
+        likely = set().union(*(self.rare[w] for w in around))
+        return [hit for hit in found if hit[0] in likely]
+
+
+def _passages(items: list[list[str]], n: int, min_score: float):
     """UDF: the stretches of a text that share a seed and enough words with an item, as (item, start, words)."""
     @F.pandas_udf("array<struct<item: int, start: int, words: string>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release()
-        seeds = _seeds(items, n, longest, max_items)
-        begun = {g[:n] for g in seeds}
-        known = {w: i for i, w in enumerate({w for g in begun for w in g}, 1)}
-        mix = np.array([0x9E3779B97F4A7C15 ** (i + 1) & (1 << 64) - 1 for i in range(n)], dtype=np.uint64)
-        keys = np.sort(np.array([sum(known[w] * int(m) for w, m in zip(g, mix)) & (1 << 64) - 1 for g in begun],
-                                dtype=np.uint64))
+        index = SeedIndex(items, n, min_score)
+        grams = defaultdict(list)
+        for gram in [*index.places, *index.whole]:
+            grams[len(gram)].append(gram)
+        known = {w: i for i, w in enumerate({w for line in grams.values() for g in line for w in g}, 1)}
+        mix = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(max(grams, default=0))], dtype=np.uint64)
+        keys = {size: np.sort(np.array([sum(known[w] * int(m) for w, m in zip(g, mix)) & (1 << 64) - 1 for g in line],
+                                       dtype=np.uint64)) for size, line in grams.items()}
+
+        def starts(codes: np.ndarray, size: int) -> list[int]:
+            """Where a text of word codes may hold one of the runs of ``size`` words."""
+            if len(codes) < size:
+                return []
+            sums = sum(codes[i:len(codes) - size + 1 + i] * mix[i] for i in range(size))
+            at = np.minimum(np.searchsorted(keys[size], sums), len(keys[size]) - 1)
+            return np.flatnonzero(keys[size][at] == sums).tolist()
 
         def one(text: str | None) -> list[tuple[int, int, str]]:
             words = words_of(text)
-            if len(words) < n or not len(keys):
-                return []
             codes = np.fromiter((known.get(w, 0) for w in words), dtype=np.uint64, count=len(words))
-            grams = sum(codes[i:len(codes) - n + 1 + i] * mix[i] for i in range(n))
-            at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-            cells = set()
-            for i in np.flatnonzero(keys[at] == grams).tolist():
-                for size in range(n, longest + 1):
-                    for item, pos in seeds.get(tuple(words[i:i + size]), ()):
-                        cells.add((item, (i - pos) // len(items[item])))
-            out = []
+            cells, out = set(), []
+            for size in keys:
+                for i in starts(codes, size):
+                    out.extend((item, i, " ".join(words[i:i + size])) for item in index.whole.get(tuple(words[i:i + size]), ()))
+                    if size == n:
+                        cells.update((item, (i - pos) // len(items[item])) for item, pos in index.near(words, i))
             for item, cell in sorted(cells):  # items that start in this cell, with half an item to spare
                 size = len(items[item])
                 start = max(0, cell * size - size // 2)
@@ -119,36 +137,33 @@ def _scores(items: list[list[str]]):
     return score
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.6,
-               max_items: int = 20) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word) for every test item that a document holds.
 
     A run of ``seed_words`` words that a document shares with an item marks a
-    passage; a run found in over ``max_items`` items must go on, for up to
-    ``ITEM_WORDS`` words, until fewer items hold it, and one that stays common
-    is used only for items without rarer ones. The passage counts from an
+    passage, however many items hold the run. The passage counts from an
     alignment score of ``min_score`` of the item's own. With a quarter of its
     words replaced, a copy of an item of over ten words still has three in a
     row, wherever the replaced ones stand, and scores above 0.6. An item is
     searched in every document, whole texts included; the benchmark is sent
-    out in blocks of bounded size.
+    out in blocks of bounded size, which have no influence on the result.
 
     Null and empty texts hold nothing, items of fewer than ``ITEM_WORDS`` words
-    are not searched, equal items each give a row, and a null doc_id or
+    are found only where all of their words stand in a row, items without a
+    word are not searched, equal items each give a row, and a null doc_id or
     item_id is carried along.
     """
-    longest = max(seed_words, ITEM_WORDS)
     tests = benchmark.select("item_id", "text")
     chars = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS + 1)
     parts = []
     for block in range(blocks):
         rows = tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        held = [(r["item_id"], w) for r in rows if len(w := words_of(r["text"])) >= longest]
+        held = [(r["item_id"], w) for r in rows if (w := words_of(r["text"]))]
         items = [w for _, w in held]
         ids = docs.sparkSession.createDataFrame(
             [(n, i) for n, (i, _) in enumerate(held)], f"item int, item_id {tests.schema['item_id'].dataType.simpleString()}")
-        found = docs.select("doc_id", F.explode(_passages(items, seed_words, longest, max_items, min_score)(F.col("text"))).alias("p"))
+        found = docs.select("doc_id", F.explode(_passages(items, seed_words, min_score)(F.col("text"))).alias("p"))
         scored = found.select("doc_id", "p.item", "p.start", _scores(items)(F.col("p.item"), F.col("p.words")).alias("s"))
         parts.append(scored.filter(F.col("s.score") >= min_score).join(F.broadcast(ids), "item").select(
             "doc_id", "item_id", F.col("s.score").alias("score"), (F.col("start") + F.col("s.first")).alias("first_word"),

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import release, stored, without
+from depsight.llm.common import give_back, release, stored, without
 
 #: Labelled rows of each class that the lexicon and the score are fitted on, about.
 TRAIN_ROWS = 8_000
@@ -55,6 +55,10 @@ class LexiconAutomaton:
                     self.stems[node] = weight
                 else:
                     self.ends[node] = (allowed, weight)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with the states found so far, which grow with the words read."""
         self.sets: list[dict[int, int]] = []
         self.ids: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
@@ -142,6 +146,9 @@ def _features(terms: dict[str, float], stems: dict[str, float], known: frozenset
             if len(cache) > 400_000:
                 cache.clear()
             yield pd.DataFrame([one(t) for t in batch], columns=["peak", "window", "total"])
+        cache.clear()
+        lexicon.forget()
+        give_back()
     return features
 
 

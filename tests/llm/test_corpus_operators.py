@@ -166,12 +166,35 @@ def test_copies_with_many_replaced_words_are_found(spark, size):
     assert set(by_id(found)) == set(range(41))
 
 
-def test_common_runs_of_words_grow_until_they_are_rare():
-    items = [f"a b c d{i % 2} e{i} f{i}".split() for i in range(6)] + ["a b c d0 x".split()]
-    seeds = decontaminate._seeds(items, 3, 5, 2)
-    assert seeds["a", "b", "c", "d0", "e0"] == [(0, 0)] and ("a", "b", "c") not in seeds and ("a", "b", "c", "d0") not in seeds
-    same = decontaminate._seeds([list("abcdef")] * 3, 3, 5, 2)
-    assert same == {tuple("abcde"): [(0, 0), (1, 0), (2, 0)], tuple("bcdef"): [(0, 1), (1, 1), (2, 1)]}
+@pytest.mark.parametrize("count", [6, 30])
+def test_items_that_share_a_template_are_all_found(spark, count):
+    rng = random.Random(count)
+    frame = [f"frame{i}" for i in range(14)]
+    items = [frame[:5] + [f"own{k}a", f"own{k}b"] + frame[5:10] + [f"own{k}c", f"own{k}d"] + frame[10:] + [f"own{k}e", f"own{k}f"]
+             for k in range(count)]
+    docs = []
+    for item in items:
+        gone = rng.sample(range(len(item)), 3)
+        docs.append([f"fill{rng.randrange(99)}" for _ in range(50)] + ["changed" if i in gone else w for i, w in enumerate(item)])
+    found = decontaminate.find_leaks(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id int, text string"),
+                                     spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string"))
+    got = {(r.doc_id, r.item_id): r.score for r in found.collect()}
+    want = {}
+    for i, doc in enumerate(docs):
+        for k, item in enumerate(items):
+            score = decontaminate.align(item, doc)[0] / len(item)
+            if score >= 0.6:
+                want[i, k] = score
+    assert got == pytest.approx(want) and all((i, i) in got for i in range(count))
+
+
+def test_blocks_and_short_items_do_not_change_what_is_found(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "so this is a very short item indeed"), (2, "a very item short"), (3, "ok")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "a very short item"), (2, "OK"), (3, "!"), (4, "this is a very short item in")], "item_id int, text string")
+    whole = sorted(map(tuple, decontaminate.find_leaks(docs, items).select("doc_id", "item_id", "score").collect()))
+    assert [r[:2] for r in whole] == [(1, 1), (1, 4), (3, 2)]
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 10)
+    assert sorted(map(tuple, decontaminate.find_leaks(docs, items).select("doc_id", "item_id", "score").collect())) == whole
 
 
 def test_alignment_matches_the_full_table():

@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame, Window, functions as F
 EDGE_COLUMNS = ["package_name", "package_version", "dep_name", "dep_version"]
 
 
+def newest_direct(dependencies: DataFrame, system: str = "PYPI") -> DataFrame:
+    """Direct dependency rows (the four edge columns) of the newest snapshot that has any; repeated rows stay."""
+    rows = dependencies.filter((F.col("System") == system) & (F.col("MinimumDepth") == 1))
+    newest = rows.agg(F.max("SnapshotAt")).first()[0]
+    return rows.filter(F.col("SnapshotAt") == F.lit(newest).cast("timestamp_ntz")).select(
+        F.col("Name").alias("package_name"), F.col("Version").alias("package_version"),
+        F.col("Dependency.Name").alias("dep_name"), F.col("Dependency.Version").alias("dep_version"))
+
+
 def dependency_edges(history: DataFrame) -> DataFrame:
     """Direct (depth 1) edges with no null end, deduplicated across snapshots."""
     return (history.filter(F.col("MinimumDepth") == 1).select(*EDGE_COLUMNS)

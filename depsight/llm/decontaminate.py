@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from depsight.llm.common import release, without
+from depsight.llm.common import give_back, release, without
 
 #: Characters of test items sent to every executor at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
@@ -120,6 +120,7 @@ def _passages(items: list[list[str]], n: int, min_score: float):
 
         for batch in batches:
             yield pd.Series([one(t) for t in batch])
+        give_back()
     return find
 
 

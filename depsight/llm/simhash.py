@@ -8,7 +8,7 @@ from itertools import combinations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import release, stored, without
+from depsight.llm.common import give_back, release, stored, without
 from depsight.llm.components import components
 
 BITS = 64
@@ -48,6 +48,7 @@ def fingerprint(text: Column, words: int = 4, seed: int = 42) -> Column:
         release()
         for batch in batches:
             yield pd.Series([one(t) for t in batch], dtype="int64")
+        give_back()
     return simhash(text)
 
 

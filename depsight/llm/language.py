@@ -100,7 +100,8 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     """(doc_id, lang_pred, score) of every document, judged by its whole text alone.
 
     The model is fitted on about ``TRAIN_ROWS`` rows that ``learn_from`` admits
-    and whose ``lang`` is not null, evenly over the languages, picked by a hash.
+    and whose ``lang`` is not null, evenly over the languages, picked by a hash
+    of the text and without repeated texts.
     Texts that are null or have no letter get ``und`` and score 0, as every
     text does if there is nothing to learn from. Repeated and null ids keep
     their rows.
@@ -108,14 +109,16 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     text = docs.select("doc_id", "text")
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable if learn_from is None else usable.filter(learn_from)
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = usable.withColumn("_key", F.xxhash64("text"))
+    sizes = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("_key", 0.01).alias("texts")).collect()}
     if not sizes:
         return text.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, TRAIN_ROWS / len(sizes) / size).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    picked = stored(usable.filter(place < share).select("lang", packed_presence("text").alias("bits"), place.alias("at")), "language-sample")
+    place = F.pmod("_key", F.lit(1_000_000)) / 1e6
+    # a text counts once for a language, however many copies of it there are
+    picked = stored(usable.filter(place < share).select("lang", "text", "_key").dropDuplicates(["lang", "_key"]).select("lang", packed_presence("text").alias("bits"), place.alias("at")), "language-sample")
     rows = picked.dropna(subset=["bits"]).orderBy("at", "lang", "bits").toPandas()
     if rows.empty:
         return text.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -8,6 +8,8 @@ different values different ones, and every pseudonym is as valid as its value.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 ROUNDS = 8
@@ -167,8 +169,13 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     whole text; ``replaced`` lists (kind, pseudonym) in order. A text without
     any, an empty text and a null text stay as they are, with an empty list.
     The key comes from the setting ``spark.depsight.pseudonymKey`` unless given.
+    Without either, a random one is made for the session: its pseudonyms agree
+    with each other, but not with those of other sessions.
     """
-    key = key or docs.sparkSession.conf.get(KEY_SETTING, "set a key of your own")
+    conf = docs.sparkSession.conf
+    if not key and not conf.get(KEY_SETTING, None):
+        conf.set(KEY_SETTING, secrets.token_hex(32))
+    key = key or conf.get(KEY_SETTING)
     pattern = F.lit("|".join(KINDS.values()))
     found = docs.select("doc_id", "text", F.coalesce(F.regexp_extract_all("text", pattern, F.lit(0)), F.array().cast("array<string>")).alias("found"))
     new = found.withColumn("new", F.transform("found", lambda v: F.struct(v.alias("old"), kind_of(v).alias("kind"), pseudonym(key, v).alias("new"))))

@@ -6,12 +6,11 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import WordCache
+from depsight.llm.common import WordCache, kept
 
 #: Split pattern of the rank file's vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -66,9 +65,11 @@ class CountTree:
         """Put ``new`` in place of ``length`` characters from ``at`` on."""
         first, skip = self._leaf(at)
         last, _ = self._leaf(at + max(length, 1) - 1)
-        if first:  # the pre-token before the edit may grow into it
+        while first:  # the pre-token before the edit may grow into it; earlier edits can leave leaves empty
             first -= 1
             skip += self.chars[self.size + first]
+            if self.leaves[first]:
+                break
         text = "".join(p for leaf in self.leaves[first:last + 1] for p in leaf)
         text = text[:skip] + new + text[skip + length:]
         parts: list[str] = []
@@ -100,9 +101,8 @@ def masking_edits(text: Column) -> Column:
     return edits(text)
 
 
-@lru_cache(maxsize=2)
 def _sizes(path: str) -> WordCache:
-    """Tokens of a pre-token; one cache in each Python worker."""
+    """Tokens of a pre-token."""
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -121,7 +121,7 @@ def recount(text: Column, edits: Column, path: str) -> Column:
     def counts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import regex
 
-        split, sizes = regex.compile(PATTERN).findall, _sizes(path)
+        split, sizes = regex.compile(PATTERN).findall, kept("token-sizes", path, _sizes)
 
         def count(parts: list[str]) -> int:
             return sum(sizes.all(parts))
@@ -140,7 +140,10 @@ def recount(text: Column, edits: Column, path: str) -> Column:
 
 
 def masked_token_counts(docs: DataFrame, path: str) -> DataFrame:
-    """(doc_id, n_edits, n_tokens, n_tokens_masked, recounted_chars): what masking private values does to counts."""
+    """(doc_id, n_edits, n_tokens, n_tokens_masked, recounted_chars): what masking private values does to counts.
+
+    Null and empty texts have no tokens and no edits; null and repeated ids keep their rows.
+    """
     edited = docs.select("doc_id", "text", masking_edits(F.col("text")).alias("edits"))
     found = edited.select("doc_id", F.size("edits").alias("n_edits"), recount(F.col("text"), F.col("edits"), path).alias("c"))
     return found.select("doc_id", "n_edits", F.col("c.before").alias("n_tokens"), F.col("c.after").alias("n_tokens_masked"),

@@ -12,7 +12,7 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from depsight.llm import alignment, jaccard, pieces, repair
+from depsight.llm import alignment, jaccard, language, pieces, pseudonyms, repair, token_counts
 from depsight.session import ship_package
 
 #: Null, empty, blank and repeated texts, repeated and null ids, and columns that operators also use.
@@ -172,3 +172,40 @@ def test_similar_documents_take_odd_rows(odd):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == joined(ODD, 85)
     assert jaccard.similar_documents(odd.limit(0)).count() == 0
     assert odd.filter(F.col("doc_id").isNull()).count() == 1
+
+
+def test_any_series_of_edits_keeps_the_count():
+    import regex
+    split, rng = regex.compile(token_counts.PATTERN).findall, random.Random(11)
+    for _ in range(600):
+        text = "".join(rng.choice(["word ", "a", "'s", " ", "12", "!", "\n"]) for _ in range(rng.randrange(120)))
+        tree = token_counts.CountTree(text, split, lambda parts: sum(1 + len(p) // 3 for p in parts))
+        for _ in range(6):
+            at = rng.randrange(len(text) + 1)
+            length, new = rng.choice([0, 1, 40, 200]), rng.choice(["", "", "x", " y z ", "'s"])
+            length = min(length, len(text) - at)
+            tree.replace(at, length, new)
+            text = text[:at] + new + text[at + length:]
+            assert tree.total == sum(1 + len(p) // 3 for p in split(text))
+
+
+def test_copies_of_a_text_count_once_for_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAIN_ROWS", 1000)
+    sizes, keep = [], language.fit
+    monkeypatch.setattr(language, "fit", lambda packed, langs: sizes.append(len(langs)) or keep(packed, langs))
+    docs = [(i, "the same text again", "en") for i in range(500)] + [(500, "ein anderer satz", "de"), (501, "und noch einer", "de")]
+    found = language.identify_languages(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: lang for i, _, lang in docs} and sizes == [3]
+
+
+def test_pseudonyms_without_a_key_agree_within_a_session(spark):
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    docs = spark.createDataFrame([(1, "mail to made.up@example.org")], "doc_id long, text string")
+    try:
+        first, again = (pseudonyms.pseudonymise(docs).first().text for _ in range(2))
+        key = spark.conf.get(pseudonyms.KEY_SETTING)
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+        other = pseudonyms.pseudonymise(docs).first().text
+        assert first == again != other and pseudonyms.pseudonymise(docs, key).first().text == first
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)

@@ -69,6 +69,20 @@ def funnel_counts(package_versions: DataFrame, version_projects: DataFrame,
     return out
 
 
+def source_coverage(cohort: DataFrame, source: str, names: DataFrame, column: str, fold) -> DataFrame:
+    """(source, exact, respelled, missing): cohort rows whose ``column`` is a name of a source, as it is or once both are folded.
+
+    ``names`` has one column; its nulls and repeats do not matter.
+    """
+    known = names.toDF("_name").dropna().distinct()
+    folds = known.select(fold(F.col("_name")).alias("_fold")).distinct().withColumn("alike", F.lit(True))
+    found = cohort.join(known.withColumn("same", F.lit(True)), F.col(column) == F.col("_name"), "left").join(
+        folds, fold(F.col(column)) == F.col("_fold"), "left")
+    same, alike = F.col("same").isNotNull(), F.col("alike").isNotNull()
+    return found.agg(F.count_if(same).alias("exact"), F.count_if(~same & alike).alias("respelled"),
+                     F.count_if(~same & ~alike).alias("missing")).select(F.lit(source).alias("source"), "exact", "respelled", "missing")
+
+
 def dependency_history(dependencies: DataFrame, version_projects: DataFrame,
                        dependents: DataFrame, package_versions: DataFrame,
                        system: str = "PYPI", project_type: str = "GITHUB") -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from depsight.operators import names, network, panel, shifts, upgrades
-from depsight.plans import analysis_jobs, stages
+from depsight.operators import cohort, names, network, panel, shifts, upgrades
+from depsight.operators.scorecard import normalize_repo
+from depsight.plans import analysis_jobs, repo_jobs, stages
 from depsight.plans.study import Study
 
 
@@ -65,3 +68,17 @@ def lookalike_names(spark: SparkSession, root: str) -> DataFrame:
     """Package names one typing slip apart, the most downloaded originals first."""
     st = Study.of(spark, root)
     return names.lookalike_names(st.table("package_versions"), stages.downloads(st))
+
+
+def cohort_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort rows that each source knows by the same name, only by another spelling, or not at all."""
+    st = Study.of(spark, root)
+    by_repo = {"repo_stats": st.table("repo_stats").select("github_repo"),
+               "scorecard_runs": st.table("scorecard_runs").select(normalize_repo(F.col("repo.name"))),
+               "scan_log": repo_jobs.vulnerability_counts(spark, root).select(normalize_repo(F.col("repo")))}
+    by_package = {"file_downloads": stages.downloads(st).select("package_name"),
+                  "registry_payloads": st.table("registry_payloads").select("package_name"),
+                  "advisory_payloads": st.table("advisory_payloads").select("package_name")}
+    found = [cohort.source_coverage(stages.pairs(st), source, known, "github_repo", F.lower) for source, known in by_repo.items()]
+    found += [cohort.source_coverage(stages.pairs(st), source, known, "package_name", names.folded) for source, known in by_package.items()]
+    return reduce(DataFrame.unionByName, found)

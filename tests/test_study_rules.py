@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from depsight.functions import glm
 from depsight.functions.ordering import exact_quantiles
-from depsight.functions.versions import version_sort_key
-from depsight.operators import causal, lag, models, scorecard
+from depsight.functions.versions import version_key, version_sort_key
+from depsight.operators import causal, cohort, lag, models, names, scorecard
 from depsight.plans import cohort_jobs, stages, stream_jobs
 from depsight.plans.study import Study
-from depsight.session import STATE_SETTING
+from depsight.session import STATE_SETTING, ship_package
 from depsight.sources import jsonlog, sinks
+from depsight.streaming import incremental
 
 
 def test_versions_with_long_numbers_keep_their_order():
@@ -151,6 +152,44 @@ def test_history_that_arrives_late_is_processed(spark, small, tmp_path):
         Study.reset()
 
 
+def test_later_advisories_and_releases_reach_packages_without_new_history(spark, tmp_path):
+    """Made-up history of two packages that both depend on ``lib``, and one that does not."""
+    ship_package(spark)
+
+    def catalog(*releases):
+        found = spark.createDataFrame([(p, v, dt.datetime(2020, m, 1)) for p, v, m in releases],
+                                      "package_name string, version string, released_at timestamp_ntz")
+        return found.withColumn("vkey", version_key(F.col("version"))).checkpoint()
+    base = [("a", "1", 1), ("a", "2", 9), ("b", "1", 2), ("b", "2", 10), ("c", "1", 1), ("c", "2", 5), ("lib", "1", 1)]
+    needs = spark.createDataFrame([("a", "1", 0, "lib", ""), ("b", "1", 0, "lib", ">=1")],
+                                  "package_name string, version string, position int, dep_name string, specifier string")
+    fix = "package_name string, version string, advisory_id string, fixed_version string, fix_released_at timestamp_ntz"
+    history = spark.createDataFrame([(p, dt.datetime(2020, m, 1)) for p, _, m in base[:6]], "package_name string, package_published_at timestamp_ntz")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    history.filter("package_name <> 'b'").coalesce(1).write.parquet(landing)
+    steps = [(base, []), (base, [("lib", "1", "A", "2", dt.datetime(2020, 6, 1))]), ([*base, ("lib", "2", 6)], [("lib", "1", "A", "2", dt.datetime(2020, 6, 1))])]
+    lags = []
+    for turn, (releases, fixes) in enumerate(steps):
+        if turn == 1:
+            history.filter("package_name = 'b'").coalesce(1).write.mode("append").parquet(landing)
+        known, fixes = catalog(*releases), spark.createDataFrame(fixes, fix)
+        for _ in range(2):  # a run without news changes nothing
+            found = incremental.lag_metrics_incremental(spark, landing, state, known, needs, fixes)
+            want = incremental.metrics_for(history if turn else history.filter("package_name <> 'b'"), known, needs, fixes)
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.select(*found.columns).collect()))
+        lags.append({r.package_name: (r.avg_ttu > 0, r.avg_ttr > 0) for r in found.collect()})
+    assert lags == [{"a": (False, False), "c": (False, False)}, {"a": (False, True), "b": (False, True), "c": (False, False)},
+                    {"a": (True, True), "b": (True, True), "c": (False, False)}]
+
+
+def test_coverage_tells_spelling_from_absence(spark):
+    rows = spark.createDataFrame([("a-b", "O/x"), ("a-b", "o/y"), ("C_d", "o/z")], "package_name string, github_repo string")
+    known = spark.createDataFrame([("A.-b",), ("C_d",), ("c-D",), (None,)], "n string")
+    assert cohort.source_coverage(rows, "s", known, "package_name", names.folded).collect() == [("s", 1, 2, 0)]
+    repos = spark.createDataFrame([("o/x",), ("o/y",), ("o/y",)], "n string")
+    assert cohort.source_coverage(rows, "s", repos, "github_repo", F.lower).collect() == [("s", 1, 1, 1)]
+
+
 def test_downloads_follow_their_date(spark, small):
     whole = cohort_jobs.downloads_feature_publish(spark, small).agg(F.sum("total_downloads")).first()[0]
     late = cohort_jobs.downloads_feature_publish(spark, small, "2025-01-01").agg(F.sum("total_downloads")).first()[0]

@@ -6,6 +6,7 @@ import heapq
 import math
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ STRETCH = re.compile("▁*[^▁]+|▁+")
 
 #: Rows handed back to Spark at once: their ids take several times the memory of the texts.
 OUTPUT_ROWS = 500
+#: Cells of four bytes that hold the two scores in front of a stretch's ids.
+HEAD = 4
 ENCODED = ("doc_id string, ids array<int>, score double, others array<struct<score: double, "
            "changes: array<struct<at: int, length: int, ids: array<int>>>>>")
 
@@ -131,15 +134,30 @@ class PieceLattice:
 
 
 def _segmenter(path: str) -> tuple[WordCache, Callable]:
-    """(ids, score, loss of the second best) of each stretch, and the ``n`` best segmentations of one."""
+    """What ``_unpack`` reads for each stretch, and the ``n`` best segmentations of one.
+
+    A stretch is held as one string of bytes: its score, the loss of its second
+    best segmentation and its ids. That is under half the memory of a tuple.
+    """
     lattice = PieceLattice(path)
 
-    def work(stretches: list[str]) -> Iterator[tuple[bytes, float, float]]:
+    def work(stretches: list[str]) -> Iterator[bytes]:
         for ids, score, loss in map(lattice.two_best, stretches):
-            yield np.array(ids, dtype=np.int32).tobytes(), score, loss
+            yield struct.pack(f"={HEAD // 2}d{len(ids)}i", score, loss, *ids)
     return WordCache(work, 200_000), lru_cache(20_000)(lattice.n_best)
 
 
+def _unpack(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(all ids in order, number of ids, score, loss of the second best) of a text's stretches."""
+    cells = np.frombuffer(b"".join(found), dtype=np.int32)
+    sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // cells.itemsize
+    heads = (np.cumsum(sizes) - sizes)[:, None] + np.arange(HEAD)
+    is_id = np.ones(len(cells), dtype=bool)
+    is_id[heads] = False
+    scores, losses = cells[heads].view(np.float64).T
+    return cells[is_id], sizes - HEAD, scores, losses
+
+
 def _combine(stretches: list[str], gaps: np.ndarray, n: int, options) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best choices over a whole text, as (loss, [(stretch, option)]), the best first."""
     near = np.argsort(gaps, kind="stable")[:n - 1] if len(gaps) <= 4 * n else np.argpartition(gaps, n - 1)[:n - 1]
@@ -157,12 +175,11 @@ def encode(text: str | None, path: str, n: int = 4) -> tuple[np.ndarray, float,
         return np.empty(0, dtype=np.int32), 0.0, []
     words, options = kept("pieces", path, _segmenter)
     stretches = STRETCH.findall("▁" + text.replace(" ", "▁"))
-    ids, scores, losses = zip(*words.all(stretches))
-    best, score = np.frombuffer(b"".join(ids), dtype=np.int32), math.fsum(scores)
-    ways = _combine(stretches, np.array(losses), n, lambda s: options(s, n)) if n > 1 else []
+    best, sizes, scores, losses = _unpack(words.all(stretches))
+    score = math.fsum(scores.tolist())
+    ways = _combine(stretches, losses, n, lambda s: options(s, n)) if n > 1 else []
     others = []
     if len(ways) > 1:
-        sizes = np.array([len(i) for i in ids]) // 4
         starts = np.cumsum(sizes) - sizes
         others = [(score - loss, [(int(starts[at]), int(sizes[at]), list(options(stretches[at], n)[k][1]))
                                   for at, k in picks]) for loss, picks in ways[1:]]

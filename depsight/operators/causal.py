@@ -8,8 +8,9 @@ rather than one job per practice.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from depsight.functions import glm
 from depsight.functions.ordering import column_quantiles, exact_quantiles, group_row_index, neighbours
@@ -189,51 +190,65 @@ def effect_means(long: DataFrame, cell_cols: list[str]) -> DataFrame:
     return agg.withColumn("ate", F.col("m_t") - F.col("m_c"))
 
 
-# Matched rows shipped whole to every task when a bootstrap resamples them
-# (a row is a cell, an index, a class flag and a value: well under 100 bytes).
-BOOTSTRAP_BROADCAST_ROWS = 1_000_000
-# Resample draws handled by one task.
+#: Up to this many rows a cell is resampled row by row; a larger one is weighted. Cells are
+#: treatments and outcomes, so the rows that are sent to every task do not grow with the data.
+EXACT_ROWS = 10_000
+#: Resample draws handled by one task.
 DRAWS_PER_PARTITION = 4_000_000
 
 
-def bootstrap(long: DataFrame, cell_cols: list[str], replicates: int = 2000, seed: int = 42
-              ) -> tuple[DataFrame, DataFrame]:
+def poisson_weight(u: Column) -> Column:
+    """A Poisson count of mean 1 from a uniform value in [0, 1)."""
+    below, term, weight = 0.0, math.exp(-1), None
+    for k in range(18):  # a higher count has a chance under 1e-16
+        below += term
+        weight = (F if weight is None else weight).when(u < below, float(k))
+        term /= k + 1
+    return weight.otherwise(18.0)
+
+
+def bootstrap(long: DataFrame, cell_cols: list[str], replicates: int = 2000, seed: int = 42,
+              exact_rows: int = EXACT_ROWS) -> tuple[DataFrame, DataFrame]:
     """(per-cell intervals, replicate draws) by resampling each cell's rows with replacement.
 
-    Rows get a dense index within their cell; each replicate draws n indexes
-    from a seeded hash of (cell, replicate, position) and joins them back, a
-    true resample of n rows. Replicates lacking a class are skipped.
+    Rows get a dense index within their cell. In a cell of up to ``exact_rows``
+    rows each replicate draws n indexes from a seeded hash of (cell, replicate,
+    position) and looks them up. In a larger cell every row takes a Poisson
+    count of its own in each replicate: that is how often a resample of many
+    rows holds it, and it needs neither a join nor a shuffle of the draws.
+    Replicates lacking a class are skipped.
     """
     spark = long.sparkSession
     indexed = group_row_index(long, cell_cols, [*KEY], "_i")
     counts = indexed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = counts.collect()
+    sizes = [int(r["_n"]) for r in counts.collect()]
     if not sizes:
         empty = spark.createDataFrame([], "x INT")
         return empty, empty
-    total = replicates * sum(int(r["_n"]) for r in sizes)
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / DRAWS_PER_PARTITION))
-    # one row per (cell, replicate) spread over the tasks, then one row per draw:
-    # no task holds more than one replicate's n positions at a time
-    per_rep = counts.select(*cell_cols, "_n", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicates - 1).cast("long")))
-                            .alias("replicate"))
-    per_rep = per_rep.repartition(parts, *cell_cols, "replicate")
-    draws = per_rep.select(*cell_cols, "_n", "replicate",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("position"))
-    draws = draws.withColumn("_i", F.floor(uniform(seed, *[F.col(c) for c in cell_cols],
-                                                   F.col("replicate"), F.col("position"))
-                                           * F.col("_n")).cast("long"))
-    rows = indexed.select(*cell_cols, "_i", "treated", "y")
-    # the cells' rows are counted above; below the bound they go to every task
-    # and the draws never shuffle, above it both sides shuffle on (cell, index)
-    if sum(int(r["_n"]) for r in sizes) <= BOOTSTRAP_BROADCAST_ROWS:
-        rows = F.broadcast(rows)
-    picked = draws.join(rows, [*cell_cols, "_i"])
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(replicates * sum(sizes) / DRAWS_PER_PARTITION))
+    cells, every = [F.col(c) for c in cell_cols], F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)).cast("array<long>"))
+    picked = []
+    if min(sizes) <= exact_rows:
+        small = counts.filter(F.col("_n") <= exact_rows)
+        # one row per (cell, replicate) spread over the tasks, then one row per draw
+        per_rep = small.select(*cells, "_n", every.alias("replicate")).repartition(parts, *cells, "replicate")
+        draws = per_rep.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("position"))
+        draws = draws.withColumn("_i", F.floor(uniform(seed, *cells, F.col("replicate"), F.col("position"))
+                                               * F.col("_n")).cast("long"))
+        rows = indexed.join(F.broadcast(small), cell_cols, "left_semi").select(*cells, "_i", "treated", "y")
+        picked.append(draws.join(F.broadcast(rows), [*cell_cols, "_i"]).select(
+            *cells, "replicate", "treated", "y", F.lit(1.0).alias("w")))
+    if max(sizes) > exact_rows:
+        large = indexed.join(F.broadcast(counts.filter(F.col("_n") > exact_rows)), cell_cols, "left_semi")
+        rows = large.select(*cells, "_i", "treated", "y").repartition(parts, "_i").withColumn("replicate", every)
+        picked.append(rows.select(*cells, "replicate", "treated", "y", poisson_weight(
+            uniform(seed, *cells, F.col("replicate"), F.col("_i"))).alias("w")).filter("w > 0"))
+
+    def mean(treated: Column) -> Column:
+        return F.sum(F.when(treated, F.col("w") * F.col("y"))) / F.sum(F.when(treated, F.col("w")))
     t = F.col("treated") == 1
-    reps = picked.groupBy(*cell_cols, "replicate").agg(
-        F.avg(F.when(t, F.col("y"))).alias("m_t"), F.avg(F.when(~t, F.col("y"))).alias("m_c"))
-    reps = reps.select(*cell_cols, "replicate", (F.col("m_t") - F.col("m_c")).alias("effect")).filter(
-        F.col("effect").isNotNull())
+    reps = reduce(DataFrame.unionByName, picked).groupBy(*cell_cols, "replicate").agg(
+        (mean(t) - mean(~t)).alias("effect")).filter(F.col("effect").isNotNull())
     ci = reps.groupBy(*cell_cols).agg(F.percentile("effect", [0.025, 0.975]).alias("q"),
                                       F.count(F.lit(1)).alias("replicates"))
     ci = ci.select(*cell_cols, F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high"),

@@ -7,6 +7,7 @@ small result tables built from the fitted values.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ from depsight.functions.ordering import column_quantiles
 from depsight.functions.stats import (normal_quantile, normal_two_sided, student_t_quantile,
                                       student_t_two_sided)
 
+log = logging.getLogger(__name__)
+
 TERM_SCHEMA = ("target STRING, term STRING, estimate DOUBLE, std_error DOUBLE, statistic DOUBLE, "
                "p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE, n BIGINT")
 Z95 = 1.959964
@@ -114,6 +117,10 @@ def impute_and_log(df: DataFrame, features: list[str]) -> DataFrame:
     return df.withColumns({c: F.when(x > -1, F.log1p(x)) for c, x in filled.items()})
 
 
+#: Setting that names how many partitions, and so tasks, a forest is fitted in.
+FOREST_PARTITIONS = "spark.depsight.forestPartitions"
+
+
 def forest(features: list[str], label: str, trees: int = 100, seed: int = 42, depth: int = 30, bins: int = 64):
     """Random forest of full-depth trees on all features (MLlib's depth limit is 30).
 
@@ -130,19 +137,22 @@ def forest(features: list[str], label: str, trees: int = 100, seed: int = 42, de
 
 
 def assemble(df: DataFrame, features: list[str], keys: tuple[str, ...] = ("package_name", "github_repo"),
-             partitions: int = 16) -> DataFrame:
+             partitions: int | None = None) -> DataFrame:
     """Feature vectors over a layout that depends only on the rows themselves.
 
     A forest draws its bootstrap per partition, in row order, so its fit
     depends on how rows are laid out. Rows are hash-partitioned by key into a
     fixed number of partitions and sorted within each, so the same rows always
-    give the same forest whatever order a shuffle delivered them in. Every row
+    give the same forest whatever order a shuffle delivered them in. The number
+    is ``partitions``, or the session's ``FOREST_PARTITIONS`` setting, or 16:
+    raise it with the cluster, and keep it for forests to be compared. Every row
     is kept: a feature without a value, such as the log of a negative
     staleness, counts as 0.
     """
     from pyspark.ml.feature import VectorAssembler
     order = [*keys, *[c for c, t in df.dtypes
                       if c not in keys and not t.startswith(("array", "map", "struct", "vector"))]]
+    partitions = partitions or int(df.sparkSession.conf.get(FOREST_PARTITIONS, "16"))
     laid_out = df.repartition(partitions, *[F.col(k) for k in keys]).sortWithinPartitions(*order)
     filled = laid_out.withColumns({f: F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(0.0))
                                    for f in features})
@@ -209,7 +219,15 @@ def shuffled_folds(df: DataFrame, seed: int = 42, folds: int = 5,
     return df.withColumn("fold", F.floor(u * folds).cast("int"))
 
 
+def capped_trees(model) -> int:
+    """How many trees of a fitted forest were stopped by the depth limit and may not be fully grown."""
+    return sum(tree.depth >= model.getMaxDepth() for tree in model.trees)
+
+
 def importance_rows(outcome: str, features: list[str], model) -> list[tuple]:
+    """(outcome, feature, share) of every feature; warns of trees that the depth limit stopped."""
+    if capped := capped_trees(model):
+        log.warning("%s: %d of %d trees reach the depth limit of %d", outcome, capped, model.getNumTrees, model.getMaxDepth())
     imp = model.featureImportances.toArray()
     total = float(np.sum(imp))
     return [(outcome, f, float(imp[i]) / total if total > 0 else 0.0) for i, f in enumerate(features)]

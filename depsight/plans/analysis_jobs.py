@@ -147,7 +147,10 @@ def predict_vulnerabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold scores: contiguous-fold R^2 per forest outcome, shuffled-fold MAE for prediction."""
+    """Five-fold scores: contiguous-fold R^2 per forest outcome, shuffled-fold MAE for prediction.
+
+    Mean and spread are null where a fold has no score, such as one without rows.
+    """
     st = _st(spark, root)
 
     def build():
@@ -163,7 +166,7 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
         return out
     rows = []
     for model, metric, scores in st.value("cross_validate", build):
-        if scores:
+        if len(scores) == 5:
             mean = sum(scores) / len(scores)
             std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
         else:

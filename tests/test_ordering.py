@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from depsight.functions.ordering import group_quantiles, group_row_index, neighbours, row_index, running, running_total
@@ -139,7 +140,8 @@ def test_balanced_sample_keeps_smaller_class_and_equal_share_of_larger(spark):
         assert kept == {r[0] for r in rows if r[2] == t and r[3] == smaller}
 
 
-def test_bootstrap_interval_matches_exact_resampling(spark):
+@pytest.mark.parametrize("exact_rows", [causal.EXACT_ROWS, 100, 0])
+def test_bootstrap_interval_matches_exact_resampling(spark, exact_rows):
     import numpy as np
 
     rng = np.random.default_rng(1)
@@ -150,7 +152,7 @@ def test_bootstrap_interval_matches_exact_resampling(spark):
             rows.append((cell, f"pkg{cell}{i:04d}", "org/r", treated, float(rng.normal(shift * treated, 2.0))))
     rows.append(("one_class", "solo", "org/r", 1, 3.0))  # a cell with a single class has no interval
     df = spark.createDataFrame(rows, "cell string, package_name string, github_repo string, treated int, y double")
-    ci, _ = causal.bootstrap(df, ["cell"], 2000, 42)
+    ci, _ = causal.bootstrap(df, ["cell"], 2000, 42, exact_rows)
     got = {r.cell: r for r in ci.collect()}
     assert "one_class" not in got
     for cell in ["big", "small"]:

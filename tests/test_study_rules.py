@@ -194,3 +194,19 @@ def test_downloads_follow_their_date(spark, small):
     whole = cohort_jobs.downloads_feature_publish(spark, small).agg(F.sum("total_downloads")).first()[0]
     late = cohort_jobs.downloads_feature_publish(spark, small, "2025-01-01").agg(F.sum("total_downloads")).first()[0]
     assert late < whole
+
+
+def test_forest_layout_follows_the_setting_and_short_trees_are_reported(spark, caplog):
+    rows = spark.createDataFrame([(f"p{i}", "r", float(i), float(i * i)) for i in range(64)],
+                                 "package_name string, github_repo string, x double, y double")
+    assert models.assemble(rows, ["x"]).rdd.getNumPartitions() == 16
+    spark.conf.set(models.FOREST_PARTITIONS, "3")
+    try:
+        data = models.assemble(rows, ["x"])
+        assert data.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(models.FOREST_PARTITIONS)
+    assert models.capped_trees(models.forest(["x"], "y", trees=4).fit(data)) == 0
+    short = models.forest(["x"], "y", trees=4, depth=2).fit(data)
+    assert models.importance_rows("y", ["x"], short) == [("y", "x", 1.0)]
+    assert "4 of 4 trees reach the depth limit of 2" in caplog.text

@@ -9,12 +9,13 @@ collected to the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.functions.ordering import exact_quantiles, group_quantiles, running, running_total
+from depsight.functions.ordering import exact_quantiles, group_quantiles, row_index, running, running_total
 
 
 def _is_missing(col: Column, dtype: str) -> Column:
@@ -202,24 +203,61 @@ def _rank_moments(ranked: DataFrame, keys: list[str], sizes: DataFrame) -> DataF
         (F.sum(F.col("c") * y * y) / F.col("n")).alias("vy"))
 
 
-def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rank correlation for every pair with col_a after col_b, nulls dropped per pair."""
-    pairs = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i)]
-    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                               F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+def _rank_correlation(n: Column, cov: Column, vx: Column, vy: Column) -> Column:
+    return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+
+
+def _complete_pairs(rows: DataFrame, columns: list[str], n: int) -> DataFrame:
+    """(col_a, col_b, n, rho) of all pairs of ``columns``, none of which lacks a value in any of the ``n`` rows.
+
+    Each column is ranked once. Equal rows are counted first; a row's ranks
+    come back together by its position.
+    """
+    counts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = row_index(counts, columns, "_row")
+    cells = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("v")) for i, c in enumerate(columns)])
+    long = placed.select("_row", F.col("_copies").alias("c"), F.explode(cells).alias("x")).select("_row", "c", "x.*")
+    ranked = long.join(_mean_ranks(long, ["k"], "v", "r"), ["k", "v"])
+    wide = ranked.groupBy("_row", "c").agg(*[F.max(F.when(F.col("k") == i, F.col("r"))).alias(f"r{i}")
+                                             for i in range(len(columns))])
+    middle = [F.col(f"r{i}") - (n + 1) / 2.0 for i in range(len(columns))]
+    sums = wide.agg(*[F.sum(F.col("c") * middle[i] * middle[j]).alias(f"s{i}_{j}")
+                      for i in range(len(columns)) for j in range(i + 1)])
+    pairs = F.array(*[F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), F.lit(n).cast("bigint").alias("n"), _rank_correlation(
+        F.lit(n), F.col(f"s{i}_{j}"), F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}")).alias("rho"))
+        for i in range(len(columns)) for j in range(i)])
+    return sums.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+def _gappy_pairs(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(col_a, col_b, n, rho) of each pair over the rows that have both values; every pair has ranks of its own."""
+    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
                       for a, b in pairs])
-    long = df.select(F.explode(cells).alias("c")).select("c.*").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    long = rows.select(F.explode(cells).alias("c")).select("c.*").filter("x IS NOT NULL AND y IS NOT NULL")
     pair = ["col_a", "col_b"]
     counts = long.groupBy(*pair, "x", "y").agg(F.count(F.lit(1)).alias("c"))
     ranked = counts.join(_mean_ranks(counts, pair, "x", "rx"), [*pair, "x"]).join(
         _mean_ranks(counts, pair, "y", "ry"), [*pair, "y"])
     agg = _rank_moments(ranked, pair, counts.groupBy(*pair).agg(F.sum("c").alias("n")))
-    rho = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
-                 F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))
-    out = agg.select("col_a", "col_b", F.col("n").cast("bigint"), rho.alias("rho"))
+    return agg.select(*pair, "n", _rank_correlation(*map(F.col, ("n", "cov", "vx", "vy"))).alias("rho"))
+
+
+def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rank correlation for every pair with col_a after col_b, nulls dropped per pair.
+
+    Columns without a gap are ranked once for all of their pairs. Only a pair
+    with a gap needs ranks over its own rows.
+    """
+    rows = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in columns])
+    gaps = rows.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    whole = [c for c in columns if not gaps[c]]
+    pairs = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i)]
+    gappy = [(a, b) for a, b in pairs if gaps[a] or gaps[b]]
+    parts = ([_complete_pairs(rows, whole, gaps["_rows"])] if len(whole) > 1 else []) + ([_gappy_pairs(rows, gappy)] if gappy else [])
     grid = df.sparkSession.createDataFrame(pairs, "col_a STRING, col_b STRING")
-    return grid.join(out, ["col_a", "col_b"], "left").select(
+    if not parts:
+        return grid.select("col_a", "col_b", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("rho"))
+    return grid.join(reduce(DataFrame.unionByName, parts), ["col_a", "col_b"], "left").select(
         "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rho")
 
 
@@ -275,7 +313,6 @@ def henze_zirkler(df: DataFrame, columns: list[str], block_rows: int = 1024) ->
     at most ``block_rows``, and each pair of blocks is summed by one vectorised
     task, so no task holds more than two blocks.
     """
-    from depsight.functions.ordering import row_index
     from depsight.functions.stats import lognormal_upper_tail
     from depsight.operators.causal import hz_parameters
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, functions as F, types as T
+
+from depsight.functions.ordering import row_index
 from depsight.session import exists
 
 
@@ -59,28 +62,35 @@ def read_existing(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def chunk_ids(df: DataFrame, keys: list[str], n_chunks: int) -> DataFrame:
-    """Attach a chunk number fixed by the row's key (hash modulo the chunk count)."""
-    h = F.xxhash64(*[F.col(k) for k in keys])
-    return df.withColumn("chunk", F.pmod(h, F.lit(n_chunks)).cast("int"))
+def chunk_numbers(rows: DataFrame, keys: list[str], path: str, size: int) -> DataFrame:
+    """(keys, chunk) of every key ever seen, kept at ``path``: new keys fill the last chunk up, then open new ones."""
+    spark, schema = rows.sparkSession, T.StructType([*[rows.schema[k] for k in keys], T.StructField("chunk", T.LongType())])
+    known = read_existing(spark, path, schema)
+    last = known.groupBy("chunk").count().orderBy(F.desc("chunk")).first()
+    taken = last["chunk"] * size + last["count"] if last else 0
+    fresh = row_index(rows.select(*keys).distinct().join(known, same_keys(rows, known, keys), "left_anti"), keys, "_at")
+    fresh.select(*keys, F.floor((F.col("_at") + taken) / size).alias("chunk")).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition on ``keys`` under which nulls are equal."""
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def write_chunks(df: DataFrame, keys: list[str], path: str, size: int = 2500,
                  start: int = 0) -> DataFrame:
-    """Write rows in numbered chunks of about ``size`` rows, resumable from ``start``.
+    """Write rows in numbered chunks of ``size`` keys, resumable from ``start``.
 
-    A row's chunk depends only on its key: the number of chunks is settled by
-    the first run and kept beside the table, so later runs number rows alike
-    even if there are more of them.
+    A key gets its chunk when it is first seen and keeps it: the numbers are
+    kept beside the table, so chunks stay as small when the table grows.
     Only chunks numbered ``start`` or higher are (re)written: dynamic partition
     overwrite replaces exactly those chunk folders and leaves earlier ones.
     """
     spark = df.sparkSession
-    layout = f"{path.rstrip('/')}-layout"
-    if not exists(spark, layout):
-        spark.createDataFrame([(max(1, -(-df.count() // size)),)], "chunks INT").write.parquet(layout)
-    n_chunks = spark.read.parquet(layout).first()["chunks"]
-    chunked = chunk_ids(df, keys, n_chunks).filter(F.col("chunk") >= start).repartition("chunk")
+    numbers = chunk_numbers(df, keys, f"{path.rstrip('/')}-keys", size)
+    chunked = df.join(numbers, same_keys(df, numbers, keys)).select(*[df[c] for c in df.columns], "chunk").filter(
+        F.col("chunk") >= start).repartition("chunk")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,6 +115,16 @@ def test_chunks_keep_their_numbers_as_rows_are_added(spark, tmp_path):
     after = {r.k: r.chunk for r in sinks.write_chunks(spark.range(400).withColumnRenamed("id", "k"), ["k"], path, size=20, start=2).collect()}
     assert all(after[k] == c for k, c in before.items())
     assert {k for k, c in after.items() if c < 2} == {k for k, c in before.items() if c < 2}
+    assert len(after) == 400 and set(Counter(after.values()).values()) == {20}
+
+
+def test_chunks_hold_null_keys_and_fill_the_last_chunk_first(spark, tmp_path):
+    path, schema = str(tmp_path / "chunks"), "a string, b string, v int"
+    first = [("x", None, 1), ("y", "r", 2), (None, None, 3)]
+    sinks.write_chunks(spark.createDataFrame(first, schema), ["a", "b"], path, size=2)
+    rows = sinks.write_chunks(spark.createDataFrame([*first, ("a", "r", 4), ("b", "r", 5)], schema), ["a", "b"], path, size=2).collect()
+    assert sorted(r.v for r in rows) == [1, 2, 3, 4, 5]
+    assert {r.v: r.chunk for r in rows} == {3: 0, 1: 0, 2: 1, 4: 1, 5: 2}
 
 
 def test_stream_goes_on_where_an_earlier_session_stopped(spark, small, tmp_path):

@@ -1,6 +1,6 @@
-"""The dependency graph of the newest snapshot: importance, cycles and core numbers of packages.
+"""The dependency graph of the newest snapshot: importance, cycles, core numbers, and what an account can reach.
 
-Each operator repeats a join and an aggregation over the links until nothing
+Most operators repeat a join and an aggregation over the links until nothing
 changes. Every step is checkpointed, so its lineage stays one step long, and
 popular packages are summed up before the shuffle.
 """
@@ -151,3 +151,48 @@ def dependency_core(links: DataFrame) -> DataFrame:
         core = both.drop("moved")
         if both.filter("moved").isEmpty():
             return core.withColumnRenamed("source", "package_name")
+
+
+def account_reach(repo_stats: DataFrame, version_projects: DataFrame, dependencies: DataFrame, system: str = "PYPI") -> DataFrame:
+    """(login, packages, direct_dependents, dependents): packages an account works on, and all that depend on them.
+
+    Many accounts work on exactly the same packages. Their dependents are
+    counted once for all of them: accounts with the same packages share a
+    ``team``, two 64-bit hashes over the set of package names.
+    """
+    people = repo_stats.select("github_repo", F.explode("contributors").alias("login")).dropna().distinct()
+    repos = version_projects.filter((F.col("System") == system) & (F.col("ProjectType") == "GITHUB")).select(
+        F.col("Name").alias("package_name"), F.col("ProjectName").alias("github_repo")).dropna().distinct()
+    owned = people.join(repos, "github_repo").select("login", "package_name").distinct().checkpoint()
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "package_name")) for seed in ("a", "b")]
+    accounts = owned.groupBy("login").agg(F.struct(*hashes).alias("team"), F.count(F.lit(1)).alias("packages")).checkpoint()
+    speakers = accounts.groupBy("team").agg(F.min("login").alias("login"))  # one account of each team stands for it
+    teams = owned.join(speakers, "login").select("team", "package_name")
+
+    rows = dependencies.filter(F.col("System") == system)
+    newest = F.lit(rows.agg(F.max("SnapshotAt")).first()[0]).cast("timestamp_ntz")
+    links = (rows.filter(F.col("SnapshotAt") == newest).groupBy(F.col("Name").alias("dependent"), F.col("Dependency.Name").alias("package_name"))
+             .agg(F.max(F.coalesce(F.col("MinimumDepth") == 1, F.lit(False))).alias("direct")).dropna())
+    met = links.join(teams, "package_name").select("team", "dependent", "direct", F.lit(False).alias("own"))
+    own = teams.select("team", F.col("package_name").alias("dependent"), F.lit(False).alias("direct"), F.lit(True).alias("own"))
+    reached = met.unionByName(own).groupBy("team", "dependent").agg(F.max("direct").alias("direct"), F.max("own").alias("own"))
+    counts = reached.groupBy("team").agg(F.count_if(F.col("direct") & ~F.col("own")).alias("direct_dependents"),
+                                         F.count_if(~F.col("own")).alias("dependents"))
+    return accounts.join(counts, "team").select("login", "packages", "direct_dependents", "dependents")
+
+
+ACCOUNT_REACH_SQL = """
+WITH o AS (SELECT DISTINCT login, v.Name AS package_name
+           FROM (SELECT github_repo, unnest(contributors) AS login FROM repo_stats) p
+           JOIN version_projects v ON v.ProjectName = p.github_repo
+           WHERE v.System = 'PYPI' AND v.ProjectType = 'GITHUB' AND login IS NOT NULL AND v.Name IS NOT NULL),
+d AS (SELECT DISTINCT Name, Dependency.Name AS dep_name, MinimumDepth FROM dependencies
+      WHERE System = 'PYPI' AND SnapshotAt = (SELECT max(SnapshotAt) FROM dependencies WHERE System = 'PYPI')),
+r AS (SELECT o.login, d.Name, bool_or(coalesce(MinimumDepth = 1, false)) AS direct FROM o JOIN d ON d.dep_name = o.package_name
+      WHERE d.Name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM o x WHERE x.login = o.login AND x.package_name = d.Name)
+      GROUP BY o.login, d.Name),
+p AS (SELECT login, count(*) AS packages FROM o GROUP BY login),
+c AS (SELECT login, count(*) FILTER (direct) AS direct_dependents, count(*) AS dependents FROM r GROUP BY login)
+SELECT p.login, packages, coalesce(direct_dependents, 0) AS direct_dependents, coalesce(dependents, 0) AS dependents
+FROM p LEFT JOIN c ON c.login = p.login
+"""

@@ -106,7 +106,7 @@ def parse_repo_slugs(repos: DataFrame, column: str = "github_repo") -> DataFrame
 
 def distinct_repos(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null repo names of one column."""
-    return df.select(F.col(column).alias("github_repo")).dropna().distinct()
+    return df.select(column).dropna().distinct()
 
 
 def _typed_field(body: Column, name: str, kind: str) -> Column:

@@ -6,10 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from depsight.operators import cohort, names, network, panel, shifts, upgrades
+from depsight.operators import cohort, names, network, panel, periods, shifts, upgrades
 from depsight.operators.scorecard import normalize_repo
 from depsight.plans import analysis_jobs, repo_jobs, stages
 from depsight.plans.study import Study
+from depsight.session import checkpoint_root
+from depsight.sources import sinks
 
 
 def _links(st: Study) -> DataFrame:
@@ -32,6 +34,20 @@ def dependency_core(spark: SparkSession, root: str) -> DataFrame:
     return network.dependency_core(_links(Study.of(spark, root)))
 
 
+def account_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many packages an account works on, and how many depend on them."""
+    st = Study.of(spark, root)
+    return network.account_reach(st.table("repo_stats"), st.table("version_projects"), st.table("dependencies"))
+
+
+def dependency_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The dependency history as periods of validity, published; a later run takes in only new snapshots."""
+    st = Study.of(spark, root)
+    checkpoint_root(spark)
+    log = periods.take_in(st.table("dependencies"), st.state("dependency_changes"))
+    return sinks.write_table(periods.periods(log), st.folder("dependency_periods"))
+
+
 def practice_change_effects(spark: SparkSession, root: str) -> DataFrame:
     """How a repository's vulnerability count moves when it takes up or drops a practice."""
     st = Study.of(spark, root)

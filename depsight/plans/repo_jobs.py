@@ -8,6 +8,7 @@ from depsight.operators import assembly, repos, scorecard
 from depsight.plans import stages
 from depsight.plans.study import Study
 from depsight.sources import jsonlog, sinks
+from depsight.sources.tables import read_table
 
 
 def repo_list_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -114,11 +115,31 @@ def vulnerability_counts(spark: SparkSession, root: str) -> DataFrame:
         "repo", scorecard.vulnerability_count(F.col("scorecard.checks")).alias("vulnerabilities_detected"))
 
 
-def pending_repos(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort repos whose metadata is still to be fetched; malformed repo keys are published beside."""
-    st = Study.of(spark, root)
-    slugs = repos.parse_repo_slugs(stages.spans(st).select("github_repo").distinct())
-    sinks.write_table(slugs.filter("NOT valid").select("github_repo"), st.folder("malformed_repos"))
+def _not_fetched(spark: SparkSession, root: str, names: DataFrame, column: str, rejected: str) -> DataFrame:
+    """(column, owner, repo) of distinct repo names without metadata; malformed ones are published as ``rejected``."""
+    slugs = repos.parse_repo_slugs(names, column)
+    sinks.write_table(slugs.filter("NOT valid").select(column), Study.of(spark, root).folder(rejected))
     fetched = repo_metadata_fetch_append(spark, root).select(F.lower("full_name").alias("key")).dropna().distinct()
     named = slugs.filter("valid").withColumn("key", F.lower(F.concat_ws("/", "owner", "name")))
-    return named.join(fetched, "key", "left_anti").select("github_repo", "owner", F.col("name").alias("repo"))
+    return named.join(fetched, "key", "left_anti").select(column, "owner", F.col("name").alias("repo"))
+
+
+def pending_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort repos whose metadata is still to be fetched; malformed repo keys are published beside."""
+    names = stages.spans(Study.of(spark, root)).select("github_repo").distinct()
+    return _not_fetched(spark, root, names, "github_repo", "malformed_repos")
+
+
+def scorecard_fetch_list(spark: SparkSession, root: str, scorecards: str | list[str] | None = None) -> DataFrame:
+    """Scanned repos whose metadata is still to be fetched; malformed repo names are published beside.
+
+    ``scorecards`` names the files of a published scorecard table: a file, a
+    folder, a pattern or a list of them. Without it the table of this study is
+    used. It is an error if no file matches.
+    """
+    if scorecards is None:
+        st = Study.of(spark, root)
+        stages.scorecard_long(st)
+        scorecards = st.folder("scorecard_long")
+    names = repos.distinct_repos(read_table(spark, scorecards, ["repo_name"]), "repo_name")
+    return _not_fetched(spark, root, names, "repo_name", "malformed_scanned_repos")

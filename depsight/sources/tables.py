@@ -7,13 +7,9 @@ push filters into the Parquet scan.
 
 from __future__ import annotations
 
-import glob as _glob
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from depsight.session import exists, is_local_path, local_part
-
 PACKAGE_REF = "STRUCT<System: STRING, Name: STRING, Version: STRING>"
 
 SCHEMAS: dict[str, str] = {
@@ -51,21 +47,15 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def _expand(spark: SparkSession, paths: list[str]) -> list[str]:
-    found: list[str] = []
-    for path in paths:
-        if is_local_path(path) and any(ch in path for ch in "*?["):
-            found.extend(sorted(_glob.glob(local_part(path))))
-        elif is_local_path(path):
-            p = local_part(path)
-            if os.path.isdir(p):
-                if any(n.endswith(".parquet") or n.startswith("part-") for n in os.listdir(p)):
-                    found.append(path)
-            elif os.path.exists(p):
-                found.append(path)
-        elif exists(spark, path):
-            found.append(path)
-    return found
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a file, folder or pattern leads to any Parquet file, on every file system that Spark reads."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
 
 
 def read_table(spark: SparkSession, paths: str | list[str], columns: list[str] | None = None,
@@ -77,7 +67,7 @@ def read_table(spark: SparkSession, paths: str | list[str], columns: list[str] |
     otherwise flow silently into every later step.
     """
     plist = [paths] if isinstance(paths, str) else list(paths)
-    found = _expand(spark, plist)
+    found = [path for path in plist if _holds_data(spark, path)]
     if not found:
         raise FileNotFoundError(f"no Parquet files at {plist}")
     reader = spark.read.schema(schema) if schema else spark.read

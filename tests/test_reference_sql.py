@@ -11,8 +11,8 @@ import os
 
 import pytest
 
-from depsight.operators import cohort, graph, lag, repos, scorecard
-from depsight.plans import cohort_jobs, lag_jobs, repo_jobs
+from depsight.operators import cohort, graph, lag, network, periods, repos, scorecard
+from depsight.plans import cohort_jobs, lag_jobs, network_jobs, repo_jobs
 from depsight.testing.compare import run_duckdb, same_rows
 
 CASES = {
@@ -43,6 +43,8 @@ CASES = {
     "repos_without_scorecard": (repo_jobs.repos_without_scorecard, scorecard.REPOS_WITHOUT_SCORECARD_SQL),
     "release_intervals": (lag_jobs.release_intervals, lag.RELEASE_INTERVALS_SQL),
     "vulnerable_exposure": (lag_jobs.vulnerable_dependency_exposure, lag.VULNERABLE_DEPENDENCY_EXPOSURE_SQL),
+    "account_reach": (network_jobs.account_reach, network.ACCOUNT_REACH_SQL),
+    "dependency_periods": (network_jobs.dependency_periods, periods.DEPENDENCY_PERIODS_SQL),
 }
 
 

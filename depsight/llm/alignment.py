@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, functions as F
 from depsight.llm.common import WordCache, kept, sized, stored
 
 #: Both tokenizers end a token before a space that follows a visible character or stands alone
-#: before one, so these stretches are tokenized apart.
-STRETCH = re.compile(r" *(?:[^ ]+(?:(?<=\s) (?!\S) *)?)+(?: +\Z)?| +")
+#: before one, between a letter and a mark, and before a single line break, so these stretches
+#: are tokenized apart. Without the marks behind them, words repeat far more often.
+STRETCH = re.compile(r" *+\n?[A-Za-zß-öø-ÿ]++(?=[^\w\s]|\n\S)|[^\w\s]++(?=\n\S)"
+                     r"| *(?:[^ ]+(?:(?<=\s) (?!\S) *)?)+(?: +\Z)?| +")
 #: Characters of a range; only longer documents have more than one.
 RANGE_CHARS = 100_000
 #: Fragments that one merge joins.
@@ -129,11 +131,17 @@ class Aligner:
         gc.set_threshold(100_000)  # the cache holds no cycles, and looking for them takes a fifth of the time
 
     def tokens(self, stretches: list[str]) -> Iterator[Tokens]:
-        """Both tokenizations of stretches that each begin with a space."""
+        """Both tokenizations of stretches.
+
+        The piece model puts a space before a text. It stands for a stretch's
+        own first space, or is taken off again with a line break behind it,
+        which never shares a piece with what follows.
+        """
         firsts = self.first.encode_batch_fast(stretches, add_special_tokens=False)
-        seconds = self.second.encode([s[1:] for s in stretches], num_threads=1)  # it puts a space before a text
+        seconds = self.second.encode([s[1:] if s[0] == " " else "\n" + s for s in stretches], num_threads=1)
         for text, first, b in zip(stretches, firsts, seconds):
             a, want = first.ids, text.encode("utf-8", "surrogatepass")
+            b = b if text[0] == " " else b[2:]
             yield Tokens(a, b, b"".join([self.a_bytes[i] for i in a]) == want == b"".join([self.b_bytes[i] for i in b]))
 
     def fragment_of(self, tokens: Tokens, low: int, high: int) -> Fragment:

@@ -14,10 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import WordCache, kept
+from depsight.llm.common import WordCache, give_back, kept
 
-#: No piece holds a space behind its first letters, so these stretches are segmented apart.
-STRETCH = re.compile("▁*[^▁]+|▁+")
+#: No piece holds a space behind its first letters, a line break, or a letter with a mark behind
+#: it, so these stretches are segmented apart.
+STRETCH = re.compile(r"▁*+\n?[A-Za-zß-öø-ÿ]++(?=[^\w▁])|[^\w\s▁]++(?=\n)|▁*[^▁]+|▁+")
 
 #: Rows handed back to Spark at once: their ids take several times the memory of the texts.
 OUTPUT_ROWS = 500
@@ -47,6 +48,8 @@ class PieceLattice:
         scores = [self.model.get_score(i) for i in range(size)]
         plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i)
                                                 or self.model.is_byte(i) or self.model.is_unused(i))]
+        if any(len(STRETCH.findall(self.model.id_to_piece(i))) > 1 for i in plain):
+            raise ValueError("this model has pieces that reach over the stretches in which texts are segmented")
         total = math.log(sum(1 / (k + 2.7) for k in range(len(plain))))
         self.trie: dict = {}  # letter -> [letters that follow, piece that ends here or None, its score]
         for rank, i in enumerate(sorted(plain, key=lambda i: (-scores[i], i))):
@@ -144,7 +147,7 @@ def _segmenter(path: str) -> tuple[WordCache, Callable]:
     def work(stretches: list[str]) -> Iterator[bytes]:
         for ids, score, loss in map(lattice.two_best, stretches):
             yield struct.pack(f"={HEAD // 2}d{len(ids)}i", score, loss, *ids)
-    return WordCache(work, 200_000), lru_cache(20_000)(lattice.n_best)
+    return WordCache(work, 120_000), lru_cache(20_000)(lattice.n_best)
 
 
 def _unpack(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -212,6 +215,7 @@ def encode_documents(docs: DataFrame, path: str, n: int = 4) -> DataFrame:
                 rows = batch.iloc[at:at + OUTPUT_ROWS]
                 found = pd.DataFrame([encode(t, path, n) for t in rows["text"]], columns=["ids", "score", "others"])
                 yield found.assign(doc_id=rows["doc_id"].to_numpy())
+        give_back()
 
     ids = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(segment, ENCODED)
     return ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.size("ids").alias("n_pieces"),

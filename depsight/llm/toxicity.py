@@ -10,12 +10,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from depsight.llm.common import give_back, release, stored, without
+from depsight.llm.common import give_back, release, stored
 
 #: Labelled rows of each class that the lexicon and the score are fitted on, about.
 TRAIN_ROWS = 8_000
-#: Most lexicon entries, strongest first.
-LEXICON_TERMS = 2_000
 #: Words on each side of a hit that its context covers.
 WINDOW = 8
 QUOTED = 0.25
@@ -171,8 +169,7 @@ def _marked(counts: DataFrame, bad: float, good: float, tries: int) -> DataFrame
     evidence = F.col("bad") * F.log(share / all_bad) + F.when(
         F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - all_bad))).otherwise(0.0)
     return counts.filter("bad > 2").withColumn("evidence", evidence).withColumn("weight", share).filter(
-        (share >= 0.8) & (F.col("evidence") > math.log(tries) + math.log(100))).orderBy(
-        F.desc("evidence"), "word").limit(LEXICON_TERMS)
+        (share >= 0.8) & (F.col("evidence") > math.log(tries) + math.log(100)))
 
 
 def learn_lexicon(sample: DataFrame) -> tuple[dict[str, float], dict[str, float], frozenset[str]]:
@@ -216,8 +213,8 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2)
     return beta
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
-    """(doc_id, score, predicted) of every document; score is the chance that it is labelled toxic.
+def with_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None, name: str) -> DataFrame:
+    """``docs`` and, as column ``name``, the chance that each row's text is labelled toxic.
 
     The lexicon and the score's weights are learned from about ``TRAIN_ROWS``
     labelled rows of each class, picked by a hash, out of the ``labels`` rows
@@ -229,13 +226,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     usable = (usable if learn_from is None else usable.filter(learn_from)).select(
         F.col("doc_id").alias("_doc"), F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    nothing = docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    nothing = docs.withColumn(name, F.lit(0.0))
     if len(sizes) < 2:
         return nothing
     place = F.pmod(F.xxhash64("_doc"), F.lit(1_000_000)) / 1e6
     picked = usable.filter(place < F.when(F.col("toxic") == 1, TRAIN_ROWS / sizes[1]).otherwise(TRAIN_ROWS / sizes[0]))
-    text = docs.select("doc_id", "text")
-    sample = stored(text.join(F.broadcast(picked), F.col("doc_id") == F.col("_doc")).select("toxic", "text"), "toxic-sample")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_doc")).select("toxic", "text"),
+                    "toxic-sample")
     features = _features(*learn_lexicon(sample))
     rows = sample.select("toxic", features("text").alias("f")).select("toxic", "f.*").toPandas()
     if rows["toxic"].nunique() < 2:
@@ -243,13 +240,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     x = np.column_stack([rows["peak"], np.log1p(rows["window"]), np.log1p(rows["total"])])
     share = {k: sizes[k] / max(1, (rows["toxic"] == k).sum()) for k in (0, 1)}
     beta = _fit(x, rows["toxic"].to_numpy(float), rows["toxic"].map(share).to_numpy() / sum(sizes.values()) * len(rows))
-    scored = text.select("doc_id", features("text").alias("f"))
-    line = (F.col("f.peak") * float(beta[0]) + F.log1p("f.window") * float(beta[1])
-            + F.log1p("f.total") * float(beta[2]) + float(beta[3]))
-    return scored.select("doc_id", (1 / (1 + F.exp(-line))).alias("score")).withColumn(
-        "predicted", (F.col("score") >= REJECT).cast("int"))
+    found = F.col(name)
+    line = (found["peak"] * float(beta[0]) + F.log1p(found["window"]) * float(beta[1])
+            + F.log1p(found["total"]) * float(beta[2]) + float(beta[3]))
+    return docs.withColumn(name, features("text")).withColumn(name, 1 / (1 + F.exp(-line)))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
+    """(doc_id, score, predicted) of every document; see ``with_toxicity``."""
+    scored = with_toxicity(docs.select("doc_id", "text"), labels, learn_from, "score")
+    return scored.select("doc_id", "score", (F.col("score") >= REJECT).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` that do not score as toxic."""
-    return without(docs, toxicity_scores(docs, labels, learn_from).filter("predicted = 1").select("doc_id"))
+    """The rows of ``docs`` that do not score as toxic, each judged by its own text, whatever its id."""
+    name = "_toxicity"
+    while name in docs.columns:
+        name += "_"
+    return with_toxicity(docs, labels, learn_from, name).filter(F.col(name) < REJECT).drop(name)

@@ -254,6 +254,13 @@ def test_toxicity_is_learned_and_quotation_counts_less(spark, odd):
     assert found[1004]["score"] < found[0]["score"]
     assert {r.score for r in toxicity.toxicity_scores(odd, labels.limit(0)).collect()} == {0.0}
 
+    # rows are judged by their texts: a null id, a repeated one and a column of the score's name change nothing
+    toxic, clean = (next(t for i, t in rows if found[i].predicted == p) for p in (1, 0))
+    more = spark.createDataFrame([(None, toxic, "a"), (None, clean, "b"), (1, toxic, "c"), (1, clean, "d"), (2, None, "e")],
+                                 "doc_id long, text string, _toxicity string")
+    left = toxicity.drop_toxic(docs.withColumn("_toxicity", F.lit("x")).unionByName(more), labels, F.col("doc_id") % 3 != 1)
+    assert sorted(r._toxicity for r in left.filter("_toxicity <> 'x'").collect()) == ["b", "d", "e"]
+
 
 def test_languages_are_told_apart(spark, odd):
     rng = random.Random(10)

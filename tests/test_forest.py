@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from depsight.functions import forest
+from depsight.operators import models
+
+
+def _rows(spark, n=600):
+    rng = random.Random(3)
+    rows = [(f"p{i}", "r", rng.random(), float(rng.randrange(3)), i % 3 > 0) for i in range(n)]
+    df = spark.createDataFrame(rows, "package_name string, github_repo string, x double, z double, train boolean")
+    return models.assemble(df.withColumn("y", F.when(F.col("x") > 0.5, 10.0).otherwise(0.0) + F.col("z")), ["x", "z"])
 
 
 def test_tree_parts_rows_until_their_labels_agree():
@@ -15,3 +26,11 @@ def test_tree_parts_rows_until_their_labels_agree():
     assert tree.value[tree.ends(x, owner)].tolist() == y.tolist() and tree.depth.max() == 2
     # 12.75 in all: 12.25 between the two labels of 5 and the rest, 0.5 between 1 and 2
     assert gains.tolist() == pytest.approx([0.5, 12.25])
+
+
+def test_every_fold_is_scored_by_a_forest_that_did_not_see_it(spark):
+    folds = models.shuffled_folds(_rows(spark).drop("train"))
+    scores = models.fold_scores(folds, ["x", "z"], "y", "fold", "r2", trees=3)
+    assert len(scores) == 5 and min(scores) > 0.9
+    assert models.fold_scores(folds.filter("fold < 4"), ["x", "z"], "y", "fold", "mae", trees=3)[3] < 1
+    assert len(models.fold_scores(folds.filter("fold < 4"), ["x", "z"], "y", "fold", "mae", trees=3)) == 4

@@ -19,6 +19,18 @@ def _rows(spark, n=600):
     return models.assemble(df.withColumn("y", F.when(F.col("x") > 0.5, 10.0).otherwise(0.0) + F.col("z")), ["x", "z"])
 
 
+def test_forest_is_the_same_whether_its_upper_part_is_split_by_all_tasks_or_by_one(spark, monkeypatch):
+    data = _rows(spark).withColumns({"model": F.lit(0), "scored": F.lit(True)})
+    settings = forest.Forest(["x", "z"], "y", trees=5)
+    whole = settings.fit_each(data)[0]
+    monkeypatch.setattr(forest, "LOCAL_ROWS", 40)
+    parts = settings.fit_each(data)[0]
+    assert parts.importances == pytest.approx(whole.importances) and parts.depths == whole.depths
+    assert whole.importances[0] > 0.9 and whole.importances.sum() == pytest.approx(1)
+    for side in (True, False):
+        assert parts.scores[side] == pytest.approx(whole.scores[side]) and whole.scores[side][0] > 0.95
+
+
 def test_tree_parts_rows_until_their_labels_agree():
     x, y = np.array([[0, 3], [1, 3], [1, 4], [2, 4]], "u2"), np.array([1.0, 2.0, 5.0, 5.0])
     owner = forest.owners([np.zeros(2), np.zeros(1)])

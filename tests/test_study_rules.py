@@ -221,3 +221,14 @@ def test_forest_layout_follows_the_setting_and_short_trees_are_reported(spark, c
     short = models.forest(["x"], "y", trees=4, depth=2).fit(data)
     assert models.importance_rows("y", ["x"], short) == [("y", "x", 1.0)]
     assert "4 of 4 trees reach the depth limit of 2" in caplog.text
+
+
+def test_tables_of_a_study_are_joined_where_their_rows_are(spark, tmp_path):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    Study.of(spark, str(tmp_path))
+    rows = spark.range(100)
+
+    def plan(right):
+        return rows.join(right, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan(spark.range(50))
+    assert "BroadcastHashJoin" in plan(F.broadcast(spark.range(50)))

@@ -2,7 +2,8 @@
 
 Most operators repeat a join and an aggregation over the links until nothing
 changes. Every step is checkpointed, so its lineage stays one step long, and
-popular packages are summed up before the shuffle.
+popular packages are summed up before the shuffle. Links that every step reads
+are laid out once by the package that the step joins them on.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def direct_links(dependencies: DataFrame, system: str = "PYPI") -> DataFrame:
         "source <> target").distinct()
 
 
+def laid_out(links: DataFrame, key: str) -> DataFrame:
+    """``links`` kept in partitions by ``key``, so that joins on it leave them where they are; to be unpersisted."""
+    return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist()
+
+
 def importance(links: DataFrame, settled: float = 1e-11) -> DataFrame:
     """(package_name, importance): long-run share of visits of a random walk over the links.
 
@@ -33,7 +39,7 @@ def importance(links: DataFrame, settled: float = 1e-11) -> DataFrame:
     """
     names = links.select(F.explode(F.array("source", "target")).alias("package_name")).distinct().checkpoint()
     out = links.groupBy("source").agg(F.count(F.lit(1)).alias("links"))
-    shares = links.join(out, "source").select("source", "target", (FOLLOW / F.col("links")).alias("share")).checkpoint()
+    shares = laid_out(links.join(out, "source").select("source", "target", (FOLLOW / F.col("links")).alias("share")), "source")
     step = names.withColumn("visits", F.lit(1.0))
     total, found = names.count(), [step]
     while True:
@@ -47,6 +53,7 @@ def importance(links: DataFrame, settled: float = 1e-11) -> DataFrame:
             merged = reduce(DataFrame.unionByName, found).groupBy("package_name").agg(F.sum("visits").alias("visits"))
             found = [merged.checkpoint()]
         if settles:
+            shares.unpersist()
             return found[0].select("package_name", (F.col("visits") / F.lit(float(total) or 1.0)).alias("importance"))
 
 

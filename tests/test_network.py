@@ -268,3 +268,12 @@ def test_affected_releases_need_their_own_name(spark):
     found = upgrades.affected_releases(spark.createDataFrame([advisory("lib", "1", "A"), advisory("lib", "1", "A"), other, ("lib", "3", None)], ADVISORIES))
     assert Counter(map(tuple, found.collect())) == {("lib", "1", "A"): 1}
     assert lag.ADVISORY_SCHEMA  # the same reading of advisories as the lag jobs
+
+
+def test_laid_out_links_stay_in_place_when_joined_by_their_key(spark):
+    links = network.laid_out(spark.createDataFrame(sorted(GRAPHS[1]), LINKS), "source")
+    assert links.count() == len(GRAPHS[1])
+    step = links.groupBy("target").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("target", "source").checkpoint()
+    plan = links.hint("merge").join(step, "source")._jdf.queryExecution().executedPlan().toString()
+    links.unpersist()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1  # only the step is shuffled

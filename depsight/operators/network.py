@@ -146,7 +146,7 @@ def dependency_core(links: DataFrame) -> DataFrame:
     which k neighbours have at least k themselves, until none falls. Numbers
     of neighbours are counted by value before they meet at a package.
     """
-    ways = links.unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"))).distinct().checkpoint()
+    ways = laid_out(links.unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"))).distinct(), "target")
     core = ways.groupBy("source").agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")).checkpoint()
     down = Window.partitionBy("source").orderBy(F.desc("value"))
     while True:
@@ -157,6 +157,7 @@ def dependency_core(links: DataFrame) -> DataFrame:
             "source", "neighbours", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("moved")).checkpoint()
         core = both.drop("moved")
         if both.filter("moved").isEmpty():
+            ways.unpersist()
             return core.withColumnRenamed("source", "package_name")
 
 

@@ -10,24 +10,16 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from depsight.session import run_folder, ship_package
+from depsight.session import bound_batches, run_folder, ship_package
 
 #: Up to this many ids (8 bytes each) are sent to every executor; more are shuffled.
 BROADCAST_IDS = 1_000_000
-#: Bytes of one Arrow batch of rows on its way to a Python worker.
-BATCH_BYTES = "4m"
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare(spark: SparkSession) -> None:
-    """Ready a session for texts: ship this package, and bound Arrow batches by their bytes.
-
-    Spark bounds them by rows alone unless told otherwise, and 10,000 long
-    texts take hundreds of megabytes in every worker. A session's own setting stays.
-    """
+    """Ready a session for texts: ship this package, and bound Arrow batches by their bytes."""
     ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    bound_batches(spark)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -232,3 +232,14 @@ def test_tables_of_a_study_are_joined_where_their_rows_are(spark, tmp_path):
         return rows.join(right, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan(spark.range(50))
     assert "BroadcastHashJoin" in plan(F.broadcast(spark.range(50)))
+
+
+def test_a_study_sends_long_texts_to_python_in_small_batches(spark, tmp_path):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    Study.of(spark, str(tmp_path))
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))  # 30 MB in one partition
+
+    def sizes(batches):
+        yield from (batch.iloc[:1].assign(text=str(len(batch))) for batch in batches)
+    found = [int(r.text) for r in texts.mapInPandas(sizes, "text string").collect()]
+    assert sum(found) == 3000 and max(found) < 1000

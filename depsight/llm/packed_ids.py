@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -12,14 +13,22 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from depsight.llm.common import WordCache, kept
+from depsight.llm.common import kept
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1 << 16
-#: Texts whose words are looked up together.
+#: Texts that are encoded at once.
 TEXTS = 100
-#: Marks that never join the letter or digit before them in a token.
-ENDINGS = ".,;:!?%$&#*"
+#: Words whose ids a Python worker holds at least.
+HELD = 800_000
+#: Letters of plain words, which may also have ASCII digits and marks.
+LETTER = "a-zß-öø-ÿ"
+PLAIN = re.compile("[!-~ß-öø-ÿ]+")
+#: What the tokenizer makes of a plain word before its model sees it.
+PART = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTER}]+|[0-9]|[^{LETTER}0-9]+")
+#: Words of a text; marks behind plain letters are words of their own, as they never join a letter in a token.
+WORD = re.compile(rf"[{LETTER}]++(?=[.,;:!?%$&#*)]*+(?:[ \n\t]|$))|[^ \n\t]+")
+WIDE = re.compile("[^\x00-\xff]")
 BLOCK = ("part int, block int, width int, n_ids long, doc_ids array<long>, lengths array<long>, packed binary")
 
 
@@ -47,42 +56,60 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
 
 
-def _words(path: str) -> WordCache:
-    """Ids of a word as little-endian 32-bit integers."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds(dict):
+    """Ids of words as little-endian 32-bit integers, each word encoded once while it stays in use.
+
+    A word of plain letters goes to the tokenizer's model directly, and one with
+    digits and marks is the sum of its parts. The tokenizer itself, which takes
+    several times as long, gets only words with other characters in them. A
+    Python worker keeps the ids over its tasks: once ``HELD`` words are there,
+    they become the older half, from which words still in use are taken back.
+    """
 
-    tokenizer = Tokenizer.from_file(path)
-    model = tokenizer.model
-
-    def work(new: list[str]) -> Iterator[bytes]:
-        """A word with marks at its end is the sum of both, so its stem is only encoded once.
-
-        The tokenizer only lower-cases a word of ASCII letters, so its model takes such a word directly.
-        """
-        stems = [w.rstrip(ENDINGS) for w in new]
-        stems = [s if s[-1:].lower().isalnum() else w for s, w in zip(stems, new)]
-        ends = [w[len(s):] for s, w in zip(stems, new)]
-        others = []
-        for part in {*stems, *ends}:
-            if part in words:
-                continue
-            if part.isascii() and part.isalpha():
-                words[part] = array("I", [t.id for t in model.tokenize(part.lower())]).tobytes()
-            else:
-                others.append(part)
-        found = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        words.update((p, array("I", f.ids).tobytes()) for p, f in zip(others, found))
-        return (words[s] + words[e] for s, e in zip(stems, ends))
-    words = WordCache(work)
-    return words
-
-
-def encode(texts: list[str | None], words: WordCache) -> list[bytes]:
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, self.older = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
+        letters = re.findall(f"[{LETTER}]", "".join(map(chr, range(128, 256))))
+        self.spelled = {ord(x): self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > HELD:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(word)
+        if found is None:
+            found = self.work(word)
+        self[word] = found
+        return found
+
+    def work(self, word: str) -> bytes:
+        low = word.lower()
+        if not (low.isascii() and low.isalpha()):
+            if not PLAIN.fullmatch(low) or "<|" in low:  # the tokenizer looks for its control tokens in texts
+                return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            parts = PART.findall(low)
+            if len(parts) > 1:
+                return b"".join([self[p] for p in parts])
+            low = low.translate(self.spelled)
+        return array("I", [t.id for t in self.model.tokenize(low)]).tobytes()
+
+
+def _words(path: str) -> WordIds:
+    return WordIds(path)
+
+
+def encode(texts: list[str | None], words: WordIds) -> list[bytes]:
     """Ids of whole texts. White space always separates tokens, so a text is the sum of its words."""
-    split = [t.replace("\n", " ").replace("\t", " ").split(" ") if t else [] for t in texts]
-    words.learn(set().union(*split))
-    return [b"".join(map(words.__getitem__, found)) for found in split]
+    return [b"".join(map(words.__getitem__, WORD.findall(lowered(t)))) if t else b"" for t in texts]
+
+
+def lowered(text: str) -> str:
+    """The text in lower case, as the tokenizer has it, where this changes letter by letter; else as it is."""
+    return text if "<|" in text or WIDE.search(text) else text.lower()
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 1) -> str:

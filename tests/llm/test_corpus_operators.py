@@ -312,6 +312,14 @@ def test_words_with_marks_encode_like_whole_texts():
     assert ids == [f.ids for f in found]
 
 
+def test_words_of_plain_letters_digits_and_marks_need_only_the_model():
+    words = packed_ids._words(packed_ids.tokenizer_path())
+    texts = ["Été (don't), o'Reilly's 3.5%\n--'s x_1 'LL", "Straße:\t555-0100, a.b@c.de"]  # made up
+    want = [f.ids for f in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    words.tokenizer = None
+    assert [np.frombuffer(e, "<u4").tolist() for e in packed_ids.encode(texts, words)] == want
+
+
 def test_n_best_segmentations_match_all_segmentations():
     lattice = pieces.PieceLattice(pieces.model_path())
 

@@ -243,3 +243,10 @@ def test_a_study_sends_long_texts_to_python_in_small_batches(spark, tmp_path):
         yield from (batch.iloc[:1].assign(text=str(len(batch))) for batch in batches)
     found = [int(r.text) for r in texts.mapInPandas(sizes, "text string").collect()]
     assert sum(found) == 3000 and max(found) < 1000
+
+
+def test_texts_of_a_study_go_through_each_python_function_once(spark, small):
+    payloads, log = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("registry_payloads", "scan_log"))
+    for found in (lag.release_catalog(payloads), lag.requirement_table(payloads),
+                  scorecard.scan_entries(log)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

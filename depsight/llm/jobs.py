@@ -55,7 +55,7 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The four best segmentations of every document into pieces."""
-    return pieces.encode_documents(table(spark, root, "documents"), pieces.model_path())
+    return pieces.encode_documents(table(spark, root, "documents"), pieces.model_path(), held=600_000)
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ STRETCH = re.compile(r"▁*+\n?[A-Za-zß-öø-ÿ]++(?=[^\w▁])|[^\w\s▁]++(?=\
 
 #: Rows handed back to Spark at once: their ids take several times the memory of the texts.
 OUTPUT_ROWS = 500
+#: Stretches whose segmentation a Python worker holds at least; twice as many take about 55 MB.
+HELD = 120_000
 #: Cells of four bytes that hold the two scores in front of a stretch's ids.
 HEAD = 4
 ENCODED = ("doc_id string, ids array<int>, score double, others array<struct<score: double, "
@@ -147,7 +149,7 @@ def _segmenter(path: str) -> tuple[WordCache, Callable]:
     def work(stretches: list[str]) -> Iterator[bytes]:
         for ids, score, loss in map(lattice.two_best, stretches):
             yield struct.pack(f"={HEAD // 2}d{len(ids)}i", score, loss, *ids)
-    return WordCache(work, 120_000), lru_cache(20_000)(lattice.n_best)
+    return WordCache(work, HELD), lru_cache(20_000)(lattice.n_best)
 
 
 def _unpack(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -201,15 +203,17 @@ def decode(ids: Column, path: str) -> Column:
     return spell(ids)
 
 
-def encode_documents(docs: DataFrame, path: str, n: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, n: int = 4, held: int = HELD) -> DataFrame:
     """(doc_id, n_pieces, score, ids, others): the ``n`` best segmentations of every whole text into pieces.
 
     ``ids`` and ``score`` are the best one's. ``others`` lists the next ones by
     falling score with their changes to it: the ``length`` ids from ``at`` on
     give way to ``ids``. A null text is an empty one: no ids, score 0, no
-    others. Null ids and repeated rows are encoded like any other.
+    others. Null ids and repeated rows are encoded like any other. Workers with
+    memory to spare save a quarter of the time if they hold more stretches.
     """
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept("pieces", path, _segmenter)[0].limit = held
         for batch in batches:
             for at in range(0, len(batch), OUTPUT_ROWS):
                 rows = batch.iloc[at:at + OUTPUT_ROWS]

@@ -338,6 +338,11 @@ def test_n_best_segmentations_match_all_segmentations():
         assert loss == (pytest.approx(found[0][0] - found[1][0]) if len(found) > 1 else float("inf"))
 
 
+def test_segmentations_do_not_depend_on_how_many_are_held(odd):
+    few, many = (pieces.encode_documents(odd, pieces.model_path(), held=held) for held in (1, 1_000_000))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+
+
 def test_pieces_decode_to_the_text(odd):
     path = pieces.model_path()
     rows = pieces.encode_documents(odd, path, 4).withColumn("back", pieces.decode(F.col("ids"), path)).collect()

@@ -10,6 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from depsight.llm.common import give_back, release, without
@@ -78,9 +79,20 @@ class SeedIndex:
         return [hit for hit in found if hit[0] in likely]
 
 
-def _passages(items: list[list[str]], n: int, min_score: float):
-    """UDF: the stretches of a text that share a seed and enough words with an item, as (item, start, words)."""
-    @F.pandas_udf("array<struct<item: int, start: int, words: string>>")
+def score(item: list[str], passage: list[str]) -> tuple[float, int, int]:
+    """Share of the item's own score that its best alignment reaches, and the words of the passage it covers."""
+    best, end = align(item, passage)
+    _, back = align(item[::-1], passage[:end][::-1])
+    return best / (MATCH * len(item)), end - back, end
+
+
+def _matches(items: list[list[str]], n: int, min_score: float):
+    """UDF: the items that a text holds, as (item, score, first word, end).
+
+    Passages are found and aligned in one function: every further one that a
+    task calls has a Python worker of its own, which stays after the task.
+    """
+    @F.pandas_udf("array<struct<item: int, score: double, first_word: int, end_word: int>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release()
         index = SeedIndex(items, n, min_score)
@@ -100,13 +112,19 @@ def _passages(items: list[list[str]], n: int, min_score: float):
             at = np.minimum(np.searchsorted(keys[size], sums), len(keys[size]) - 1)
             return np.flatnonzero(keys[size][at] == sums).tolist()
 
-        def one(text: str | None) -> list[tuple[int, int, str]]:
+        def one(text: str | None) -> list[tuple[int, float, int, int]]:
             words = words_of(text)
             codes = np.fromiter((known.get(w, 0) for w in words), dtype=np.uint64, count=len(words))
             cells, out = set(), []
+
+            def judge(item: int, start: int, passage: list[str]) -> None:
+                share, first, end = score(items[item], passage)
+                if share >= min_score:
+                    out.append((item, share, start + first, start + end))
             for size in keys:
                 for i in starts(codes, size):
-                    out.extend((item, i, " ".join(words[i:i + size])) for item in index.whole.get(tuple(words[i:i + size]), ()))
+                    for item in index.whole.get(tuple(words[i:i + size]), ()):
+                        judge(item, i, words[i:i + size])
                     if size == n:
                         cells.update((item, (i - pos) // len(items[item])) for item, pos in index.near(words, i))
             for item, cell in sorted(cells):  # items that start in this cell, with half an item to spare
@@ -115,7 +133,7 @@ def _passages(items: list[list[str]], n: int, min_score: float):
                 passage = words[start:(cell + 2) * size + size // 2]
                 # an alignment scores at most the words that both hold
                 if (Counter(items[item]) & Counter(passage)).total() / (MATCH * size) >= min_score:
-                    out.append((item, start, " ".join(passage)))
+                    judge(item, start, passage)
             return out
 
         for batch in batches:
@@ -124,20 +142,6 @@ def _passages(items: list[list[str]], n: int, min_score: float):
     return find
 
 
-def _scores(items: list[list[str]]):
-    """UDF: share of the item's own score that its best alignment reaches, and the words it covers."""
-    @F.pandas_udf("struct<score: double, first: int, last: int>")
-    def score(item: pd.Series, words: pd.Series) -> pd.DataFrame:
-        rows = []
-        for number, line in zip(item, words):
-            want, have = items[number], line.split(" ")
-            best, end = align(want, have)
-            _, back = align(want[::-1], have[:end][::-1])
-            rows.append((best / (MATCH * len(want)), end - back, end))
-        return pd.DataFrame(rows, columns=["score", "first", "last"])
-    return score
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word) for every test item that a document holds.
 
@@ -162,13 +166,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_s
         rows = tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         held = [(r["item_id"], w) for r in rows if (w := words_of(r["text"]))]
         items = [w for _, w in held]
-        ids = docs.sparkSession.createDataFrame(
-            [(n, i) for n, (i, _) in enumerate(held)], f"item int, item_id {tests.schema['item_id'].dataType.simpleString()}")
-        found = docs.select("doc_id", F.explode(_passages(items, seed_words, min_score)(F.col("text"))).alias("p"))
-        scored = found.select("doc_id", "p.item", "p.start", _scores(items)(F.col("p.item"), F.col("p.words")).alias("s"))
-        parts.append(scored.filter(F.col("s.score") >= min_score).join(F.broadcast(ids), "item").select(
-            "doc_id", "item_id", F.col("s.score").alias("score"), (F.col("start") + F.col("s.first")).alias("first_word"),
-            (F.col("start") + F.col("s.last")).alias("end_word")))
+        # an Arrow table, as Spark starts more Python workers to turn a list of rows into a table
+        ids = docs.sparkSession.createDataFrame(pa.table({"item": range(len(held)), "item_id": [i for i, _ in held]}),
+                                                f"item int, item_id {tests.schema['item_id'].dataType.simpleString()}")
+        found = docs.select("doc_id", F.explode(_matches(items, seed_words, min_score)("text")).alias("m")).select("doc_id", "m.*")
+        parts.append(found.join(F.broadcast(ids), "item").drop("item"))
     best = F.struct("score", -F.col("first_word"), "end_word")
     return reduce(DataFrame.unionAll, parts).groupBy("doc_id", "item_id").agg(F.max(best).alias("b")).select(
         "doc_id", "item_id", "b.score", (-F.col("b.col2")).alias("first_word"), "b.end_word")

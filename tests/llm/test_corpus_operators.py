@@ -197,6 +197,14 @@ def test_blocks_and_short_items_do_not_change_what_is_found(spark, monkeypatch):
     assert sorted(map(tuple, decontaminate.find_leaks(docs, items).select("doc_id", "item_id", "score").collect())) == whole
 
 
+def test_each_task_needs_one_python_worker_to_find_test_items(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "concat('one two three four five ', id) AS text")
+    found = decontaminate.find_leaks(docs, docs.selectExpr("doc_id AS item_id", "text"))
+    assert found.count() == 81
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "LogicalRDD" not in plan
+
+
 def test_alignment_matches_the_full_table():
     rng = random.Random(6)
     for _ in range(50):
